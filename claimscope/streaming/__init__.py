@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental loads and running counts with checkpoints."""
