@@ -6,7 +6,8 @@ x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 task's memory, which fails when one group holds a large share of a big table.
-Here the values are range-partitioned on (group, value) instead, so a hot group
+It is used only after a count shows every group within ``IN_MEMORY_LIMIT``
+values. Beyond that the values are range-partitioned on (group, value) instead, so a hot group
 is spread over many tasks, and each value's rank is known from its position in
 the sorted partitions plus the row counts of the partitions before it. The
 ranked values are checkpointed once, so positions stay fixed however often
@@ -29,6 +30,8 @@ _GROUP_MARK = "_qall"
 _ROW_BITS = 33
 # Largest number of picked ranks sent to every task; beyond it they are joined by shuffle.
 BROADCAST_PICKS_LIMIT = 1_000_000
+# Largest group whose values one task may hold for the single-pass ``percentile`` aggregate.
+IN_MEMORY_LIMIT = 1_000_000
 
 
 def exact_quantiles(
@@ -36,17 +39,41 @@ def exact_quantiles(
     value: str,
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
+    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Exact quantiles of ``value`` for each group, one row per group and q.
 
     Null values are left out; groups without values give no row. Columns:
-    the group columns, ``q``, ``n`` (values counted) and ``value``.
+    the group columns, ``q``, ``n`` (values counted) and ``value``. Groups of
+    at most ``in_memory_limit`` values take the single-pass aggregate.
     """
     groups = list(group_cols)
     values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not groups:
         values = values.withColumn(_GROUP_MARK, F.lit(0))
         groups = [_GROUP_MARK]
+    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= in_memory_limit:
+        result = _in_memory_quantiles(values, groups, qs)
+    else:
+        result = _ranked_quantiles(values, groups, qs)
+    if group_cols:
+        return result
+    return result.drop(_GROUP_MARK)
+
+
+def _in_memory_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
+    """Quantiles from one ``percentile`` aggregation; every group is known to be small."""
+    agg = values.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile(F.col("_v"), [float(q) for q in qs]).alias("_p"),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))
+    return agg.select(*groups, "n", F.explode(pairs).alias("_qp")).select(*groups, "_qp.q", "n", "_qp.value")
+
+
+def _ranked_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
+    """Quantiles by global rank over range-partitioned values; any group size."""
 
     # Range partitioning splits even one huge group across many sorted partitions.
     # The checkpoint fixes each value's position for the two reads below.
@@ -111,9 +138,7 @@ def exact_quantiles(
         "n",
         (F.col("_lo_v") + frac * (F.col("_hi_v") - F.col("_lo_v"))).alias("value"),
     )
-    if group_cols:
-        return result
-    return result.drop(_GROUP_MARK)
+    return result
 
 
 def exact_quantile_value(df: DataFrame, value: str, q: float) -> float | None:

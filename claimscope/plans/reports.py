@@ -128,14 +128,17 @@ def approx_specialty_quantiles(spark: SparkSession, data_dir: str, rank_error: f
     )
 
 
-def approx_distinct_providers(spark: SparkSession, data_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct provider ids per state, from a HyperLogLog++ sketch.
+def approx_distinct_providers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct provider ids per state, from a HyperLogLog sketch.
 
-    The sketch merges map-side; the estimate is capped at the exact row count.
+    ``lg_k`` = 14 keeps the standard error near 0.8%, so estimates stay well
+    inside a few percent; small states are counted almost exactly. Sketches
+    merge map-side, so a state holding most rows costs one sketch per task.
+    The estimate is capped at the exact row count.
     """
     agg = provider_rows(spark, data_dir).groupBy(S.STATE).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(S.NPI, relative_sd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(S.NPI, lg_k)).alias("_est"),
     )
     return agg.select(S.STATE, "row_count", F.least("_est", "row_count").alias("approx_providers"))
 
