@@ -6,8 +6,8 @@ x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 task's memory, which fails when one group holds a large share of a big table.
-It is used only after a count shows every group within ``IN_MEMORY_LIMIT``
-values. Beyond that the values are range-partitioned on (group, value) instead, so a hot group
+It is used only after a count shows the whole input within ``IN_MEMORY_LIMIT``
+values, so no task can be asked to hold more. Beyond that the values are range-partitioned on (group, value) instead, so a hot group
 is spread over many tasks, and each value's rank is known from its position in
 the sorted partitions plus the row counts of the partitions before it. The
 ranked values are checkpointed once, so positions stay fixed however often
@@ -30,8 +30,8 @@ _GROUP_MARK = "_qall"
 _ROW_BITS = 33
 # Largest number of picked ranks sent to every task; beyond it they are joined by shuffle.
 BROADCAST_PICKS_LIMIT = 1_000_000
-# Largest group whose values one task may hold for the single-pass ``percentile`` aggregate.
-IN_MEMORY_LIMIT = 1_000_000
+# Most values, over all groups, for which the single-pass ``percentile`` aggregate is used.
+IN_MEMORY_LIMIT = 2_000_000
 
 
 def exact_quantiles(
@@ -44,7 +44,7 @@ def exact_quantiles(
     """Exact quantiles of ``value`` for each group, one row per group and q.
 
     Null values are left out; groups without values give no row. Columns:
-    the group columns, ``q``, ``n`` (values counted) and ``value``. Groups of
+    the group columns, ``q``, ``n`` (values counted) and ``value``. Inputs of
     at most ``in_memory_limit`` values take the single-pass aggregate.
     """
     groups = list(group_cols)
@@ -52,8 +52,7 @@ def exact_quantiles(
     if not groups:
         values = values.withColumn(_GROUP_MARK, F.lit(0))
         groups = [_GROUP_MARK]
-    largest = values.groupBy(*groups).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= in_memory_limit:
+    if values.count() <= in_memory_limit:
         result = _in_memory_quantiles(values, groups, qs)
     else:
         result = _ranked_quantiles(values, groups, qs)

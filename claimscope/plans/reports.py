@@ -108,11 +108,10 @@ def _filled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_quantile(spark: SparkSession, data_dir: str, column: str = S.PAYMENT, q: float = 0.99) -> DataFrame:
-    """Exact ``q`` quantile of a zero-filled column, interpolated between ranks."""
+    """Exact ``q`` quantile of a zero-filled column, interpolated between ranks; null when empty."""
     values = provider_rows(spark, data_dir).select(nan_to_zero(column).alias("v"))
-    result = Q.exact_quantiles(values, "v", [q])
-    one = spark.createDataFrame([(column, float(q))], "column_name string, q double")
-    return one.join(result.select("q", "value"), "q", "left").select("column_name", "q", "value")
+    value = Q.exact_quantile_value(values, "v", q)
+    return spark.createDataFrame([(column, float(q), value)], "column_name string, q double, value double")
 
 
 def approx_payment_quantile(spark: SparkSession, data_dir: str, q: float = 0.99, rank_error: float = 0.001) -> DataFrame:

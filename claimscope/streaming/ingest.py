@@ -20,9 +20,25 @@ from claimscope.streaming.arrivals import event_stream
 from claimscope.streaming.sinks import run_to_end
 
 
+# Tasks one state's rows may be spread over in a micro-batch, so a hot state is not one task.
+STATE_FANOUT = 4
+
+
+def spread_by_state(rows: DataFrame, fanout: int = STATE_FANOUT) -> DataFrame:
+    """Shuffle a micro-batch by state plus a small salt from the provider id.
+
+    Each task then writes few, larger files per state instead of every task
+    writing a small file for every state; a state holding most rows still
+    spreads over ``fanout`` tasks.
+    """
+    salt = F.pmod(F.xxhash64(S.NPI), F.lit(fanout))
+    return rows.repartition(F.col(S.STATE), salt)
+
+
 def _processed_sink(rows: DataFrame, processed_path: str, checkpoint: str):
     return (
-        rows.writeStream.format("parquet")
+        spread_by_state(rows)
+        .writeStream.format("parquet")
         .partitionBy(S.STATE)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
