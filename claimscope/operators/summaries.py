@@ -101,3 +101,55 @@ def rank_groups(df: DataFrame, measure: str, key: str, name: str) -> DataFrame:
 
     w = Window.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last())
     return df.select(key, F.row_number().over(w).cast("int").alias(name))
+
+
+def cost_intensity(df: DataFrame, key: str = S.SPECIALTY) -> DataFrame:
+    """Payment per beneficiary, per service, and the allowed-to-submitted ratio per key.
+
+    Ratios of sums over rows where both parts are known, so large providers
+    weigh in proportion to their volume. Null when the denominator is zero or
+    missing.
+    """
+    both_benes = F.col(S.PAYMENT).isNotNull() & F.col(S.BENEFICIARIES).isNotNull()
+    both_srvcs = F.col(S.PAYMENT).isNotNull() & F.col(S.SERVICES).isNotNull()
+    both_charges = F.col(S.ALLOWED).isNotNull() & F.col(S.CHARGES).isNotNull()
+    agg = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.when(both_benes, F.col(S.PAYMENT))).alias("_pay_b"),
+        F.sum(F.when(both_benes, F.col(S.BENEFICIARIES))).alias("_benes"),
+        F.sum(F.when(both_srvcs, F.col(S.PAYMENT))).alias("_pay_s"),
+        F.sum(F.when(both_srvcs, F.col(S.SERVICES))).alias("_srvcs"),
+        F.sum(F.when(both_charges, F.col(S.ALLOWED))).alias("_allowed"),
+        F.sum(F.when(both_charges, F.col(S.CHARGES))).alias("_charges"),
+    )
+
+    def ratio(num: str, den: str) -> Column:
+        return F.when(F.col(den) != 0, F.col(num) / F.col(den))
+
+    return agg.select(
+        key,
+        "row_count",
+        ratio("_pay_b", "_benes").alias("payment_per_beneficiary"),
+        ratio("_pay_s", "_srvcs").alias("payment_per_service"),
+        ratio("_allowed", "_charges").alias("allowed_to_submitted"),
+    )
+
+
+def outlier_concentration(df: DataFrame, outer: str = S.STATE, inner: str = S.SPECIALTY, flag: str = S.OUTLIER_FLAG) -> DataFrame:
+    """For each ``outer`` value, each ``inner`` value's share of its flagged rows, with its rank.
+
+    One aggregation per pair, then a window over the pair counts of one outer
+    value (never over provider rows). Pairs without flagged rows are left out.
+    """
+    from pyspark.sql import Window
+
+    pairs = df.where(F.col(flag)).groupBy(outer, inner).agg(F.count(F.lit(1)).alias("outliers"))
+    per_outer = Window.partitionBy(outer)
+    ranked = Window.partitionBy(outer).orderBy(F.col("outliers").desc(), F.col(inner).asc_nulls_last())
+    return pairs.select(
+        outer,
+        inner,
+        "outliers",
+        (F.col("outliers") / F.sum("outliers").over(per_outer)).alias("outlier_share"),
+        F.row_number().over(ranked).cast("int").alias("rank_in_state"),
+    )

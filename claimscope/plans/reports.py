@@ -219,3 +219,16 @@ def outlier_count(spark: SparkSession, data_dir: str, fixed: float = S.DEFAULT_O
         F.count_if(above_fixed).alias("fixed_outliers"),
         F.count_if(above_p99).alias("percentile_outliers"),
     )
+
+
+def cost_efficiency_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment per beneficiary and per service, and allowed-to-submitted ratio, per specialty.
+
+    Reads the curated rows (services as whole numbers, NaN as null).
+    """
+    return M.cost_intensity(curated(spark, data_dir), S.SPECIALTY)
+
+
+def state_specialty_outlier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each state, the specialties holding its high-cost outliers, share and rank."""
+    return M.outlier_concentration(curated(spark, data_dir), S.STATE, S.SPECIALTY)

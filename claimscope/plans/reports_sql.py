@@ -170,3 +170,31 @@ OUTLIER_COUNT_SQL = "WITH" + FILLED_CTE + ", " + CURATED_CTE.strip() + """,
 limit_value AS (SELECT quantile_cont(tot_mdcr_pymt_amt, 0.99) AS p99 FROM filled)
 SELECT (SELECT count_if(is_high_cost_outlier) FROM curated) AS fixed_outliers,
        (SELECT count_if(tot_mdcr_pymt_amt > p99) FROM filled, limit_value) AS percentile_outliers"""
+
+COST_EFFICIENCY_BY_SPECIALTY_SQL = (
+    "WITH"
+    + CURATED_CTE
+    + """
+SELECT rndrng_prvdr_type, count(*) AS row_count,
+  sum(tot_mdcr_pymt_amt) FILTER (WHERE tot_mdcr_pymt_amt IS NOT NULL AND tot_benes IS NOT NULL)
+    / NULLIF(sum(tot_benes) FILTER (WHERE tot_mdcr_pymt_amt IS NOT NULL AND tot_benes IS NOT NULL), 0) AS payment_per_beneficiary,
+  sum(tot_mdcr_pymt_amt) FILTER (WHERE tot_mdcr_pymt_amt IS NOT NULL AND tot_srvcs IS NOT NULL)
+    / NULLIF(sum(tot_srvcs) FILTER (WHERE tot_mdcr_pymt_amt IS NOT NULL AND tot_srvcs IS NOT NULL), 0) AS payment_per_service,
+  sum(tot_mdcr_alowd_amt) FILTER (WHERE tot_mdcr_alowd_amt IS NOT NULL AND tot_sbmtd_chrg IS NOT NULL)
+    / NULLIF(sum(tot_sbmtd_chrg) FILTER (WHERE tot_mdcr_alowd_amt IS NOT NULL AND tot_sbmtd_chrg IS NOT NULL), 0) AS allowed_to_submitted
+FROM curated GROUP BY rndrng_prvdr_type"""
+)
+
+STATE_SPECIALTY_OUTLIER_CONCENTRATION_SQL = (
+    "WITH"
+    + CURATED_CTE
+    + """,
+pairs AS (
+  SELECT rndrng_prvdr_state_abrvtn, rndrng_prvdr_type, count(*) AS outliers
+  FROM curated WHERE is_high_cost_outlier GROUP BY ALL
+)
+SELECT rndrng_prvdr_state_abrvtn, rndrng_prvdr_type, outliers,
+  outliers / sum(outliers) OVER (PARTITION BY rndrng_prvdr_state_abrvtn) AS outlier_share,
+  CAST(row_number() OVER (PARTITION BY rndrng_prvdr_state_abrvtn ORDER BY outliers DESC, rndrng_prvdr_type ASC NULLS LAST) AS INTEGER) AS rank_in_state
+FROM pairs"""
+)

@@ -29,6 +29,11 @@ CASES = {
     "flag_fixed_threshold": (reports.flag_fixed, reports_sql.FLAG_FIXED_THRESHOLD_SQL),
     "compare_outlier_thresholds": (reports.compare_outlier_thresholds, reports_sql.COMPARE_OUTLIER_THRESHOLDS_SQL),
     "outlier_count": (reports.outlier_count, reports_sql.OUTLIER_COUNT_SQL),
+    "cost_efficiency_by_specialty": (reports.cost_efficiency_by_specialty, reports_sql.COST_EFFICIENCY_BY_SPECIALTY_SQL),
+    "state_specialty_outlier_concentration": (
+        reports.state_specialty_outlier_concentration,
+        reports_sql.STATE_SPECIALTY_OUTLIER_CONCENTRATION_SQL,
+    ),
     "select_columns": (curation.select_columns, curation_sql.SELECT_COLUMNS_SQL),
     "fill_nulls_columns": (curation.fill_nulls_columns, curation_sql.FILL_NULLS_COLUMNS_SQL),
     "fill_nulls_all": (curation.fill_nulls_all, curation_sql.FILL_NULLS_ALL_SQL),
