@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from claimscope.functions import decimal_text, decode_path_uri, integer_text
 DEFAULT_MAX_COLUMNS = 128
 
 _PATH = "_file_path"
+_BLOCK = "_file_block"
 # Scheme and authority of a file URI; "file:/x" and "file:///x" name the same path.
 _URI_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
@@ -72,11 +73,63 @@ def wide_schema(max_columns: int = DEFAULT_MAX_COLUMNS) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
 
 
-def read_wide(spark: SparkSession, folder: str, max_columns: int = DEFAULT_MAX_COLUMNS, stream: bool = False) -> DataFrame:
-    """Parse every ``*.csv`` file below ``folder`` into positional text fields plus its path."""
+def read_wide(
+    spark: SparkSession,
+    folder: str,
+    max_columns: int = DEFAULT_MAX_COLUMNS,
+    stream: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Parse every ``*.csv`` file below ``folder`` into positional text fields plus its path.
+
+    With ``multi_line`` false, files are split into byte ranges read in
+    parallel; each row then also carries its range's start (``_block``).
+    """
     reader = spark.readStream if stream else spark.read
-    parsed = reader.schema(wide_schema(max_columns)).options(**CSV_READ_OPTIONS).csv(folder)
-    return parsed.select("*", F.col("_metadata.file_path").alias(_PATH))
+    options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
+    parsed = reader.schema(wide_schema(max_columns)).options(**options).csv(folder)
+    extra = [] if multi_line else [F.col("_metadata.file_block_start").alias(_BLOCK)]
+    return parsed.select("*", F.col("_metadata.file_path").alias(_PATH), *extra)
+
+
+def resolve_headers_split(wide: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+    """:func:`resolve_headers` for files read in byte ranges, in plain Spark.
+
+    A file's header is the first record of its first range; record numbers
+    add the record counts of the file's earlier ranges. Only one row per file
+    and one per range are aggregated and joined back, so a single huge file
+    is read by as many tasks as it has ranges. Needs files without line ends
+    inside quoted fields.
+    """
+    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+    rows = wide.select(_PATH, _BLOCK, fields.alias("_fields"), F.monotonically_increasing_id().alias("_pos"))
+    headers = (
+        rows.where(F.col(_BLOCK) == 0)
+        .groupBy(_PATH)
+        .agg(F.min_by("_fields", "_pos").alias("_header"))
+    )
+    ranges = rows.groupBy(_PATH, _BLOCK).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(_PATH).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = rows.join(ranges, [_PATH, _BLOCK]).join(headers, _PATH).withColumn(
+        "record_number", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long")
+    )
+    required = F.array(*[F.lit(n) for n in S.CSV_HEADER_NAMES])
+    # The header array is padded with nulls, so a name it lacks tests null, not false.
+    missing = F.filter(required, lambda r: ~F.coalesce(F.array_contains(F.col("_header"), r), F.lit(False)))
+    picked = [
+        F.get(F.col("_fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1).alias(col)
+        for name, col in zip(S.CSV_HEADER_NAMES, S.CURATED_INPUT_COLUMNS)
+    ]
+    data = numbered.where((F.col("record_number") > 0) & (F.size(missing) == 0)).select(
+        _PATH, "record_number", F.lit(False).alias("rejected"),
+        F.lit(None).cast("array<string>").alias("missing_columns"), *picked,
+    )
+    rejected = headers.where(F.size(missing) > 0).select(
+        _PATH, F.lit(None).cast("long").alias("record_number"), F.lit(True).alias("rejected"),
+        missing.alias("missing_columns"), *[F.lit(None).cast("string").alias(c) for c in S.CURATED_INPUT_COLUMNS],
+    )
+    return data.unionByName(rejected)
 
 
 def _header_resolver(
@@ -221,9 +274,16 @@ def read_landed_records(
     folder: str,
     key_map: DataFrame | None = None,
     max_columns: int = DEFAULT_MAX_COLUMNS,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Header-resolved records of every landed ``*.csv`` file below ``folder`` (batch)."""
-    resolved = resolve_headers(read_wide(spark, folder, max_columns), max_columns)
+    """Header-resolved records of every landed ``*.csv`` file below ``folder`` (batch).
+
+    ``multi_line`` (the default) allows line ends inside quoted fields and
+    reads each file in one task. Set it false for files known to have none, so
+    that large files are split over many tasks.
+    """
+    wide = read_wide(spark, folder, max_columns, multi_line=multi_line)
+    resolved = resolve_headers(wide, max_columns) if multi_line else resolve_headers_split(wide, max_columns)
     return with_source_key(resolved, qualified_uri(spark, folder), key_map)
 
 
@@ -232,9 +292,10 @@ def read_provider_csv(
     folder: str,
     key_map: DataFrame | None = None,
     max_columns: int = DEFAULT_MAX_COLUMNS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Landed provider rows: the 13 needed columns by header name, raw types, source key."""
-    return typed_rows(read_landed_records(spark, folder, key_map, max_columns))
+    return typed_rows(read_landed_records(spark, folder, key_map, max_columns, multi_line))
 
 
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
