@@ -16,7 +16,7 @@ from claimscope.functions import round_money as round_to_cent
 from claimscope.operators import cleaning as C
 from claimscope.operators import profiling as P
 from claimscope.operators.quantiles import exact_quantile_value
-from claimscope.plans.common import provider_rows
+from claimscope.plans.common import processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
 from claimscope.sources.processed import read_partitioned, replace_partitions, write_partitioned
@@ -118,10 +118,8 @@ def partitioned_append(spark: SparkSession, data_dir: str, mode: str = "append")
 
 
 def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A processed folder written from the raw table, read with its declared schema."""
-    path = run_dir(spark, "processed")
-    write_partitioned(C.curate(provider_rows(spark, data_dir)), path)
-    return read_partitioned(spark, path)
+    """The processed folder written from the raw table, read with its declared schema."""
+    return processed_table(spark, data_dir)
 
 
 def idempotent_reload(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

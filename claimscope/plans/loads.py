@@ -16,7 +16,7 @@ from claimscope.operators.audit import FAILED, audit_by_partition, load_audit
 from claimscope.operators.cleaning import curate
 from claimscope.operators.merge import upsert
 from claimscope.operators.providers import announced_at, latest_per_npi, with_announced_at
-from claimscope.plans.common import manifest, provider_rows
+from claimscope.plans.common import manifest, processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, write_partitioned
 
@@ -27,20 +27,24 @@ RUN_TIMEOUT_SECONDS = 1800
 
 
 def load_audit_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
-    """Append the curated rows ``runs`` times to an empty folder, then audit the load."""
-    path = run_dir(spark, "processed")
+    """Audit the curated rows appended ``runs`` times to an empty folder.
+
+    One run is the shared processed table of the data folder; more runs
+    append to a fresh folder.
+    """
     raw = provider_rows(spark, data_dir)
+    if runs == 1:
+        return load_audit(raw, processed_table(spark, data_dir))
+    path = run_dir(spark, "processed")
     for _ in range(runs):
         write_partitioned(curate(raw), path)
     return load_audit(raw, read_partitioned(spark, path))
 
 
 def audit_load_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and loaded row counts per state after one append to an empty folder."""
-    path = run_dir(spark, "processed")
+    """Raw and loaded row counts per state for the processed table of one load."""
     raw = provider_rows(spark, data_dir)
-    write_partitioned(curate(raw), path)
-    return audit_by_partition(raw, read_partitioned(spark, path))
+    return audit_by_partition(raw, processed_table(spark, data_dir))
 
 
 def publish_notice(spark: SparkSession, notices_path: str, run_id: str, outcome: str, message: str) -> None:
