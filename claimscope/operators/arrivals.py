@@ -179,15 +179,14 @@ def split_header(line: Column) -> Column:
     )
 
 
-def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER, header_bytes: int = 1 << 16) -> DataFrame:
+def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -> DataFrame:
     """Missing and extra header names of each landed ``.csv`` object.
 
-    Only the first line of each object is decoded (at most ``header_bytes``),
-    so the check costs the same for a small file and a huge one.
+    The header is the object's first line, decoded as UTF-8, without its line end.
     """
     csv_files = files.where(ends_with_exact("object_key", CSV_SUFFIX) & (F.col("size_bytes") > 0))
-    head = F.decode(F.substring("content", 1, header_bytes), "UTF-8")
-    first_line = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
+    text = F.decode(F.col("content"), "UTF-8")
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
     with_header = csv_files.select("object_key", split_header(first_line).alias("_header"))
     req = F.array(*[F.lit(c) for c in required])
     missing = F.filter(req, lambda r: ~F.array_contains(F.col("_header"), r))
