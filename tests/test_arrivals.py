@@ -72,3 +72,25 @@ def test_dedupe_keeps_first_delivery(spark):
     events = spark.createDataFrame([("a", t1, "x"), ("a", t0, "x"), ("a", t0, "x"), ("b", t1, None)], S.LANDING_EVENTS_SCHEMA)
     got = {r.event_id: (r.first_received_at, r.deliveries, r.body) for r in A.dedupe_arrival_events(events).collect()}
     assert got == {"a": (t0, 3, "x"), "b": (t1, 1, None)}
+
+
+def test_header_check_matches_python_csv_on_landed_objects(spark):
+    import csv
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "odd", "landing_files.parquet")
+    files = spark.read.parquet(path)
+    expected = {}
+    for row in files.collect():
+        if not row.object_key.endswith(".csv") or row.size_bytes == 0:
+            continue
+        line = bytes(row.content).decode("utf-8", errors="replace").split("\n", 1)[0]
+        line = line[:-1] if line.endswith("\r") else line
+        header = next(csv.reader([line]))
+        missing = [n for n in S.CSV_HEADER_NAMES if n not in header]
+        extra = [h for h in header if h not in S.CSV_HEADER_NAMES]
+        expected[row.object_key] = (missing, extra, not missing)
+    got = {r.object_key: (r.missing_columns, r.extra_columns, r.header_ok) for r in A.check_csv_headers(files).collect()}
+    assert got == expected
