@@ -45,15 +45,26 @@ def verdict_counts_query(events: DataFrame, sink_path: str, checkpoint: str):
     )
 
 
-def hourly_verdicts_query(events: DataFrame, sink_path: str, checkpoint: str):
+# How late a record may arrive after its event hour and still be counted in it.
+LATE_ARRIVAL_BOUND = "97 hours"
+
+
+def hourly_verdicts_query(events: DataFrame, sink_path: str, checkpoint: str, lateness: str = LATE_ARRIVAL_BOUND):
     """Start counting verdicts per event-time hour and reason.
 
-    Late notifications count in the hour their object was created, however
-    late they arrive: the state is one small row per hour and reason.
+    A late notification counts in the hour its object was created. The
+    watermark on that hour lets Spark drop the state of hours older than
+    ``lateness`` behind the newest one seen, so the state stays a few days of
+    hours; a record without a readable event time keeps a null hour, which is
+    never dropped.
     """
-    checked = with_verdict(parse_arrival_events(first_deliveries(events)))
-    counts = checked.groupBy(event_hour("event_time_text").alias("event_hour"), "reason").agg(
-        F.count(F.lit(1)).alias("records")
+    checked = with_verdict(parse_arrival_events(first_deliveries(events))).withColumn(
+        "event_hour", event_hour("event_time_text")
+    )
+    counts = (
+        checked.withWatermark("event_hour", lateness)
+        .groupBy("event_hour", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
     )
     return (
         counts.writeStream.outputMode("update")

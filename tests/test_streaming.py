@@ -77,3 +77,22 @@ def test_validated_ingest_loads_each_file_once(spark):
     batch = ingest_validated(spark, raw, parse_arrival_events(events), f"{root}/batch", f"{root}/left_out")
     expected = batch.withColumn(S.STATE, F.expr(f"nullif({S.STATE}, '')"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_hourly_verdicts_count_late_records_in_their_hour(spark):
+    from claimscope.operators.arrivals import dedupe_arrival_events, parse_arrival_events, with_verdict
+    from claimscope.streaming.arrivals import event_hour, event_stream, hourly_verdicts_query
+    from claimscope.streaming.sinks import latest_per_key
+
+    events = spark.read.parquet(os.path.join(data_root(), "odd", "landing_events.parquet"))
+    # Deliveries arrive in received order, two months per micro-batch, so late records cross batches.
+    weeks = events.withColumn("_w", F.floor(F.dayofyear("received_at") / 61))
+    root = run_dir(spark, "hourly-test").replace("file:", "")
+    for (w,) in weeks.select("_w").distinct().orderBy("_w").collect():
+        weeks.where(F.col("_w") == w).drop("_w").write.mode("append").parquet(f"{root}/landing")
+        run_to_end(hourly_verdicts_query(event_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/checkpoint"))
+    got = latest_per_key(spark, f"{root}/sink", ["event_hour", "reason"], ["records"])
+    first = dedupe_arrival_events(events).select("event_id", F.col("first_received_at").alias("received_at"), "body")
+    checked = with_verdict(parse_arrival_events(first))
+    expected = checked.groupBy(event_hour("event_time_text").alias("event_hour"), "reason").count()
+    assert_same_rows(spark_rows(got), spark_rows(expected))
