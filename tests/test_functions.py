@@ -66,3 +66,15 @@ def test_nan_is_not_a_payment(spark):
     df = spark.createDataFrame([(float("nan"),)], "x double")
     assert df.select(cents("x")).first()[0] is None
     assert not math.isnan(1.0)
+
+
+def test_fast_cents_equal_decimal_rounding(spark):
+    import random
+
+    rng = random.Random(11)
+    values = [round(rng.uniform(-1e6, 1e6), rng.choice([0, 1, 2, 3, 4])) for _ in range(50000)]
+    values += [1.005, -2.675, 0.005, -0.005, 999.995, 1e12 + 0.005, 1e15 + 0.5, 3e17, -4.5e18, 1e20]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    exact = (F.col("x").try_cast("decimal(38,2)") * 100).cast("decimal(38,0)")
+    assert df.where(~cents("x").eqNullSafe(exact)).count() == 0
+    assert df.where(~round_money("x").eqNullSafe(F.round("x", 2))).count() == 0
