@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators import arrivals as A
-from claimscope.operators.audit import FAILED, audit_by_partition, load_audit
+from claimscope.operators.audit import FAILED, audit_by_partition
+from claimscope.operators.audit import load_audit as audit_load
 from claimscope.operators.cleaning import curate
 from claimscope.operators.merge import upsert
 from claimscope.operators.providers import announced_at, latest_per_npi, with_announced_at
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 RUN_TIMEOUT_SECONDS = 1800
 
 
-def load_audit_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Audit the curated rows appended ``runs`` times to an empty folder.
 
     One run is the shared processed table of the data folder; more runs
@@ -34,11 +35,11 @@ def load_audit_job(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFra
     """
     raw = provider_rows(spark, data_dir)
     if runs == 1:
-        return load_audit(raw, processed_table(spark, data_dir))
+        return audit_load(raw, processed_table(spark, data_dir))
     path = run_dir(spark, "processed")
     for _ in range(runs):
         write_partitioned(curate(raw), path)
-    return load_audit(raw, read_partitioned(spark, path))
+    return audit_load(raw, read_partitioned(spark, path))
 
 
 def audit_load_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def load_and_audit_job(
         publish_notice(spark, notices_path, run_id, FAILED, "Provider load failed; see the job log.")
         return spark.createDataFrame([(FAILED, "load", None, None, None)], schema)
     audit = _bounded(
-        spark, f"audit-{run_id}", timeout_seconds, lambda: load_audit(raw, read_partitioned(spark, processed_path)).first()
+        spark, f"audit-{run_id}", timeout_seconds, lambda: audit_load(raw, read_partitioned(spark, processed_path)).first()
     )
     failed_stage = "audit" if audit["status"] == FAILED else None
     message = (

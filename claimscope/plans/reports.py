@@ -13,7 +13,8 @@ from claimscope import schema as S
 from claimscope.functions import format_currency, nan_to_null, nan_to_zero
 from claimscope.operators import quantiles as Q
 from claimscope.operators import summaries as M
-from claimscope.operators.cleaning import curate, fill_nulls_all, flag_fixed_threshold, select_columns
+from claimscope.operators.cleaning import curate, fill_nulls_all, select_columns
+from claimscope.operators.cleaning import flag_fixed_threshold as flag_above
 from claimscope.plans.common import curated, processed_table, provider_rows
 
 
@@ -182,10 +183,10 @@ def flag_percentile(spark: SparkSession, data_dir: str, q: float = 0.99) -> Data
     return flag(rows, q, threshold_col="threshold").select(S.NPI, S.PAYMENT, "threshold", S.OUTLIER_FLAG)
 
 
-def flag_fixed(spark: SparkSession, data_dir: str, threshold: float = S.DEFAULT_OUTLIER_THRESHOLD) -> DataFrame:
+def flag_fixed_threshold(spark: SparkSession, data_dir: str, threshold: float = S.DEFAULT_OUTLIER_THRESHOLD) -> DataFrame:
     """Each row's payment (NaN shown as null) and whether it is above the fixed threshold."""
     rows = provider_rows(spark, data_dir).select(S.NPI, nan_to_null(S.PAYMENT).alias(S.PAYMENT))
-    return flag_fixed_threshold(rows, threshold)
+    return flag_above(rows, threshold)
 
 
 def compare_outlier_thresholds(

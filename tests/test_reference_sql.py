@@ -26,7 +26,7 @@ CASES = {
     "specialty_payment_quantiles": (reports.specialty_payment_quantiles, reports_sql.SPECIALTY_PAYMENT_QUANTILES_SQL),
     "specialty_percentile_flags": (reports.specialty_percentile_flags, reports_sql.SPECIALTY_PERCENTILE_FLAGS_SQL),
     "flag_percentile": (reports.flag_percentile, reports_sql.FLAG_PERCENTILE_SQL),
-    "flag_fixed_threshold": (reports.flag_fixed, reports_sql.FLAG_FIXED_THRESHOLD_SQL),
+    "flag_fixed_threshold": (reports.flag_fixed_threshold, reports_sql.FLAG_FIXED_THRESHOLD_SQL),
     "compare_outlier_thresholds": (reports.compare_outlier_thresholds, reports_sql.COMPARE_OUTLIER_THRESHOLDS_SQL),
     "outlier_count": (reports.outlier_count, reports_sql.OUTLIER_COUNT_SQL),
     "cost_efficiency_by_specialty": (reports.cost_efficiency_by_specialty, reports_sql.COST_EFFICIENCY_BY_SPECIALTY_SQL),
@@ -62,7 +62,7 @@ CASES = {
     "reconcile_events_listing": (arrivals.reconcile_events_listing, arrivals_sql.RECONCILE_EVENTS_LISTING_SQL),
     "duplicate_npi_report": (arrivals.duplicate_npi_report, arrivals_sql.DUPLICATE_NPI_REPORT_SQL),
     "latest_provider_per_npi": (loads.latest_provider_per_npi, arrivals_sql.LATEST_PROVIDER_PER_NPI_SQL),
-    "load_audit": (loads.load_audit_job, loads_sql.LOAD_AUDIT_SQL),
+    "load_audit": (loads.load_audit, loads_sql.LOAD_AUDIT_SQL),
     "load_and_audit": (loads.load_and_audit, loads_sql.LOAD_AND_AUDIT_SQL),
     "audit_load_by_state": (loads.audit_load_by_state, loads_sql.AUDIT_LOAD_BY_STATE_SQL),
     "ingest_validated_files": (loads.ingest_validated_files, loads_sql.INGEST_VALIDATED_FILES_SQL),
