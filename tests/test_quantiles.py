@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from claimscope.operators import quantiles as Q
 from claimscope.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -20,10 +21,24 @@ def skewed(spark):
     return pdf, spark.createDataFrame(pdf).repartition(5)
 
 
-@pytest.mark.parametrize("limit", [10**9, 0])
-def test_exact_quantiles_match_numpy(skewed, limit):
+QS = [0.25, 0.5, 0.99, 0.0, 1.0]
+
+
+def _paths(df):
+    values = df.select("g", F.col("v").alias("_v"))
+    return {
+        "in memory": lambda: exact_quantiles(df, "v", QS, ["g"]),
+        "bracketed": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0),
+        "bracketed, coarse sketch": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0, sketch_accuracy=100),
+        "bracketed, every bracket missed": lambda: Q._bracketed_quantiles(values, ["g"], QS, 1000, margin=-3.0),
+        "ranked": lambda: Q._ranked_quantiles(values, ["g"], QS),
+    }
+
+
+@pytest.mark.parametrize("path", ["in memory", "bracketed", "bracketed, coarse sketch", "bracketed, every bracket missed", "ranked"])
+def test_exact_quantiles_match_numpy(skewed, path):
     pdf, df = skewed
-    res = exact_quantiles(df, "v", [0.25, 0.5, 0.99, 0.0, 1.0], ["g"], in_memory_limit=limit).collect()
+    res = _paths(df)[path]().collect()
     assert len(res) == 5 * 5
     for row in res:
         sub = pdf[pdf.g.isna()].v if row.g is None else pdf[pdf.g == row.g].v
