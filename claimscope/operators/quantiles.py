@@ -4,20 +4,22 @@ Exact quantiles interpolate linearly between ranks, as pandas and
 ``percentile`` do: sort the n values, h = (n-1)q, and take
 x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
 
-Three execution paths, chosen by a count:
-
-* Up to ``IN_MEMORY_LIMIT`` values in all: Spark's single-pass ``percentile``
-  aggregate, which keeps a group's distinct values in one task's memory.
-* Beyond that: a mergeable sketch (``percentile_approx``) brackets each wanted
-  rank per group; one counting pass gives the number of values below each
-  bracket, and only values strictly inside a bracket are kept. The exact rank
-  is then selected among those few. Counts verify every bracket; a group whose
-  bracket misses is ranked in full instead, so the result is always exact.
-* Selecting ranks (used by the bracketed path) range-partitions values on
-  (key, value), which spreads even one huge group over many tasks. A value's
-  rank is its position in the sorted, checkpointed partitions plus the row
-  counts of earlier partitions. Only the rows at the wanted ranks are joined
-  back, broadcast only after counting them.
+Three execution paths, chosen by a count of the values:
+
+* Up to ``IN_MEMORY_LIMIT``: Spark's single-pass ``percentile`` aggregate,
+  which keeps a group's distinct values in one task's memory.
+* Up to ``BRACKET_THRESHOLD``: every value is ranked. Values are
+  range-partitioned on (group, value), which spreads even one huge group over
+  many tasks; a value's rank is its position in the sorted, checkpointed
+  partitions plus the row counts of earlier partitions. Only the rows at the
+  wanted ranks are joined back, broadcast only after counting them.
+* Beyond: a mergeable sketch (``percentile_approx``) brackets each wanted rank
+  of every large group; one counting pass gives the number of values below
+  each bracket and keeps only the values strictly inside it, and the exact rank
+  is selected among those few. This avoids shuffling the bulk of the values.
+  Counts verify every bracket; a group whose bracket misses, and every group
+  too small for the sketch to help, is ranked in full, so results are always
+  exact.
 """
 
 from __future__ import annotations
@@ -35,9 +37,13 @@ _ROW_BITS = 33
 # Largest number of picked ranks sent to every task; beyond it they are joined by shuffle.
 BROADCAST_PICKS_LIMIT = 1_000_000
 # Most values, over all groups, for which the single-pass ``percentile`` aggregate is used.
-IN_MEMORY_LIMIT = 2_000_000
+IN_MEMORY_LIMIT = 1_000_000
+# Fewest values for which brackets from a sketch replace ranking every value.
+BRACKET_THRESHOLD = 500_000_000
 # Sketch accuracy of the bracketing pass: brackets span about 6/accuracy of a group's values.
-SKETCH_ACCURACY = 50_000
+SKETCH_ACCURACY = 10_000
+# Groups with fewer values than this many times the sketch accuracy are ranked in full.
+BRACKET_MIN_GROUP_FACTOR = 10
 
 
 def exact_quantiles(
@@ -46,23 +52,28 @@ def exact_quantiles(
     qs: Sequence[float],
     group_cols: Sequence[str] = (),
     in_memory_limit: int = IN_MEMORY_LIMIT,
+    bracket_threshold: int = BRACKET_THRESHOLD,
     sketch_accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Exact quantiles of ``value`` for each group, one row per group and q.
 
     Null values are left out; groups without values give no row. Columns:
-    the group columns, ``q``, ``n`` (values counted) and ``value``. Inputs of
-    at most ``in_memory_limit`` values take the single-pass aggregate.
+    the group columns, ``q``, ``n`` (values counted) and ``value``. The
+    thresholds choose the execution path (see the module notes); every path
+    gives the same values.
     """
     groups = list(group_cols)
     values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not groups:
         values = values.withColumn(_GROUP_MARK, F.lit(0))
         groups = [_GROUP_MARK]
-    if values.count() <= in_memory_limit:
+    total = values.count()
+    if total <= in_memory_limit:
         result = _in_memory_quantiles(values, groups, qs)
+    elif total < bracket_threshold:
+        result = _ranked_quantiles(values, groups, qs)
     else:
-        result = _bracketed_quantiles(values, groups, qs, sketch_accuracy)
+        result = _large_group_quantiles(values, groups, qs, sketch_accuracy)
     if group_cols:
         return result
     return result.drop(_GROUP_MARK)
@@ -150,6 +161,22 @@ def _ranked_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float])
     return _interpolate(select_ranks(values, groups, _rank_targets(counts, groups, qs)), groups)
 
 
+def _large_group_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float], accuracy: int) -> DataFrame:
+    """Bracketed quantiles for large groups, full ranking for the others."""
+    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    large = counts.where(F.col("_n") >= BRACKET_MIN_GROUP_FACTOR * accuracy).select(*groups)
+    parts = []
+    if large.limit(1).count() > 0:
+        parts.append(_bracketed_quantiles(_semi(values, large, groups), groups, qs, accuracy))
+    small = _anti(values, large, groups)
+    if small.limit(1).count() > 0:
+        parts.append(_ranked_quantiles(small, groups, qs))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def _bracketed_quantiles(
     values: DataFrame, groups: list[str], qs: Sequence[float], accuracy: int, margin: float = 3.0
 ) -> DataFrame:

@@ -28,14 +28,18 @@ def _paths(df):
     values = df.select("g", F.col("v").alias("_v"))
     return {
         "in memory": lambda: exact_quantiles(df, "v", QS, ["g"]),
-        "bracketed": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0),
-        "bracketed, coarse sketch": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0, sketch_accuracy=100),
+        "bracketed": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0, bracket_threshold=0),
+        "bracketed, coarse sketch": lambda: exact_quantiles(
+            df, "v", QS, ["g"], in_memory_limit=0, bracket_threshold=0, sketch_accuracy=100
+        ),
         "bracketed, every bracket missed": lambda: Q._bracketed_quantiles(values, ["g"], QS, 1000, margin=-3.0),
         "ranked": lambda: Q._ranked_quantiles(values, ["g"], QS),
     }
 
 
-@pytest.mark.parametrize("path", ["in memory", "bracketed", "bracketed, coarse sketch", "bracketed, every bracket missed", "ranked"])
+@pytest.mark.parametrize(
+    "path", ["in memory", "bracketed", "bracketed, coarse sketch", "bracketed, every bracket missed", "ranked"]
+)
 def test_exact_quantiles_match_numpy(skewed, path):
     pdf, df = skewed
     res = _paths(df)[path]().collect()
@@ -46,11 +50,14 @@ def test_exact_quantiles_match_numpy(skewed, path):
         assert row.value == pytest.approx(float(np.percentile(sub, row.q * 100)), rel=1e-12)
 
 
-@pytest.mark.parametrize("limit", [10**9, 0])
-def test_single_value_and_empty_input(spark, limit):
+@pytest.mark.parametrize("limits", [(10**9, 10**9), (0, 10**9), (0, 0)])
+def test_single_value_and_empty_input(spark, limits):
+    memory, bracket = limits
     one = spark.createDataFrame([(1.5,)], "v double")
-    assert [r.value for r in exact_quantiles(one, "v", [0.99], in_memory_limit=limit).collect()] == [1.5]
-    assert exact_quantiles(one.where(F.lit(False)), "v", [0.99], in_memory_limit=limit).count() == 0
+    got = exact_quantiles(one, "v", [0.99], in_memory_limit=memory, bracket_threshold=bracket).collect()
+    assert [r.value for r in got] == [1.5]
+    empty = one.where(F.lit(False))
+    assert exact_quantiles(empty, "v", [0.99], in_memory_limit=memory, bracket_threshold=bracket).count() == 0
 
 
 def test_approx_quantile_within_rank_error(skewed):
