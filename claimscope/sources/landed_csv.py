@@ -26,6 +26,8 @@ from claimscope.functions import decimal_text, decode_path_uri, integer_text
 
 # Widest header the reader keeps; fields beyond it are ignored.
 DEFAULT_MAX_COLUMNS = 128
+# Most new files one micro-batch of a landing stream takes on.
+MAX_FILES_PER_TRIGGER = 1000
 
 _PATH = "_file_path"
 _BLOCK = "_file_block"
@@ -85,7 +87,7 @@ def read_wide(
     With ``multi_line`` false, files are split into byte ranges read in
     parallel; each row then also carries its range's start (``_block``).
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER) if stream else spark.read
     options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
     parsed = reader.schema(wide_schema(max_columns)).options(**options).csv(folder)
     extra = [] if multi_line else [F.col("_metadata.file_block_start").alias(_BLOCK)]

@@ -16,9 +16,18 @@ from claimscope.session import run_dir
 from claimscope.streaming.sinks import batch_log_writer, latest_per_key, run_to_end
 
 
+# Most new files one micro-batch takes on, so a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def event_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
     """Notifications arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(S.LANDING_EVENTS_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+    return (
+        spark.readStream.schema(S.LANDING_EVENTS_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        .parquet(folder)
+    )
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:

@@ -12,9 +12,14 @@ from claimscope.session import run_dir
 from claimscope.streaming.sinks import batch_log_writer, latest_per_key, run_to_end
 
 
-def raw_provider_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    """Raw provider rows arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(S.RAW_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+def raw_provider_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
+    """Raw provider rows arriving as Parquet files in ``folder``, at most ``max_files`` per micro-batch."""
+    return (
+        spark.readStream.schema(S.RAW_SCHEMA)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(folder)
+    )
 
 
 def state_totals_query(rows: DataFrame, sink_path: str, checkpoint: str):
