@@ -139,20 +139,26 @@ def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_and_load_job(spark: SparkSession, raw: DataFrame, checked_manifest: DataFrame, root: str) -> DataFrame:
     """Verdicts for every announced record; rejected records are kept apart.
 
-    When at least one record passes, the curation load of the validated files
-    starts. Returns the verdicts.
+    Rejected records and their messages go to ``root/rejected``. When at
+    least one record passes, the curation load of the validated files starts
+    (``root/processed``, with rows left out counted in ``root/left_out``).
+    Returns the verdicts.
     """
-    root = run_dir(spark, "arrivals")
-    verdicts = A.validate_files(manifest(spark, data_dir))
+    verdicts = A.validate_files(checked_manifest)
     verdicts.where(F.col("status_code") != 200).write.mode("overwrite").parquet(f"{root}/rejected")
     if verdicts.where(F.col("status_code") == 200).limit(1).count() > 0:
-        ingest_validated(spark, provider_rows(spark, data_dir), manifest(spark, data_dir), f"{root}/processed", f"{root}/left_out")
+        ingest_validated(spark, raw, checked_manifest, f"{root}/processed", f"{root}/left_out")
     return verdicts
 
 
+def validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every announced record of a data folder and load the files that pass."""
+    return validate_and_load_job(spark, provider_rows(spark, data_dir), manifest(spark, data_dir), run_dir(spark, "arrivals"))
+
+
 def latest_provider_per_npi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per provider id, from the most recently announced source file."""
     raw = provider_rows(spark, data_dir)
