@@ -15,6 +15,7 @@ from claimscope.operators import quantiles as Q
 from claimscope.operators import summaries as M
 from claimscope.operators.cleaning import curate, fill_nulls_all, select_columns
 from claimscope.operators.cleaning import flag_fixed_threshold as flag_above
+from claimscope.operators.cleaning import flag_percentile as flag_above_quantile
 from claimscope.plans.common import curated, processed_table, provider_rows
 
 
@@ -177,10 +178,8 @@ def specialty_percentile_flags(spark: SparkSession, data_dir: str, q: float = 0.
 
 def flag_percentile(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
     """Each row's zero-filled payment, the table's exact ``q`` quantile and the flag above it."""
-    from claimscope.operators.cleaning import flag_percentile as flag
-
     rows = provider_rows(spark, data_dir).select(S.NPI, nan_to_zero(S.PAYMENT).alias(S.PAYMENT))
-    return flag(rows, q, threshold_col="threshold").select(S.NPI, S.PAYMENT, "threshold", S.OUTLIER_FLAG)
+    return flag_above_quantile(rows, q, threshold_col="threshold").select(S.NPI, S.PAYMENT, "threshold", S.OUTLIER_FLAG)
 
 
 def flag_fixed_threshold(spark: SparkSession, data_dir: str, threshold: float = S.DEFAULT_OUTLIER_THRESHOLD) -> DataFrame:
