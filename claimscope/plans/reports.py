@@ -232,3 +232,28 @@ def cost_efficiency_by_specialty(spark: SparkSession, data_dir: str) -> DataFram
 def state_specialty_outlier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each state, the specialties holding its high-cost outliers, share and rank."""
     return M.outlier_concentration(curated(spark, data_dir), S.STATE, S.SPECIALTY)
+
+
+def entity_type_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, rounded average and total payment for individuals and for organizations."""
+    rows = provider_rows(spark, data_dir).select("rndrng_prvdr_ent_cd", S.PAYMENT)
+    return M.cost_summary(rows, ["rndrng_prvdr_ent_cd"])
+
+
+def top_providers_by_specialty(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` rows with the highest payment in each specialty, with their rank.
+
+    Curated rows; ties go to the lower provider id, then the source order of
+    the remaining columns. Rows without a payment are not ranked.
+    """
+    rows = provider_rows(spark, data_dir).select(
+        S.SPECIALTY, S.NPI, nan_to_null(S.PAYMENT).alias(S.PAYMENT), S.SOURCE_KEY, S.STATE
+    ).where(F.col(S.PAYMENT).isNotNull())
+    order = [
+        F.col(S.PAYMENT).desc(),
+        F.col(S.NPI).asc(),
+        F.col(S.SOURCE_KEY).asc(),
+        F.col(S.STATE).asc_nulls_first(),
+    ]
+    top = M.top_k_per_group(rows, S.SPECIALTY, order, k, S.NPI)
+    return top.select(S.SPECIALTY, F.col("rank").cast("int").alias("rank"), S.NPI, S.PAYMENT, S.STATE)

@@ -198,3 +198,16 @@ SELECT rndrng_prvdr_state_abrvtn, rndrng_prvdr_type, outliers,
   CAST(row_number() OVER (PARTITION BY rndrng_prvdr_state_abrvtn ORDER BY outliers DESC, rndrng_prvdr_type ASC NULLS LAST) AS INTEGER) AS rank_in_state
 FROM pairs"""
 )
+
+ENTITY_TYPE_COST_SUMMARY_SQL = """WITH by_entity AS (
+  SELECT rndrng_prvdr_ent_cd, CASE WHEN isnan(tot_mdcr_pymt_amt) THEN NULL ELSE tot_mdcr_pymt_amt END AS tot_mdcr_pymt_amt
+  FROM provider_rows
+)""" + _cost_summary("rndrng_prvdr_ent_cd", "row_count", "by_entity")
+
+TOP_PROVIDERS_BY_SPECIALTY_SQL = """
+SELECT rndrng_prvdr_type, CAST(rank AS INTEGER) AS rank, rndrng_npi, tot_mdcr_pymt_amt, rndrng_prvdr_state_abrvtn FROM (
+  SELECT rndrng_prvdr_type, rndrng_npi, tot_mdcr_pymt_amt, rndrng_prvdr_state_abrvtn,
+    row_number() OVER (PARTITION BY rndrng_prvdr_type
+                       ORDER BY tot_mdcr_pymt_amt DESC, rndrng_npi, source_key, rndrng_prvdr_state_abrvtn NULLS FIRST) AS rank
+  FROM provider_rows WHERE tot_mdcr_pymt_amt IS NOT NULL AND NOT isnan(tot_mdcr_pymt_amt)
+) t WHERE rank <= 3"""

@@ -30,6 +30,8 @@ CASES = {
     "compare_outlier_thresholds": (reports.compare_outlier_thresholds, reports_sql.COMPARE_OUTLIER_THRESHOLDS_SQL),
     "outlier_count": (reports.outlier_count, reports_sql.OUTLIER_COUNT_SQL),
     "cost_efficiency_by_specialty": (reports.cost_efficiency_by_specialty, reports_sql.COST_EFFICIENCY_BY_SPECIALTY_SQL),
+    "entity_type_cost_summary": (reports.entity_type_cost_summary, reports_sql.ENTITY_TYPE_COST_SUMMARY_SQL),
+    "top_providers_by_specialty": (reports.top_providers_by_specialty, reports_sql.TOP_PROVIDERS_BY_SPECIALTY_SQL),
     "state_specialty_outlier_concentration": (
         reports.state_specialty_outlier_concentration,
         reports_sql.STATE_SPECIALTY_OUTLIER_CONCENTRATION_SQL,
