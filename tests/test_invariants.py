@@ -58,3 +58,26 @@ def test_curation_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_salted_top_k_matches_a_full_sort(spark):
+    import numpy as np
+    import pandas as pd
+
+    from claimscope.operators.summaries import top_k_per_group
+
+    rng = np.random.default_rng(4)
+    n = 20000
+    pdf = pd.DataFrame(
+        {
+            "g": np.where(rng.random(n) < 0.5, "hot", rng.choice(["a", "b"], n)),
+            "id": np.arange(n),
+            "v": rng.integers(0, 500, n).astype(float),
+        }
+    )
+    df = spark.createDataFrame(pdf)
+    got = top_k_per_group(df, "g", [F.col("v").desc(), F.col("id").asc()], 5, "id", salts=16)
+    got = sorted((r.g, r["rank"], r.id) for r in got.collect())
+    want = pdf.sort_values(["g", "v", "id"], ascending=[True, False, True]).groupby("g").head(5)
+    want = sorted((g, i + 1, idv) for g, grp in want.groupby("g") for i, idv in enumerate(grp.id))
+    assert got == want
