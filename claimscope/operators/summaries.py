@@ -91,14 +91,45 @@ def condition_profile(df: DataFrame, key: str = S.SPECIALTY) -> DataFrame:
     )
 
 
+# Most rows numbered by one ordered window in a single task; beyond it, by range partitions.
+ROW_NUMBER_IN_ONE_TASK = 1_000_000
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str, one_task_limit: int = ROW_NUMBER_IN_ONE_TASK) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` (which should be total).
+
+    Small inputs use one ordered window. Larger ones are range-partitioned by
+    the order and sorted within partitions; a row's number is its position in
+    its partition plus the rows of earlier partitions. Those offsets are one
+    row per partition, so they are broadcast with a known bound.
+    """
+    if df.count() <= one_task_limit:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    ranked = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parts = ranked.groupBy(F.shiftright("_pos", 33).alias("_pid")).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_start"))
+    numbered = ranked.withColumn("_pid", F.shiftright("_pos", 33)).join(F.broadcast(offsets), "_pid")
+    return numbered.withColumn(name, F.col("_start") + F.col("_pos") - F.col("_first") + 1).drop(
+        "_pid", "_pos", "_first", "_start"
+    )
+
+
 def rank_groups(df: DataFrame, measure: str, key: str, name: str) -> DataFrame:
     """1-based position of every group by ``measure`` descending, ties by key.
 
-    The input holds one row per group, so the single ordered window sees only
-    the number of groups, never the provider rows.
+    The input holds one row per group, so the ranking sees the number of
+    groups, never the provider rows.
     """
-    w = Window.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last())
-    return df.select(key, F.row_number().over(w).cast("int").alias(name))
+    order = [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]
+    return global_row_number(df.select(key, measure), order, name).select(key, F.col(name).cast("int").alias(name))
 
 
 def cost_intensity(df: DataFrame, key: str = S.SPECIALTY) -> DataFrame:
