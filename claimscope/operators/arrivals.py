@@ -197,3 +197,28 @@ def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -
         extra.alias("extra_columns"),
         (F.size(missing) == 0).alias("header_ok"),
     )
+
+
+def arrival_lag(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed object: first announcement, delay after it was written, and notifications naming it.
+
+    Announced keys are decoded before matching bucket and key exactly. The
+    announcements are aggregated to one row per object first, so the join is
+    one-to-one whatever the number of redeliveries.
+    """
+    announced = (
+        manifest.where(F.col("bucket").isNotNull() & F.col("object_key").isNotNull())
+        .select("bucket", decode_object_key("object_key").alias("object_key"), "event_id", "received_at")
+        .groupBy("bucket", "object_key")
+        .agg(F.min("received_at").alias("first_announced_at"), F.count_distinct("event_id").alias("announcements"))
+    )
+    joined = files.select("bucket", "object_key", "last_modified").join(announced, ["bucket", "object_key"], "left")
+    lag = F.unix_micros("first_announced_at") - F.unix_micros("last_modified")
+    return joined.select(
+        "bucket",
+        "object_key",
+        "last_modified",
+        "first_announced_at",
+        (lag / 1_000_000).alias("lag_seconds"),
+        F.coalesce("announcements", F.lit(0)).cast("long").alias("announcements"),
+    )

@@ -140,3 +140,17 @@ SELECT * EXCLUDE (announced_at, rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY rndrng_npi ORDER BY {_LATEST_ORDER}) AS rn FROM timed
 ) t WHERE rn = 1"""
 )
+
+ARRIVAL_LAG_BY_FILE_SQL = (
+    "WITH"
+    + MANIFEST_CTE
+    + f""",
+announced AS (
+  SELECT bucket, {DECODE_KEY} AS object_key, min(received_at) AS first_announced_at, count(DISTINCT event_id) AS announcements
+  FROM manifest WHERE bucket IS NOT NULL AND object_key IS NOT NULL GROUP BY ALL
+)
+SELECT f.bucket, f.object_key, f.last_modified, a.first_announced_at,
+  (epoch_us(a.first_announced_at) - epoch_us(f.last_modified)) / 1000000.0 AS lag_seconds,
+  COALESCE(a.announcements, 0) AS announcements
+FROM landing_files f LEFT JOIN announced a ON a.bucket = f.bucket AND a.object_key = f.object_key"""
+)
