@@ -222,3 +222,26 @@ def arrival_lag(manifest: DataFrame, files: DataFrame) -> DataFrame:
         (lag / 1_000_000).alias("lag_seconds"),
         F.coalesce("announcements", F.lit(0)).cast("long").alias("announcements"),
     )
+
+
+def delivery_delays(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of event time: records, records delivered late, and the worst delay.
+
+    Each notification counts once, at its first delivery; records without a
+    readable event time are left out. A record is late when it was delivered
+    more than ``late_after_seconds`` after its event.
+    """
+    first = dedupe_arrival_events(events).select(
+        "event_id", F.col("first_received_at").alias("received_at"), "body"
+    )
+    records = parse_arrival_events(first).withColumn("_event_ts", F.col("event_time_text").try_cast("timestamp"))
+    # Days are counted from the epoch in UTC, whatever the session's time zone.
+    timed = records.where(F.col("_event_ts").isNotNull()).select(
+        F.date_from_unix_date(F.floor(F.unix_seconds("_event_ts") / 86400).cast("int")).alias("event_day"),
+        ((F.unix_micros("received_at") - F.unix_micros("_event_ts")) / 1_000_000).alias("_delay"),
+    )
+    return timed.groupBy("event_day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_delay") > late_after_seconds).alias("late_records"),
+        F.max("_delay").alias("max_delay_seconds"),
+    )

@@ -154,3 +154,28 @@ SELECT f.bucket, f.object_key, f.last_modified, a.first_announced_at,
   COALESCE(a.announcements, 0) AS announcements
 FROM landing_files f LEFT JOIN announced a ON a.bucket = f.bucket AND a.object_key = f.object_key"""
 )
+
+_FIRST_DELIVERY_MANIFEST = MANIFEST_CTE.replace(
+    "FROM landing_events",
+    "FROM (SELECT event_id, min(received_at) AS received_at, max(body) AS body FROM landing_events GROUP BY event_id) d",
+).replace(
+    "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index,",
+    "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index, "
+    "CASE WHEN i IS NOT NULL THEN json_extract_string(recs, '$[' || i || '].eventTime') END AS event_time,",
+).replace(
+    "SELECT event_id, received_at, record_index,\n    json_extract_string(rec, '$.s3.bucket.name')",
+    "SELECT event_id, received_at, record_index, event_time,\n    json_extract_string(rec, '$.s3.bucket.name')",
+)
+
+LATE_NOTIFICATIONS_BY_DAY_SQL = (
+    "WITH"
+    + _FIRST_DELIVERY_MANIFEST
+    + """,
+timed AS (
+  SELECT TRY_CAST(event_time AS TIMESTAMPTZ) AS event_ts, received_at FROM manifest
+)
+SELECT CAST(date_trunc('day', event_ts AT TIME ZONE 'UTC') AS DATE) AS event_day, count(*) AS records,
+  count_if((epoch_us(received_at) - epoch_us(event_ts)) / 1000000.0 > 3600) AS late_records,
+  max((epoch_us(received_at) - epoch_us(event_ts)) / 1000000.0) AS max_delay_seconds
+FROM timed WHERE event_ts IS NOT NULL GROUP BY 1"""
+)

@@ -64,6 +64,7 @@ CASES = {
     "reconcile_events_listing": (arrivals.reconcile_events_listing, arrivals_sql.RECONCILE_EVENTS_LISTING_SQL),
     "duplicate_npi_report": (arrivals.duplicate_npi_report, arrivals_sql.DUPLICATE_NPI_REPORT_SQL),
     "arrival_lag_by_file": (arrivals.arrival_lag_by_file, arrivals_sql.ARRIVAL_LAG_BY_FILE_SQL),
+    "late_notifications_by_day": (arrivals.late_notifications_by_day, arrivals_sql.LATE_NOTIFICATIONS_BY_DAY_SQL),
     "latest_provider_per_npi": (loads.latest_provider_per_npi, arrivals_sql.LATEST_PROVIDER_PER_NPI_SQL),
     "load_audit": (loads.load_audit, loads_sql.LOAD_AUDIT_SQL),
     "load_and_audit": (loads.load_and_audit, loads_sql.LOAD_AND_AUDIT_SQL),
