@@ -1,12 +1,14 @@
 """Reference SQL for the arrival checks and provider identity jobs, in DuckDB's dialect."""
 
 # One row per announced record; malformed or empty bodies give one row of nulls.
-MANIFEST_CTE = """
+def manifest_cte(source: str = "landing_events") -> str:
+    """A ``manifest`` CTE (and its helpers) over notifications read from ``source``."""
+    return f"""
 parsed AS (
   SELECT event_id, received_at,
     CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(json_extract(body, '$.Records')) = 'ARRAY'
          THEN json_extract(body, '$.Records') END AS recs
-  FROM landing_events
+  FROM {source}
 ),
 indexed AS (
   SELECT event_id, received_at, recs,
@@ -21,6 +23,7 @@ records AS (
 ),
 manifest AS (
   SELECT event_id, received_at, record_index,
+    json_extract_string(rec, '$.eventTime') AS event_time,
     json_extract_string(rec, '$.s3.bucket.name') AS bucket,
     json_extract_string(rec, '$.s3.object.key') AS object_key,
     CASE WHEN json_type(json_extract(rec, '$.s3.object.size')) IN ('BIGINT', 'UBIGINT')
@@ -29,7 +32,12 @@ manifest AS (
   FROM records
 )"""
 
-PARSE_ARRIVAL_EVENTS_SQL = "WITH" + MANIFEST_CTE + " SELECT * FROM manifest"
+
+MANIFEST_CTE = manifest_cte()
+
+PARSE_ARRIVAL_EVENTS_SQL = (
+    "WITH" + MANIFEST_CTE + " SELECT event_id, received_at, record_index, bucket, object_key, size_bytes FROM manifest"
+)
 
 CHECK_FILE_TYPE_SQL = (
     "WITH" + MANIFEST_CTE + " SELECT event_id, received_at, record_index, object_key, suffix(object_key, '.csv') AS is_csv FROM manifest"
@@ -155,21 +163,14 @@ SELECT f.bucket, f.object_key, f.last_modified, a.first_announced_at,
 FROM landing_files f LEFT JOIN announced a ON a.bucket = f.bucket AND a.object_key = f.object_key"""
 )
 
-_FIRST_DELIVERY_MANIFEST = MANIFEST_CTE.replace(
-    "FROM landing_events",
-    "FROM (SELECT event_id, min(received_at) AS received_at, max(body) AS body FROM landing_events GROUP BY event_id) d",
-).replace(
-    "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index,",
-    "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index, "
-    "CASE WHEN i IS NOT NULL THEN json_extract_string(recs, '$[' || i || '].eventTime') END AS event_time,",
-).replace(
-    "SELECT event_id, received_at, record_index,\n    json_extract_string(rec, '$.s3.bucket.name')",
-    "SELECT event_id, received_at, record_index, event_time,\n    json_extract_string(rec, '$.s3.bucket.name')",
+# The manifest of first deliveries only: each notification once.
+FIRST_DELIVERY_MANIFEST_CTE = manifest_cte(
+    "(SELECT event_id, min(received_at) AS received_at, max(body) AS body FROM landing_events GROUP BY event_id) d"
 )
 
 LATE_NOTIFICATIONS_BY_DAY_SQL = (
     "WITH"
-    + _FIRST_DELIVERY_MANIFEST
+    + FIRST_DELIVERY_MANIFEST_CTE
     + """,
 timed AS (
   SELECT TRY_CAST(event_time AS TIMESTAMPTZ) AS event_ts, received_at FROM manifest

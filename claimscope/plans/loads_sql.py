@@ -1,7 +1,7 @@
 """Reference SQL for the load and audit jobs, in DuckDB's dialect."""
 
 from claimscope.plans.arrivals_sql import DECODE_KEY, LATEST_PROVIDER_PER_NPI_SQL, MANIFEST_CTE, VERDICT_CTE
-from claimscope.plans.reports_sql import CURATED_CTE
+from claimscope.plans.reports_sql import curated_cte
 
 LOAD_AUDIT_SQL = """
 SELECT count(*) AS source_rows, count(*) AS loaded_rows,
@@ -29,7 +29,7 @@ INGEST_VALIDATED_FILES_SQL = (
     + f""",
 passed AS (SELECT DISTINCT {DECODE_KEY} AS source_key FROM verdicts WHERE reason = 'passed'),
 accepted AS (SELECT * FROM provider_rows WHERE source_key IN (SELECT source_key FROM passed)),"""
-    + CURATED_CTE.replace("FROM provider_rows", "FROM accepted")
+    + curated_cte("accepted")
     + " SELECT * FROM curated"
 )
 
@@ -37,6 +37,6 @@ UPSERT_PROVIDERS_SQL = (
     "WITH latest AS ("
     + LATEST_PROVIDER_PER_NPI_SQL
     + "),"
-    + CURATED_CTE.replace("FROM provider_rows", "FROM latest")
+    + curated_cte("latest")
     + " SELECT * FROM curated"
 )

@@ -6,7 +6,9 @@ in DuckDB and compare with the Spark jobs.
 """
 
 # Curated provider rows: NaN as null, condition percentages filled, services truncated, fixed flag.
-CURATED_CTE = """
+def curated_cte(source: str = "provider_rows") -> str:
+    """A ``curated`` CTE over raw provider rows read from ``source``."""
+    return f"""
 curated AS (
   SELECT
     rndrng_npi, rndrng_prvdr_last_org_name, rndrng_prvdr_type, rndrng_prvdr_state_abrvtn,
@@ -21,9 +23,12 @@ curated AS (
     CASE WHEN bene_cc_ph_hf_nonihd_v2_pct IS NULL OR isnan(bene_cc_ph_hf_nonihd_v2_pct) THEN 0.0 ELSE bene_cc_ph_hf_nonihd_v2_pct END AS bene_cc_ph_hf_nonihd_v2_pct,
     CASE WHEN bene_cc_ph_ckd_v2_pct IS NULL OR isnan(bene_cc_ph_ckd_v2_pct) THEN 0.0 ELSE bene_cc_ph_ckd_v2_pct END AS bene_cc_ph_ckd_v2_pct,
     COALESCE(tot_mdcr_pymt_amt > 1033737 AND NOT isnan(tot_mdcr_pymt_amt), FALSE) AS is_high_cost_outlier
-  FROM provider_rows
+  FROM {source}
 )"""
 
+
+CURATED_CTE = curated_cte()
+
 # Cents of each payment, rounded half away from zero from its shortest decimal text.
 CENTS_EXPR = "CAST(TRY_CAST(CAST(tot_mdcr_pymt_amt AS VARCHAR) AS DECIMAL(38,2)) * 100 AS HUGEINT)"
 

@@ -4,7 +4,7 @@ Each statement gives what the stream's result must equal once the whole input
 has been consumed.
 """
 
-from claimscope.plans.arrivals_sql import MANIFEST_CTE, VERDICT_CTE
+from claimscope.plans.arrivals_sql import FIRST_DELIVERY_MANIFEST_CTE, VERDICT_CTE
 from claimscope.plans.loads_sql import INGEST_VALIDATED_FILES_SQL
 from claimscope.plans.reports_sql import CENTS_EXPR, CURATED_CTE
 
@@ -16,16 +16,7 @@ SELECT rndrng_prvdr_state_abrvtn, count(*) AS row_count, CAST(sum({CENTS_EXPR})
 FROM curated GROUP BY rndrng_prvdr_state_abrvtn"""
 )
 
-# Notifications once each: the first delivery of every id (deliveries of an id share one body).
-_FIRST_DELIVERIES = """
-SELECT event_id, min(received_at) AS received_at, max(body) AS body FROM landing_events GROUP BY event_id"""
-
-_VERDICTS = (
-    "WITH"
-    + MANIFEST_CTE.replace("FROM landing_events", f"FROM ({_FIRST_DELIVERIES}) first_deliveries")
-    + ","
-    + VERDICT_CTE
-)
+_VERDICTS = "WITH" + FIRST_DELIVERY_MANIFEST_CTE + "," + VERDICT_CTE
 
 STREAM_VALIDATE_ARRIVALS_SQL = (
     _VERDICTS
@@ -35,12 +26,7 @@ FROM verdicts GROUP BY ALL"""
 )
 
 STREAM_HOURLY_VERDICTS_SQL = (
-    _VERDICTS.replace(
-        "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index,",
-        "SELECT event_id, received_at, CAST(i AS INTEGER) AS record_index, "
-        "CASE WHEN i IS NOT NULL THEN json_extract_string(recs, '$[' || i || '].eventTime') END AS event_time,",
-    ).replace("SELECT event_id, received_at, record_index,\n    json_extract_string(rec, '$.s3.bucket.name')",
-              "SELECT event_id, received_at, record_index, event_time,\n    json_extract_string(rec, '$.s3.bucket.name')")
+    _VERDICTS
     + """
 SELECT date_trunc('hour', TRY_CAST(event_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS event_hour, reason, count(*) AS records
 FROM verdicts GROUP BY ALL"""
