@@ -36,23 +36,27 @@ def latest_per_npi(raw_with_time: DataFrame, columns: list[str] | None = None) -
 
     Ties go to the greater source key, then the greater payment, then each
     remaining column in stored order, greatest first, with null and NaN lowest.
-    This is one aggregation of ``max(struct(order keys, row))`` per id: it is
-    combined map-side, so an id repeated in a third of all rows still sends one
-    partial row per task, and no group is ever held in memory.
+    This is one aggregation of ``max(struct)`` per id, combined map-side, so an
+    id repeated in a third of all rows still sends one partial row per task
+    and no group is ever held in memory. The struct lists the ordering columns
+    first; a double column is ordered by a copy with NaN as null, and its raw
+    value follows after all ordering columns, so each text column is carried
+    once and the shuffle stays about as wide as the rows themselves.
     """
     cols = columns or [c for c in raw_with_time.columns if c != "announced_at"]
     fields = {f.name: f for f in raw_with_time.schema.fields}
-    rest = [c for c in cols if c not in (S.NPI, S.SOURCE_KEY, S.PAYMENT)]
-    order_keys = [
-        F.col("announced_at").alias("k_time"),
-        F.col(S.SOURCE_KEY).alias("k_source"),
-        _sortable(fields[S.PAYMENT]).alias("k_payment"),
-        *[_sortable(fields[c]).alias(f"k_{i}") for i, c in enumerate(rest)],
-    ]
-    best = raw_with_time.groupBy(S.NPI).agg(
-        F.max(F.struct(F.struct(*order_keys).alias("k"), F.struct(*[F.col(c) for c in cols]).alias("row"))).alias("_best")
-    )
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
+    ordering = ["announced_at", S.SOURCE_KEY, S.PAYMENT, *[c for c in cols if c not in (S.NPI, S.SOURCE_KEY, S.PAYMENT)]]
+    doubles = [c for c in ordering if isinstance(fields[c].dataType, (T.DoubleType, T.FloatType))]
+    parts = [_sortable(fields[c]).alias(f"o_{c}" if c in doubles else c) for c in ordering]
+    parts += [F.col(c).alias(f"raw_{c}") for c in doubles]
+    best = raw_with_time.groupBy(S.NPI).agg(F.max(F.struct(*parts)).alias("_best"))
+
+    def output(c: str):
+        if c == S.NPI:
+            return F.col(S.NPI)
+        return F.col(f"_best.raw_{c}" if c in doubles else f"_best.{c}").alias(c)
+
+    return best.select(*[output(c) for c in cols])
 
 
 def duplicate_npi_report(raw: DataFrame) -> DataFrame:
