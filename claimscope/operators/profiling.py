@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope import schema as S
-from claimscope.operators.quantiles import quantile_columns
+from claimscope.operators.quantiles import IN_MEMORY_LIMIT, quantile_columns
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -36,29 +36,37 @@ def null_counts(df: DataFrame) -> DataFrame:
             missing = missing | F.isnan(f.name)
         exprs.append(F.count_if(missing).alias(f.name))
     wide = df.agg(*exprs)
-    order = F.array(*[F.lit(c) for c in df.columns])
-    long = wide.unpivot([], df.columns, "column_name", "null_count")
-    return long.withColumn("_pos", F.array_position(order, F.col("column_name"))).orderBy("_pos").drop("_pos")
+    # Unpivoting the single result row lists the columns in the order given.
+    return wide.unpivot([], df.columns, "column_name", "null_count")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = (S.PAYMENT, S.BENEFICIARIES, S.SERVICES)) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column.
 
-    The columns are stacked into (column_name, value) so that one grouped
-    aggregation and one exact-quantile pass cover all of them.
+    The columns are stacked into (column_name, value). Up to the in-memory
+    bound of exact quantiles one aggregation computes everything; beyond it
+    the statistics and the scalable exact quartiles are computed separately
+    and joined (three rows).
     """
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_cv")
     ).select("_cv.column_name", "_cv.value")
-    stats = long.groupBy("column_name").agg(
+    moments = [
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
+    ]
+    if df.count() * len(columns) <= IN_MEMORY_LIMIT:
+        one_pass = long.groupBy("column_name").agg(*moments, F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
+        return one_pass.select(
+            "column_name", "n", "mean", "std", "min",
+            F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+        )
+    stats = long.groupBy("column_name").agg(*moments)
     quartiles = quantile_columns(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"])
     return stats.join(quartiles, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"

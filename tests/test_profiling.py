@@ -27,7 +27,10 @@ def frame(spark):
     return pdf, sdf
 
 
-def test_describe_matches_pandas(frame):
+@pytest.mark.parametrize("one_pass", [True, False])
+def test_describe_matches_pandas(frame, monkeypatch, one_pass):
+    if not one_pass:
+        monkeypatch.setattr(P, "IN_MEMORY_LIMIT", 0)
     pdf, sdf = frame
     filled = pdf[["pay", "benes", "srvcs"]].fillna(0)
     expected = filled.describe()
