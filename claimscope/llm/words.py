@@ -22,18 +22,9 @@ PIECE_BYTES = 1 << 20
 _U = np.uint64
 
 
-def word_array(text: Column) -> Column:
-    """The words of a text in order; null and blank texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")
-
-
 def word_count(text: Column) -> Column:
     """How many words a text has; 0 for null."""
-    parts = F.split(F.trim(F.coalesce(text, F.lit(""))), SEPARATORS)
-    edges = F.when(F.element_at(parts, 1) == "", 1).otherwise(0) + F.when(
-        (F.size(parts) > 1) & (F.element_at(parts, -1) == ""), 1
-    ).otherwise(0)
-    return (F.size(parts) - edges).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")).cast("long")
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -100,9 +91,8 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of every text, and for each text where its words begin and end."""
-    data, bounds = text_bytes(texts)
+def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of every text, and the place of its first byte."""
     hashes, places = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
     for at, stop in _pieces(data, bounds):
         codes = _CODES[data[at:stop]]
@@ -117,7 +107,23 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             up, down = _power_tables(len(codes))
             hashes.append(mix64(np.add.reduceat(codes * up[: len(codes)], starts) * down[starts]))
             places.append(starts + at)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), bounds)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of every text, and for each text where its words begin and end."""
+    data, bounds = text_bytes(texts)
+    hashes, places = find_words(data, bounds)
+    return hashes, np.searchsorted(places, bounds)
+
+
+def prefix_hashes(data: np.ndarray, bounds: np.ndarray, places: np.ndarray, longest: int) -> np.ndarray:
+    """For each word its first 1, 2, ... `longest` bytes as hashes, one row per word; 0 beyond its end."""
+    at = places[:, None] + np.arange(longest)
+    inside = at < bounds[np.searchsorted(bounds, places, side="right")][:, None]
+    codes = np.where(inside, _CODES[data[np.minimum(at, len(data) - 1)]], _U(0))
+    inside = np.logical_and.accumulate(codes != 0, axis=1)
+    return np.where(inside, mix64(np.cumsum(codes * _power_tables(longest)[0][:longest], axis=1)), _U(0))
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
