@@ -137,10 +137,27 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+N_SHARDS = 16
+DIMENSIONS = ("source", "lang", "n_chars")
+
+
+def text_size(text: Column) -> Column:
+    """UTF-8 bytes of a text, 0 for null, plus 1."""
+    return (F.octet_length(F.coalesce(text, F.lit(""))) + 1).cast("long")
+
+
+def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """All columns of the documents with `shard` and `slot`."""
+    return hilbert_shards(docs, DIMENSIONS, text_size(F.col("text")), n_shards, ["doc_id"])
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of `documents` with equal bytes, along source, language and length."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = hilbert_shards(sized, ["source", "lang", "n_chars"], F.col("size"), 16, ["doc_id", "text_crc32"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang", "n_chars")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = docs.select("doc_id", *DIMENSIONS, text_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = hilbert_shards(sized, DIMENSIONS, F.col("size"), N_SHARDS, ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), *DIMENSIONS,
+    )
