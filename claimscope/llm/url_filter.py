@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.llm.words import mix64
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: (host, path, action): a rule holds for the host and its subdomains, and for paths that begin with its path.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -51,9 +53,9 @@ def _pairs(hashes: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(hashes.flatten().to_numpy(zero_copy_only=False)).reshape(-1, 2)
 
 
-def _places(pairs: np.ndarray, n_bits: int) -> np.ndarray:
-    """The bits that each key sets, from two hashes per key."""
-    first, second = pairs[:, 0].view(_U)[:, None], pairs[:, 1].view(_U)[:, None] | _U(1)
+def _places(pairs: np.ndarray, n_bits: int, depth: int) -> np.ndarray:
+    """The bits that each key sets, from two hashes per key. Keys that collide at one depth of a cascade part at the next."""
+    first, second = (mix64(pairs[:, i].view(_U) + _U(depth))[:, None] for i in (0, 1))
     return (first + np.arange(HASHES, dtype=_U) * second) % _U(n_bits)
 
 
@@ -61,7 +63,7 @@ def _hashes(key: Column) -> Column:
     return F.array(F.xxhash64(key), F.xxhash64(F.lit(1), key))
 
 
-def _level(keys: DataFrame, bits_per_key: int) -> np.ndarray | None:
+def _level(keys: DataFrame, bits_per_key: int, depth: int) -> np.ndarray | None:
     """A Bloom filter of (key) as 64-bit words, set in Spark; None without keys."""
     n = keys.count()
     if not n:
@@ -69,7 +71,7 @@ def _level(keys: DataFrame, bits_per_key: int) -> np.ndarray | None:
     words = max(1, -(-n * bits_per_key // 64))
 
     def set_bits(pairs: pa.Array) -> pa.Array:
-        return pa.array(list(_places(_pairs(pairs), words * 64).astype(np.int64)), pa.list_(pa.int64()))
+        return pa.array(list(_places(_pairs(pairs), words * 64, depth).astype(np.int64)), pa.list_(pa.int64()))
 
     place = keys.select(F.explode(F.arrow_udf(set_bits, "array<long>")(_hashes(F.col("key")))).alias("bit"))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))
@@ -79,16 +81,16 @@ def _level(keys: DataFrame, bits_per_key: int) -> np.ndarray | None:
     return level.view(_U)
 
 
-def _passes(level: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    at = _places(pairs, len(level) * 64)
+def _passes(level: np.ndarray, pairs: np.ndarray, depth: int) -> np.ndarray:
+    at = _places(pairs, len(level) * 64, depth)
     return ((level[at >> _U(6)] >> (at & _U(63))) & _U(1)).all(axis=1)
 
 
-def _passing(level: np.ndarray):
+def _passing(level: np.ndarray, depth: int):
     """A function from key hashes to whether the filter lets the key through."""
 
     def passes(pairs: pa.Array) -> pa.Array:
-        return pa.array(_passes(level, _pairs(pairs)))
+        return pa.array(_passes(level, _pairs(pairs), depth))
 
     return F.arrow_udf(passes, "boolean")
 
@@ -102,16 +104,16 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BI
     are ignored; without listed keys there are no filters.
     """
     inside = listed.where("key is not null").distinct().checkpoint()
-    level, levels = _level(inside, bits_per_key), []
+    level, levels = _level(inside, bits_per_key, 0), []
     outside = None
     while level is not None:
         levels.append(level)
-        passes = _passing(level)
+        passes = _passing(level, len(levels) - 1)
         candidates = universe.where("key is not null") if outside is None else outside
         mistaken = candidates.where(passes(_hashes(F.col("key")))).distinct()
         mistaken = (mistaken.join(inside, "key", "left_anti") if outside is None else mistaken).checkpoint()
         inside, outside = mistaken, inside
-        level = _level(mistaken, bits_per_key)
+        level = _level(mistaken, bits_per_key, len(levels))
     return levels
 
 
@@ -119,8 +121,8 @@ def in_cascade(levels: Sequence[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     """Whether each key, given by its two hashes, is listed: its first refusal is at an odd level, counted from 0."""
     depth = np.zeros(len(pairs), np.int64)
     open_ = np.arange(len(pairs))
-    for level in levels:
-        open_ = open_[_passes(level, pairs[open_])]
+    for i, level in enumerate(levels):
+        open_ = open_[_passes(level, pairs[open_], i)]
         depth[open_] += 1
     return depth % 2 == 1
 
