@@ -19,11 +19,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from claimscope.llm.words import shingle_hashes, word_hashes
+from claimscope.llm.words import parts, shingle_hashes, word_hashes
 
 #: Words in a shingle, and hundredths of an item's shingles that a document must hold.
 SHINGLE_WORDS = 5
@@ -79,6 +80,15 @@ class ItemBlock:
         return found
 
 
+def _search(block: Broadcast, arrow_type: pa.DataType):
+    """A function from texts to the items of one block that each contains."""
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([found for part in parts(texts, texts) for found in block.value.contained(part)], arrow_type)
+
+    return search
+
+
 def contained_items(items: DataFrame, id_column: str, text_column: str, k: int = SHINGLE_WORDS, percent: int = CONTAINED_PERCENT):
     """A function from a text column to the array of items (item, shared, n_shingles) that each text contains.
 
@@ -99,7 +109,7 @@ def contained_items(items: DataFrame, id_column: str, text_column: str, k: int =
     for i in range(n_blocks):
         rows = chosen.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == i).toArrow()
         block = spark.sparkContext.broadcast(ItemBlock(rows["item"].to_pylist(), rows["text"].combine_chunks(), k, percent))
-        lookups.append(F.arrow_udf(lambda texts, block=block: pa.array(block.value.contained(texts), arrow_type), type_name))
+        lookups.append(F.arrow_udf(_search(block, arrow_type), type_name))
 
     def find(text: Column) -> Column:
         return reduce(F.concat, (search(text) for search in lookups))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.joins import lookup
-from claimscope.llm.words import find_words, prefix_hashes, text_bytes
+from claimscope.llm.words import find_words, parts, prefix_hashes, text_bytes
 
 #: Bytes of a word that are modelled.
 LONGEST_PREFIX = 10
@@ -37,7 +37,7 @@ _COUNTS = "prefix long, parent long, last int, toxic long, ordinary long"
 
 def _count_prefixes(batches):
     """Word beginnings in batches of (text, toxic), counted by class."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in parts(whole, whole.column(0))):
         data, bounds = text_bytes(batch.column(0))
         hashes, places = find_words(data, bounds)
         if not len(hashes):
@@ -106,7 +106,7 @@ def scorer(spark: SparkSession, model: DataFrame):
     order = np.argsort(keys)
     table = spark.sparkContext.broadcast((keys[order], rows["step"].to_numpy()[order]))
 
-    def score(texts: pa.Array) -> pa.Array:
+    def evidence_of(texts: pa.Array) -> np.ndarray:
         keys, steps = table.value
         data, bounds = text_bytes(texts)
         hashes, places = find_words(data, bounds)
@@ -120,6 +120,10 @@ def scorer(spark: SparkSession, model: DataFrame):
             telling = np.where(worth >= TELLING, worth, 0)[word]
             total = np.concatenate([[0.0], np.cumsum(telling)])
             evidence = (total[ends[1:]] - total[ends[:-1]]) / np.sqrt(np.maximum(np.diff(ends), 1))
+        return evidence
+
+    def score(texts: pa.Array) -> pa.Array:
+        evidence = np.concatenate([np.zeros(0), *(evidence_of(part) for part in parts(texts, texts))])
         return pa.array(1 / (1 + np.exp(-STEEPNESS * (evidence - EVEN))))
 
     return F.arrow_udf(score, "double")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x20\x09-\x0D]+"
 #: Bytes hashed at a time; a longer text is cut between two of its words.
 PIECE_BYTES = 1 << 20
+#: Text that is worked on together.
+PART_BYTES = 8 << 20
 
 _U = np.uint64
 
@@ -70,6 +72,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)), bounds
 
 
+def parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The rows in slices with about PART_BYTES of text each, so that work on a slice needs little memory."""
+    _, bounds = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PART_BYTES)) - 1)
+        yield rows.slice(at, end - at)
+        at = end
+
+
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that end between two words or two texts."""
     at, end = int(bounds[0]), int(bounds[-1])
