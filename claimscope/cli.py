@@ -32,7 +32,7 @@ def available_jobs() -> dict[str, Job]:
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "data_dir"):
+                if code is not None and fn.__annotations__.get("return") == "DataFrame" and code.co_varnames[:2] == ("spark", "data_dir"):
                     found[name] = fn
     found.update(
         {

@@ -33,10 +33,12 @@ def parse_arrival_events(events: DataFrame) -> DataFrame:
     empty list gives one row whose record fields are null. ``size_bytes`` is
     the announced size when it is a JSON integer or a string of digits.
     """
+    # The JSON parser stops after the first value; as the only element of a list, a body must be one value.
+    is_json = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     parsed = events.select(
         "event_id",
         "received_at",
-        F.from_json("body", S.EVENT_BODY_SCHEMA).alias("_body"),
+        F.when(is_json, F.from_json("body", S.EVENT_BODY_SCHEMA, {"allowSingleQuotes": "false"})).alias("_body"),
     )
     exploded = parsed.select(
         "event_id",
@@ -50,7 +52,7 @@ def parse_arrival_events(events: DataFrame) -> DataFrame:
         F.col("record_index").cast("int").alias("record_index"),
         F.col("_rec.s3.bucket.name").alias("bucket"),
         F.col("_rec.s3.object.key").alias("object_key"),
-        F.when(size_text.rlike(r"^-?[0-9]+$"), size_text.try_cast("long")).alias("size_bytes"),
+        F.when(size_text.rlike(r"^[0-9]+\z"), size_text.try_cast("long")).alias("size_bytes"),
         F.col("_rec.eventTime").alias("event_time_text"),
     )
 
@@ -182,10 +184,11 @@ def split_header(line: Column) -> Column:
 def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -> DataFrame:
     """Missing and extra header names of each landed ``.csv`` object.
 
-    The header is the object's first line, decoded as UTF-8, without its line end.
+    The header is the object's first line without its line end. Bytes that are
+    no UTF-8 stay as they are and affect no other object.
     """
     csv_files = files.where(ends_with_exact("object_key", CSV_SUFFIX) & (F.col("size_bytes") > 0))
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.col("content").cast("string")
     first_line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
     with_header = csv_files.select("object_key", split_header(first_line).alias("_header"))
     req = F.array(*[F.lit(c) for c in required])

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators.arrivals import parse_arrival_events
 from claimscope.operators.cleaning import curate
-from claimscope.session import shared_dir
+from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, write_partitioned
 from claimscope.sources.tables import read_table
 
@@ -43,20 +40,8 @@ def curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate(provider_rows(spark, data_dir))
 
 
-def _marker(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state-partitioned processed table of a data folder, read back.
-
-    Built once per application from the raw table by curation; later calls
-    read the finished folder (its commit marker shows it is complete).
-    """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    path = f"{shared_dir(spark)}/claimscope/processed-{digest}"
-    if not _marker(spark, path):
-        write_partitioned(curated(spark, data_dir), path, mode="overwrite")
+    """The state-partitioned processed table of a data folder, loaded now into a fresh folder and read back."""
+    path = run_dir(spark, "processed")
+    write_partitioned(curated(spark, data_dir), path)
     return read_partitioned(spark, path)

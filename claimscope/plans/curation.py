@@ -173,10 +173,8 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the cleaned table."""
-    return P.table_shape(C.clean(provider_rows(spark, data_dir))).select(
-        "n_rows", F.col("n_columns").cast("int")
-    )
+    """Row and column counts of the cleaned table; cleaning keeps every row, so the raw rows are counted."""
+    return provider_rows(spark, data_dir).agg(F.count("*").alias("n_rows"), F.lit(len(S.CLEANED_SCHEMA)).alias("n_columns"))
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +201,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def explore_raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, column count and column names of the raw table; logs a five-row preview."""
+    """Row count, column count and column names of the raw table; prints a five-row preview."""
     raw = provider_rows(spark, data_dir)
-    for row in P.preview_rows(raw, 5, (S.NPI,)).collect():
-        log.info("preview: %s", row)
+    P.preview_rows(raw, 5, (S.NPI,)).show()
     return P.explore(raw)

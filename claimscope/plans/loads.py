@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,9 @@ RUN_TIMEOUT_SECONDS = 1800
 def load_audit(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Audit the curated rows appended ``runs`` times to an empty folder.
 
-    One run is the shared processed table of the data folder; more runs
-    append to a fresh folder.
+    Every call loads into a fresh folder.
     """
     raw = provider_rows(spark, data_dir)
-    if runs == 1:
-        return audit_load(raw, processed_table(spark, data_dir))
     path = run_dir(spark, "processed")
     for _ in range(runs):
         write_partitioned(curate(raw), path)
@@ -83,15 +81,22 @@ def load_and_audit_job(
     """
     run_id = uuid.uuid4().hex
     schema = "run_status string, failed_stage string, source_rows long, loaded_rows long, duplicate_keys long"
+    deadline = time.monotonic() + timeout_seconds
     try:
         _bounded(spark, f"load-{run_id}", timeout_seconds, lambda: write_partitioned(curate(raw), processed_path))
     except Exception as exc:
         log.error("load failed: %s", exc)
         publish_notice(spark, notices_path, run_id, FAILED, "Provider load failed; see the job log.")
         return spark.createDataFrame([(FAILED, "load", None, None, None)], schema)
-    audit = _bounded(
-        spark, f"audit-{run_id}", timeout_seconds, lambda: audit_load(raw, read_partitioned(spark, processed_path)).first()
-    )
+    try:
+        left = deadline - time.monotonic()
+        if left <= 0:
+            raise TimeoutError("no time left for the audit")
+        audit = _bounded(spark, f"audit-{run_id}", left, lambda: audit_load(raw, read_partitioned(spark, processed_path)).first())
+    except Exception as exc:
+        log.error("audit failed: %s", exc)
+        publish_notice(spark, notices_path, run_id, FAILED, "Provider load finished but its audit did not; see the job log.")
+        return spark.createDataFrame([(FAILED, "audit", None, None, None)], schema)
     failed_stage = "audit" if audit["status"] == FAILED else None
     message = (
         "Provider load completed and passed its audit."

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Options that make text round-trip exactly: quotes doubled, edge spaces kept,
-# quoted fields may span lines, and null written as \N so that empty text
-# stays empty text.
+# quoted fields may span lines, and null written as a marker of control
+# characters, so that empty text and every printable text stay what they are.
 _CSV_OPTIONS = {
-    "nullValue": "\\N",
+    "nullValue": "\x01null\x01",
     "header": "true",
     "quote": '"',
     "escape": '"',

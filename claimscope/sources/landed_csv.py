@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 from claimscope import schema as S
 from claimscope.functions import decimal_text, decode_path_uri, integer_text
 
-# Widest header the reader keeps; fields beyond it are ignored.
-DEFAULT_MAX_COLUMNS = 128
 # Most new files one micro-batch of a landing stream takes on.
 MAX_FILES_PER_TRIGGER = 1000
 
@@ -70,15 +68,30 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def wide_schema(max_columns: int = DEFAULT_MAX_COLUMNS) -> T.StructType:
+def wide_schema(max_columns: int) -> T.StructType:
     """All-text schema of ``max_columns`` positional fields."""
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
 
 
+def widest_header(spark: SparkSession, folder: str) -> int:
+    """Columns of the widest header among the ``*.csv`` files below ``folder``, at least 1.
+
+    Counts the commas of each file's first line that is not blank, so commas
+    inside quoted names can only make the result too large, never too small.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").text(folder)
+        .select("value", F.col("_metadata.file_path").alias(_PATH), F.col("_metadata.file_block_start").alias(_BLOCK), F.monotonically_increasing_id().alias("_pos"))
+        .where((F.col(_BLOCK) == 0) & (F.trim("value") != ""))
+    )
+    headers = lines.groupBy(_PATH).agg(F.min_by("value", "_pos").alias("header"))
+    return headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] + 1 if not headers.isEmpty() else 1
+
+
 def read_wide(
     spark: SparkSession,
     folder: str,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
+    max_columns: int,
     stream: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
@@ -94,7 +107,7 @@ def read_wide(
     return parsed.select("*", F.col("_metadata.file_path").alias(_PATH), *extra)
 
 
-def resolve_headers_split(wide: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+def resolve_headers_split(wide: DataFrame, max_columns: int) -> DataFrame:
     """:func:`resolve_headers` for files read in byte ranges, in plain Spark.
 
     A file's header is the first record of its first range; record numbers
@@ -187,7 +200,7 @@ def _header_resolver(
     return resolve
 
 
-def resolve_headers(wide: DataFrame, max_columns: int = DEFAULT_MAX_COLUMNS) -> DataFrame:
+def resolve_headers(wide: DataFrame, max_columns: int) -> DataFrame:
     """Data records with the 13 needed fields chosen by header name, plus rejected files.
 
     A row with ``rejected`` true stands for a file whose header lacks needed
@@ -275,15 +288,17 @@ def read_landed_records(
     spark: SparkSession,
     folder: str,
     key_map: DataFrame | None = None,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
+    max_columns: int | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Header-resolved records of every landed ``*.csv`` file below ``folder`` (batch).
 
+    ``max_columns`` is by default the width of the widest header.
     ``multi_line`` (the default) allows line ends inside quoted fields and
     reads each file in one task. Set it false for files known to have none, so
     that large files are split over many tasks.
     """
+    max_columns = max_columns or widest_header(spark, folder)
     wide = read_wide(spark, folder, max_columns, multi_line=multi_line)
     resolved = resolve_headers(wide, max_columns) if multi_line else resolve_headers_split(wide, max_columns)
     return with_source_key(resolved, qualified_uri(spark, folder), key_map)
@@ -293,7 +308,7 @@ def read_provider_csv(
     spark: SparkSession,
     folder: str,
     key_map: DataFrame | None = None,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
+    max_columns: int | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Landed provider rows: the 13 needed columns by header name, raw types, source key."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from claimscope import schema as S
+from claimscope.sources.tables import path_exists
 
 
 def write_partitioned(
@@ -50,13 +51,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = S.STATE) -
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_partitioned(
     spark: SparkSession,
     path: str,
@@ -68,7 +62,7 @@ def read_partitioned(
     The partition column is restored from folder names as text. A missing or
     empty folder gives an empty table with the same schema.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     data_fields = [f for f in schema.fields if f.name != partition_col]
     read_schema = T.StructType([*data_fields, schema[partition_col]])

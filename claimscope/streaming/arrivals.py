@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimscope import schema as S
 from claimscope.operators.arrivals import parse_arrival_events, with_verdict
 from claimscope.session import run_dir
+from claimscope.sources.tables import stream_location
 from claimscope.streaming.sinks import batch_log_writer, latest_per_key, run_to_end
 
 
@@ -54,25 +55,19 @@ def verdict_counts_query(events: DataFrame, sink_path: str, checkpoint: str):
     )
 
 
-# How late a record may arrive after its event hour and still be counted in it.
-LATE_ARRIVAL_BOUND = "97 hours"
-
-
-def hourly_verdicts_query(events: DataFrame, sink_path: str, checkpoint: str, lateness: str = LATE_ARRIVAL_BOUND):
+def hourly_verdicts_query(events: DataFrame, sink_path: str, checkpoint: str):
     """Start counting verdicts per event-time hour and reason.
 
-    A late notification counts in the hour its object was created. The
-    watermark on that hour lets Spark drop the state of hours older than
-    ``lateness`` behind the newest one seen, so the state stays a few days of
-    hours; a record without a readable event time keeps a null hour, which is
-    never dropped.
+    A late notification counts in the hour its object was created, however
+    late it is and whatever times other records carry: the state is one row per
+    hour and reason, so no hour is ever closed. A record without a readable
+    event time has a null hour.
     """
     checked = with_verdict(parse_arrival_events(first_deliveries(events))).withColumn(
         "event_hour", event_hour("event_time_text")
     )
     counts = (
-        checked.withWatermark("event_hour", lateness)
-        .groupBy("event_hour", "reason")
+        checked.groupBy("event_hour", "reason")
         .agg(F.count(F.lit(1)).alias("records"))
     )
     return (
@@ -87,8 +82,8 @@ def hourly_verdicts_query(events: DataFrame, sink_path: str, checkpoint: str, la
 def stream_validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the notification table as a stream; return the final verdict counts."""
     root = run_dir(spark, "arrival-verdicts")
-    run_to_end(verdict_counts_query(event_stream(spark, data_dir, "landing_events.parquet"), f"{root}/counts", f"{root}/checkpoint"))
-    return latest_per_key(spark, f"{root}/counts", ["status_code", "reason"], ["records"]).select(
+    run_to_end(verdict_counts_query(event_stream(spark, *stream_location(spark, data_dir, "landing_events")), f"{root}/counts", f"{root}/checkpoint"))
+    return latest_per_key(spark, f"{root}/counts", ["status_code", "reason"], ["records"], "status_code int, reason string, records long").select(
         F.col("status_code").cast("int"), "reason", "records"
     )
 
@@ -96,5 +91,5 @@ def stream_validate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count verdicts per event-time hour over the notification stream; return the final counts."""
     root = run_dir(spark, "hourly-verdicts")
-    run_to_end(hourly_verdicts_query(event_stream(spark, data_dir, "landing_events.parquet"), f"{root}/counts", f"{root}/checkpoint"))
-    return latest_per_key(spark, f"{root}/counts", ["event_hour", "reason"], ["records"])
+    run_to_end(hourly_verdicts_query(event_stream(spark, *stream_location(spark, data_dir, "landing_events")), f"{root}/counts", f"{root}/checkpoint"))
+    return latest_per_key(spark, f"{root}/counts", ["event_hour", "reason"], ["records"], "event_hour timestamp, reason string, records long")

@@ -16,6 +16,7 @@ from claimscope.operators.cleaning import curate
 from claimscope.session import run_dir
 from claimscope.sources import landed_csv as L
 from claimscope.sources.processed import read_partitioned
+from claimscope.sources.tables import stream_location
 from claimscope.streaming.arrivals import event_stream
 from claimscope.streaming.sinks import run_to_end
 
@@ -53,14 +54,16 @@ def csv_ingest_queries(
     rejected_path: str,
     checkpoint_root: str,
     key_map: DataFrame | None = None,
-    max_columns: int = L.DEFAULT_MAX_COLUMNS,
+    max_columns: int | None = None,
 ):
     """Start the CSV ingest: each new ``*.csv`` file's rows curated and appended once.
 
     Files whose header lacks needed columns are skipped and listed under
-    ``rejected_path`` by a second query on the same files.
+    ``rejected_path`` by a second query on the same files. ``max_columns`` is by
+    default the width of the widest header now in the folder.
     """
     uri = L.qualified_uri(spark, landing_folder)
+    max_columns = max_columns or L.widest_header(spark, landing_folder)
 
     def records():
         wide = L.read_wide(spark, landing_folder, max_columns, stream=True)
@@ -110,7 +113,7 @@ def stream_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "validated-ingest")
     raw = spark.read.parquet(f"{data_dir}/provider_rows.parquet")
     query = validated_ingest_query(
-        event_stream(spark, data_dir, "landing_events.parquet"), raw, f"{root}/processed", f"{root}/checkpoint"
+        event_stream(spark, *stream_location(spark, data_dir, "landing_events")), raw, f"{root}/processed", f"{root}/checkpoint"
     )
     run_to_end(query)
     return read_partitioned(spark, f"{root}/processed")

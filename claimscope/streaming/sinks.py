@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.sources.tables import path_exists
+
 BATCH = "batch_id"
 
 
@@ -33,9 +35,11 @@ def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the highest batch (null keys are keys too)."""
-    log = spark.read.parquet(path)
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
+    """Per key, the values written by the highest batch (null keys are keys too); no rows if no batch was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*keys, *values)
+    log = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

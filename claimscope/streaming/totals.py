@@ -9,6 +9,7 @@ from claimscope import schema as S
 from claimscope.functions import cents, cents_to_dollars
 from claimscope.operators.cleaning import curate
 from claimscope.session import run_dir
+from claimscope.sources.tables import stream_location
 from claimscope.streaming.sinks import batch_log_writer, latest_per_key, run_to_end
 
 
@@ -39,7 +40,7 @@ def state_totals_query(rows: DataFrame, sink_path: str, checkpoint: str):
 
 def read_state_totals(spark: SparkSession, sink_path: str) -> DataFrame:
     """The current totals: one row per state with its rows and total payment in dollars."""
-    latest = latest_per_key(spark, sink_path, [S.STATE], ["row_count", "cent_sum"])
+    latest = latest_per_key(spark, sink_path, [S.STATE], ["row_count", "cent_sum"], f"{S.STATE} string, row_count long, cent_sum decimal(38,0)")
     return latest.select(S.STATE, "row_count", cents_to_dollars("cent_sum").alias("total_payment"))
 
 
@@ -47,7 +48,7 @@ def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw provider table through the running totals and return the final totals."""
     root = run_dir(spark, "state-totals")
     query = state_totals_query(
-        raw_provider_stream(spark, data_dir, "provider_rows.parquet"), f"{root}/totals", f"{root}/checkpoint"
+        raw_provider_stream(spark, *stream_location(spark, data_dir, "provider_rows")), f"{root}/totals", f"{root}/checkpoint"
     )
     run_to_end(query)
     return read_state_totals(spark, f"{root}/totals")

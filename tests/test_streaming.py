@@ -53,7 +53,7 @@ def test_verdict_counts_dedupe_across_batches_and_restarts(spark):
         part.write.mode("append").parquet(f"{root}/landing")
         run_to_end(verdict_counts_query(event_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/checkpoint"))
     run_to_end(verdict_counts_query(event_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/checkpoint"))
-    got = latest_per_key(spark, f"{root}/sink", ["status_code", "reason"], ["records"])
+    got = latest_per_key(spark, f"{root}/sink", ["status_code", "reason"], ["records"], "status_code int, reason string, records long")
     first = dedupe_arrival_events(events).select("event_id", F.col("first_received_at").alias("received_at"), "body")
     expected = with_verdict(parse_arrival_events(first)).groupBy("status_code", "reason").count()
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -91,7 +91,7 @@ def test_hourly_verdicts_count_late_records_in_their_hour(spark):
     for (w,) in weeks.select("_w").distinct().orderBy("_w").collect():
         weeks.where(F.col("_w") == w).drop("_w").write.mode("append").parquet(f"{root}/landing")
         run_to_end(hourly_verdicts_query(event_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/checkpoint"))
-    got = latest_per_key(spark, f"{root}/sink", ["event_hour", "reason"], ["records"])
+    got = latest_per_key(spark, f"{root}/sink", ["event_hour", "reason"], ["records"], "event_hour timestamp, reason string, records long")
     first = dedupe_arrival_events(events).select("event_id", F.col("first_received_at").alias("received_at"), "body")
     checked = with_verdict(parse_arrival_events(first))
     expected = checked.groupBy(event_hour("event_time_text").alias("event_hour"), "reason").count()
