@@ -124,7 +124,7 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum(target.values()) == pytest.approx(1.5 * total)
     assert all(target[s] <= 2 * own[s] + 1e-6 and abs(taken[s] - target[s]) <= 30 for s in target)
     # Weights 3, 1, 2, 3 for big, mid, small, null: all but big reach twice their size.
-    assert target["mid"] == 2 * own["mid"] or target["mid"] < target["big"]
+    assert all(target[s] == pytest.approx(2 * own[s]) for s in ("mid", "small", None))
 
 
 def test_benchmark_items_inside_long_documents(spark):
