@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope import schema as S
-from claimscope.operators.quantiles import IN_MEMORY_LIMIT, quantile_columns
+from claimscope.operators.quantiles import quantile_columns
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -40,37 +40,37 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.unpivot([], df.columns, "column_name", "null_count")
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] = (S.PAYMENT, S.BENEFICIARIES, S.SERVICES)) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of each column.
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-    The columns are stacked into (column_name, value). Up to the in-memory
-    bound of exact quantiles one aggregation computes everything; beyond it
-    the statistics and the scalable exact quartiles are computed separately
-    and joined (three rows).
+
+def describe_numeric(
+    df: DataFrame,
+    columns: Sequence[str] = (S.PAYMENT, S.BENEFICIARIES, S.SERVICES),
+    quantiles: Mapping[str, float] = QUARTILES,
+) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quantiles and max of each column.
+
+    One row per column, also for an empty table (count 0, the rest null).
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c.lower()).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
-        ).alias("_cv")
-    ).select("_cv.column_name", "_cv.value")
-    moments = [
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
-    if df.count() * len(columns) <= IN_MEMORY_LIMIT:
-        one_pass = long.groupBy("column_name").agg(*moments, F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
-        return one_pass.select(
-            "column_name", "n", "mean", "std", "min",
-            F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
-        )
-    stats = long.groupBy("column_name").agg(*moments)
-    quartiles = quantile_columns(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"])
-    return stats.join(quartiles, "column_name", "left").select(
-        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    long = df.select(F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_i", "value"))
+    # The statistics of all columns come from one pass into a single row, which an empty table has too.
+    wide = df.agg(
+        *[
+            F.struct(
+                F.lit(i).alias("_i"),
+                F.lit(c.lower()).alias("column_name"),
+                F.count(F.col(c)).alias("n"),
+                F.avg(F.col(c)).alias("mean"),
+                F.stddev_samp(F.col(c)).alias("std"),
+                F.min(F.col(c)).cast("double").alias("min"),
+                F.max(F.col(c)).cast("double").alias("max"),
+            ).alias(f"_s{i}")
+            for i, c in enumerate(columns)
+        ]
     )
+    stats = wide.select(F.inline(F.array(*wide.columns)))
+    found = quantile_columns(long, "value", dict(quantiles), ["_i"])
+    return stats.join(found, "_i", "left").select("column_name", "n", "mean", "std", "min", *quantiles, "max")
 
 
 def preview_rows(df: DataFrame, n: int = 5, first: Sequence[str] = (S.NPI, S.SOURCE_KEY)) -> DataFrame:

@@ -4,283 +4,71 @@ Exact quantiles interpolate linearly between ranks, as pandas and
 ``percentile`` do: sort the n values, h = (n-1)q, and take
 x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
 
-Three execution paths, chosen by a count of the values:
-
-* Up to ``IN_MEMORY_LIMIT``: Spark's single-pass ``percentile`` aggregate,
-  which keeps a group's distinct values in one task's memory.
-* Up to ``BRACKET_THRESHOLD``: every value is ranked. Values are
-  range-partitioned on (group, value), which spreads even one huge group over
-  many tasks; a value's rank is its position in the sorted, checkpointed
-  partitions plus the row counts of earlier partitions. Only the rows at the
-  wanted ranks are joined back, broadcast only after counting them.
-* Beyond: a mergeable sketch (``percentile_approx``) brackets each wanted rank
-  of every large group; one counting pass gives the number of values below
-  each bracket and keeps only the values strictly inside it, and the exact rank
-  is selected among those few. This avoids shuffling the bulk of the values.
-  Counts verify every bracket; a group whose bracket misses, and every group
-  too small for the sketch to help, is ranked in full, so results are always
-  exact.
+Equal values are counted first, map-side, so a value that fills half the table
+is one row per task. The distinct values are then kept in ordered pieces; the
+pieces' row counts tell which few of them hold the wanted ranks, and only
+those are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS = "_qpos"
-_PID = "_qpid"
-_GROUP_MARK = "_qall"
-# Bits of monotonically_increasing_id() that hold the row number inside a partition.
-_ROW_BITS = 33
-# Largest number of picked ranks sent to every task; beyond it they are joined by shuffle.
-BROADCAST_PICKS_LIMIT = 1_000_000
-# Most values, over all groups, for which the single-pass ``percentile`` aggregate is used.
-IN_MEMORY_LIMIT = 1_000_000
-# Fewest values for which brackets from a sketch replace ranking every value.
-BRACKET_THRESHOLD = 500_000_000
-# Sketch accuracy of the bracketing pass: brackets span about 6/accuracy of a group's values.
-SKETCH_ACCURACY = 10_000
-# Groups with fewer values than this many times the sketch accuracy are ranked in full.
-BRACKET_MIN_GROUP_FACTOR = 10
+from claimscope.operators.pieces import PIECE, ordered_pieces
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    qs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-    bracket_threshold: int = BRACKET_THRESHOLD,
-    sketch_accuracy: int = SKETCH_ACCURACY,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of ``value`` for each group, one row per group and q.
 
     Null values are left out; groups without values give no row. Columns:
-    the group columns, ``q``, ``n`` (values counted) and ``value``. The
-    thresholds choose the execution path (see the module notes); every path
-    gives the same values.
+    the group columns, ``q``, ``n`` (values counted) and ``value``.
     """
     groups = list(group_cols)
     values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if not groups:
-        values = values.withColumn(_GROUP_MARK, F.lit(0))
-        groups = [_GROUP_MARK]
-    total = values.count()
-    if total <= in_memory_limit:
-        result = _in_memory_quantiles(values, groups, qs)
-    elif total < bracket_threshold:
-        result = _ranked_quantiles(values, groups, qs)
-    else:
-        result = _large_group_quantiles(values, groups, qs, sketch_accuracy)
-    if group_cols:
-        return result
-    return result.drop(_GROUP_MARK)
-
-
-def _in_memory_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
-    """Quantiles from one ``percentile`` aggregation; the input is known to be small."""
-    agg = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_v"), [float(q) for q in qs]).alias("_p"),
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))
-    return agg.select(*groups, "n", F.explode(pairs).alias("_qp")).select(*groups, "_qp.q", "n", "_qp.value")
-
-
-def _rank_targets(counts: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
-    """For each group (with ``n``) and q: h = (n-1)q and the two ranks around it (``_side`` 0 and 1)."""
-    q_list = F.array(*[F.lit(float(q)) for q in qs])
-    return (
-        counts.select(*groups, "n", F.posexplode(q_list).alias("_qi", "q"))
-        .withColumn("_h", (F.col("n") - 1).cast("double") * F.col("q"))
-        .select(
-            "*",
-            F.explode(
-                F.array(
-                    F.struct(F.lit(0).alias("side"), F.floor("_h").cast("long").alias("k")),
-                    F.struct(F.lit(1).alias("side"), F.ceil("_h").cast("long").alias("k")),
-                )
-            ).alias("_t"),
-        )
-        .select(*groups, "n", "_qi", "q", "_h", F.col("_t.side").alias("_side"), F.col("_t.k").alias("k"))
-    )
-
-
-def _interpolate(picked: DataFrame, groups: list[str]) -> DataFrame:
-    """Combine the values at floor(h) and ceil(h) into the interpolated quantile."""
-    both = picked.groupBy(*groups, "q", "n", "_h").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("value"))).alias("_lo_v"),
-        F.max(F.when(F.col("_side") == 1, F.col("value"))).alias("_hi_v"),
-    )
-    frac = F.col("_h") - F.floor("_h")
-    return both.select(*groups, "q", "n", (F.col("_lo_v") + frac * (F.col("_hi_v") - F.col("_lo_v"))).alias("value"))
-
-
-def select_ranks(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """The value at 0-based rank ``k`` of each target's key, in ascending order.
-
-    ``values`` holds the key columns and ``_v``; ``targets`` holds the key
-    columns, ``k`` and any other columns, which are carried to the output
-    with the found ``value``. Ranks outside a key's values give no row.
-    """
-    # Range partitioning splits even one huge key across many sorted partitions.
-    # The checkpoint fixes each value's position for the two reads below.
-    ranked = (
-        values.select(*keys, "_v")
-        .repartitionByRange(*keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    # Per partition and key: first position and row count. At most
-    # partitions + keys rows, because each partition holds a contiguous range.
-    pieces = ranked.groupBy(F.shiftright(_POS, _ROW_BITS).alias(_PID), *keys).agg(
-        F.min(_POS).alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_start", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-    p = pieces.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_first", "_cnt", "_start")
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & targets[k].eqNullSafe(p[f"_p_{k}"])
-    cond = cond & (targets["k"] >= p["_start"]) & (targets["k"] < p["_start"] + p["_cnt"])
-    located = targets.join(p, cond).select(
-        *targets.columns, (F.col("_first") + F.col("k") - F.col("_start")).alias(_POS)
-    )
-    located = located.cache()
-    if located.count() <= BROADCAST_PICKS_LIMIT:
-        located = F.broadcast(located)
-    return ranked.select(_POS, F.col("_v").alias("value")).join(located, _POS).drop(_POS)
-
-
-def _ranked_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
-    """Quantiles by ranking every value; any group size."""
-    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    return _interpolate(select_ranks(values, groups, _rank_targets(counts, groups, qs)), groups)
-
+    counts = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    with ordered_pieces(counts, *groups, "_v") as pieces:
+        return _interpolated(pieces, groups, qs).checkpoint(eager=True)
 
-def _large_group_quantiles(values: DataFrame, groups: list[str], qs: Sequence[float], accuracy: int) -> DataFrame:
-    """Bracketed quantiles for large groups, full ranking for the others."""
-    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    large = counts.where(F.col("_n") >= BRACKET_MIN_GROUP_FACTOR * accuracy).select(*groups)
-    parts = []
-    if large.limit(1).count() > 0:
-        parts.append(_bracketed_quantiles(_semi(values, large, groups), groups, qs, accuracy))
-    small = _anti(values, large, groups)
-    if small.limit(1).count() > 0:
-        parts.append(_ranked_quantiles(small, groups, qs))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
 
+def _wanted_pieces(pieces: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
+    """The pieces that hold wanted ranks: ``_start`` is the piece's first rank in its group.
 
-def _bracketed_quantiles(
-    values: DataFrame, groups: list[str], qs: Sequence[float], accuracy: int, margin: float = 3.0
-) -> DataFrame:
-    """Quantiles that rank only the values near each wanted rank.
-
-    ``margin``/``accuracy`` is how far each bracket reaches beyond q on both
-    sides; the sketch's rank error is 1/accuracy, so three times that keeps
-    the wanted ranks inside the brackets of all but small groups, which are
-    then ranked in full.
+    Sees at most one row per piece and group. ``_ranks`` lists the 0-based
+    ranks on both sides of each h = (n-1)q that fall into the piece.
     """
-    nq = len(qs)
-    delta = margin / accuracy
-    probes = []
-    for q in qs:
-        probes += [min(max(q - delta, 0.0), 1.0), min(max(q + delta, 0.0), 1.0)]
-    sketch = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col("_v"), probes, accuracy).alias("_b"),
-    )
-    s = sketch.select(*[F.col(g).alias(f"_s_{g}") for g in groups], "n", "_b")
-    # One sketch row per group meets every value of the group: a broadcast when
-    # the groups are few, found by adaptive execution from the sketch's real size.
-    bounded = values.join(s, _match_prefixed(values, s, groups)).drop(*[f"_s_{g}" for g in groups])
-    lo = [F.col("_b")[2 * i] for i in range(nq)]
-    hi = [F.col("_b")[2 * i + 1] for i in range(nq)]
-    v = F.col("_v")
-    inside = [(v > lo[i]) & (v < hi[i]) for i in range(nq)]
-    stats = bounded.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        F.first("_b").alias("_b"),
-        F.array(*[F.count_if(v < lo[i]) for i in range(nq)]).alias("_below"),
-        F.array(*[F.count_if(v == lo[i]) for i in range(nq)]).alias("_at_lo"),
-        F.array(*[F.count_if(inside[i]) for i in range(nq)]).alias("_inside"),
-        F.array(*[F.count_if((v == hi[i]) & (hi[i] != lo[i])) for i in range(nq)]).alias("_at_hi"),
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.groupBy(*groups, PIECE).agg(F.sum("_n").alias("_size")).select(
+        "*",
+        F.sum("_size").over(group).alias("n"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
     )
-    near = bounded.select(
-        *groups,
-        F.explode(
-            F.filter(
-                F.array(*[F.when(inside[i], F.struct(F.lit(i).alias("qi"), v.alias("v"))) for i in range(nq)]),
-                lambda x: x.isNotNull(),
-            )
-        ).alias("_near"),
-    ).select(*groups, F.col("_near.qi").alias("_qi"), F.col("_near.v").alias("_v"))
-
-    idx = F.col("_qi") + 1
-    below = F.element_at("_below", idx)
-    at_lo = F.element_at("_at_lo", idx)
-    n_in = F.element_at("_inside", idx)
-    at_hi = F.element_at("_at_hi", idx)
-    targets = _with_stats(_rank_targets(stats.select(*groups, "n"), groups, qs), stats, groups)
-    k = F.col("k")
-    placed = targets.select(
-        *groups, "n", "_qi", "q", "_h", "_side", "k",
-        F.when(k < below, F.lit("miss"))
-        .when(k < below + at_lo, F.lit("lo"))
-        .when(k < below + at_lo + n_in, F.lit("near"))
-        .when(k < below + at_lo + n_in + at_hi, F.lit("hi"))
-        .otherwise(F.lit("miss"))
-        .alias("_where"),
-        (k - below - at_lo).alias("_k_near"),
-        F.col("_b")[F.col("_qi") * 2].alias("_lo"),
-        F.col("_b")[F.col("_qi") * 2 + 1].alias("_hi"),
-    ).cache()
-
-    carried = [*groups, "n", "_qi", "q", "_h", "_side"]
-    direct = placed.where(F.col("_where").isin("lo", "hi")).select(
-        *carried, F.when(F.col("_where") == "lo", F.col("_lo")).otherwise(F.col("_hi")).alias("value")
-    )
-    near_targets = placed.where(F.col("_where") == "near").select(*carried, F.col("_k_near").alias("k"))
-    from_near = select_ranks(near, [*groups, "_qi"], near_targets).select(*carried, "value")
-    missed = placed.where(F.col("_where") == "miss").select(*groups).distinct()
-    picked = direct.unionByName(from_near)
-    # A bracket that misses its rank (possible for groups smaller than about
-    # the sketch accuracy) sends its whole group to the full ranking.
-    if missed.limit(1).count() > 0:
-        retry = _semi(placed, missed, groups)
-        again = _semi(values, missed, groups)
-        redo = retry.select(*carried, "k")
-        kept = _anti(picked, missed, groups)
-        picked = kept.unionByName(select_ranks(again, groups, redo).select(*carried, "value"))
-    return _interpolate(picked, groups)
-
-
-def _match_prefixed(values: DataFrame, prefixed: DataFrame, groups: list[str]) -> Column:
-    cond = F.lit(True)
-    for g in groups:
-        cond = cond & values[g].eqNullSafe(prefixed[f"_s_{g}"])
-    return cond
-
-
-def _with_stats(targets: DataFrame, stats: DataFrame, groups: list[str]) -> DataFrame:
-    s = stats.select(*[F.col(g).alias(f"_s_{g}") for g in groups], "_b", "_below", "_at_lo", "_inside", "_at_hi")
-    return targets.join(s, _match_prefixed(targets, s, groups)).drop(*[f"_s_{g}" for g in groups])
-
-
-def _semi(df: DataFrame, keys_df: DataFrame, groups: list[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(g).alias(f"_s_{g}") for g in groups])
-    return df.join(k, _match_prefixed(df, k, groups), "left_semi")
-
-
-def _anti(df: DataFrame, keys_df: DataFrame, groups: list[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(g).alias(f"_s_{g}") for g in groups])
-    return df.join(k, _match_prefixed(df, k, groups), "left_anti")
+    around = [
+        F.struct(F.lit(float(q)).alias("q"), h.alias("h"), side(h).cast("long").alias("k"))
+        for q in qs
+        for h in [(F.col("n") - 1) * F.lit(float(q))]
+        for side in (F.floor, F.ceil)
+    ]
+    here = F.filter(F.array(*around), lambda r: (r.k >= F.col("_start")) & (r.k < F.col("_start") + F.col("_size")))
+    return placed.withColumn("_ranks", here).where(F.size("_ranks") > 0).drop("_size")
+
+
+def _interpolated(pieces: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
+    wanted = _wanted_pieces(pieces, groups, qs)
+    wanted = wanted.select(*[F.col(c).alias(f"_w_{c}") for c in [*groups, PIECE]], "n", "_start", "_ranks")
+    same = F.lit(True)
+    for c in [*groups, PIECE]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    through = F.sum("_n").over(Window.partitionBy(PIECE, *groups).orderBy("_v"))
+    ranked = pieces.join(wanted, same).withColumn("_end", F.col("_start") + through)
+    hit = F.filter("_ranks", lambda r: (r.k < F.col("_end")) & (r.k >= F.col("_end") - F.col("_n")))
+    picked = ranked.select(*groups, "n", "_v", F.explode(hit).alias("_r"))
+    both = picked.groupBy(*groups, "n", "_r.q", "_r.h").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    part = F.col("h") - F.floor("h")
+    return both.select(*groups, "q", "n", (F.col("_lo") + part * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
 def exact_quantile_value(df: DataFrame, value: str, q: float) -> float | None:

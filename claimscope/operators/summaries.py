@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.functions import average_cents, cents, cents_to_dollars
+from claimscope.operators.pieces import PIECE, ordered_pieces
 
 
 def cost_summary(
@@ -21,8 +22,9 @@ def cost_summary(
     keys: Sequence[str] = (S.SPECIALTY,),
     measure: str = S.PAYMENT,
     count_name: str = "row_count",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Row count, rounded average and rounded total of ``measure`` per key.
+    """Row count, rounded average and rounded total of ``measure`` per key, then the aggregates in ``also``.
 
     The count includes rows with a null measure; the average and total skip
     them. Each value is rounded to the cent first and the cents are summed
@@ -33,13 +35,14 @@ def cost_summary(
         F.count(F.lit(1)).alias(count_name),
         F.sum(cents(measure)).alias("_cent_sum"),
         F.count(cents(measure)).alias("_cent_n"),
+        *also,
     )
-    return agg.select(
-        *keys,
-        count_name,
-        cents_to_dollars(average_cents("_cent_sum", "_cent_n")).alias("avg_payment"),
-        cents_to_dollars("_cent_sum").alias("total_payment"),
-    )
+    return agg.withColumns(
+        {
+            "avg_payment": cents_to_dollars(average_cents("_cent_sum", "_cent_n")),
+            "total_payment": cents_to_dollars("_cent_sum"),
+        }
+    ).select(*keys, count_name, "avg_payment", "total_payment", *agg.columns[len(keys) + 3 :])
 
 
 def running_totals(df: DataFrame, keys: Sequence[str] = (S.STATE,), measure: str = S.PAYMENT) -> DataFrame:
@@ -91,45 +94,26 @@ def condition_profile(df: DataFrame, key: str = S.SPECIALTY) -> DataFrame:
     )
 
 
-# Most rows numbered by one ordered window in a single task; beyond it, by range partitions.
-ROW_NUMBER_IN_ONE_TASK = 1_000_000
-
-
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str, one_task_limit: int = ROW_NUMBER_IN_ONE_TASK) -> DataFrame:
+def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows 1, 2, ... in ``order`` (which should be total).
 
-    Small inputs use one ordered window. Larger ones are range-partitioned by
-    the order and sorted within partitions; a row's number is its position in
-    its partition plus the rows of earlier partitions. Those offsets are one
-    row per partition, so they are broadcast with a known bound.
-    """
-    if df.count() <= one_task_limit:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    ranked = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    parts = ranked.groupBy(F.shiftright("_pos", 33).alias("_pid")).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_start"))
-    numbered = ranked.withColumn("_pid", F.shiftright("_pos", 33)).join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, F.col("_start") + F.col("_pos") - F.col("_first") + 1).drop(
-        "_pid", "_pos", "_first", "_start"
-    )
-
-
-def rank_groups(df: DataFrame, measure: str, key: str, name: str) -> DataFrame:
-    """1-based position of every group by ``measure`` descending, ties by key.
-
-    The input holds one row per group, so the ranking sees the number of
-    groups, never the provider rows.
+    A row's number is its place in its ordered piece plus the rows of earlier
+    pieces, so no task sorts more than one piece.
     """
+    with ordered_pieces(df, *order) as pieces:
+        earlier = Window.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        starts = pieces.groupBy(PIECE).agg(F.count(F.lit(1)).alias("_size")).select(
+            PIECE, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")
+        )
+        place = F.row_number().over(Window.partitionBy(PIECE).orderBy(*order))
+        numbered = pieces.withColumn(name, place).join(starts, PIECE)
+        return numbered.withColumn(name, F.col(name) + F.col("_start")).drop(PIECE, "_start").checkpoint(eager=True)
+
+
+def rank_by(df: DataFrame, measure: str, key: str, name: str) -> DataFrame:
+    """``df``, one row per group, with each group's 1-based position by ``measure`` descending, ties by key."""
     order = [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()]
-    return global_row_number(df.select(key, measure), order, name).select(key, F.col(name).cast("int").alias(name))
+    return with_positions(df, order, name).withColumn(name, F.col(name).cast("int"))
 
 
 def cost_intensity(df: DataFrame, key: str = S.SPECIALTY) -> DataFrame:

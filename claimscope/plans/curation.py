@@ -15,7 +15,6 @@ from claimscope.functions import nan_to_zero, truncate_to_int
 from claimscope.functions import round_money as round_to_cent
 from claimscope.operators import cleaning as C
 from claimscope.operators import profiling as P
-from claimscope.operators.quantiles import exact_quantile_value
 from claimscope.plans.common import processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
@@ -146,8 +145,10 @@ def clean_providers_job(spark: SparkSession, raw: DataFrame, export_path: str, r
     """
     profile_before_cleaning(raw).coalesce(1).write.mode("overwrite").json(f"{report_path}/null_counts")
     filled = C.fill_nulls_all(C.select_columns(raw))
-    P.describe_numeric(filled).coalesce(1).write.mode("overwrite").json(f"{report_path}/describe")
-    p99 = exact_quantile_value(filled, S.PAYMENT, q)
+    described = P.describe_numeric(filled, quantiles={**P.QUARTILES, "outlier_limit": q}).coalesce(1)
+    described.write.mode("overwrite").json(f"{report_path}/describe")
+    summary = spark.read.schema(described.schema).json(f"{report_path}/describe")
+    p99 = summary.where(F.col("column_name") == S.PAYMENT).first()["outlier_limit"]
     flag = F.coalesce(F.col(S.PAYMENT) > F.lit(p99).cast("double"), F.lit(False))
     cleaned = filled.withColumn(S.OUTLIER_FLAG, flag).transform(C.cast_to_int, S.SERVICES, 64)
     flagged = cleaned.agg(F.count_if(S.OUTLIER_FLAG).alias("flagged")).first()["flagged"]

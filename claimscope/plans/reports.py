@@ -92,15 +92,14 @@ def top_specialties_formatted(spark: SparkSession, data_dir: str, k: int = 10) -
 def compare_specialty_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specialty's rank by rounded average against its rank by zero-filled mean.
 
-    Rows without a specialty are left out of both rankings. Both rankings run
-    over one row per specialty.
+    Rows without a specialty are left out of both rankings. One aggregation
+    gives both measures; the rankings run over one row per specialty.
     """
     raw = provider_rows(spark, data_dir).where(F.col(S.SPECIALTY).isNotNull())
-    by_avg = M.rank_groups(M.cost_summary(curate(raw), [S.SPECIALTY]), "avg_payment", S.SPECIALTY, "avg_rank")
-    filled = raw.select(S.SPECIALTY, nan_to_zero(S.PAYMENT).alias(S.PAYMENT))
-    by_mean = M.rank_groups(M.group_mean(filled, S.SPECIALTY), "mean_payment", S.SPECIALTY, "mean_rank")
-    joined = by_avg.join(by_mean, S.SPECIALTY)
-    return joined.select(
+    mean = F.avg(nan_to_zero(S.PAYMENT)).alias("mean_payment")
+    by_avg = M.rank_by(M.cost_summary(raw, [S.SPECIALTY], also=[mean]), "avg_payment", S.SPECIALTY, "avg_rank")
+    ranked = M.rank_by(by_avg, "mean_payment", S.SPECIALTY, "mean_rank")
+    return ranked.select(
         S.SPECIALTY, "avg_rank", "mean_rank", (F.col("mean_rank") - F.col("avg_rank")).alias("rank_change")
     )
 

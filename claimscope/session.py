@@ -26,3 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of a job; nothing is created yet."""
     return f"{shared_dir(spark)}/claimscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run named with :func:`run_dir` and no longer needs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -86,10 +86,10 @@ def test_salted_top_k_matches_a_full_sort(spark):
 def test_row_numbers_by_range_partitions_match_a_window(spark):
     from pyspark.sql import Window
 
-    from claimscope.operators.summaries import global_row_number
+    from claimscope.operators.summaries import with_positions
 
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 13).alias("v")).repartition(6)
     order = [F.col("v").desc(), F.col("k").asc()]
-    spread = global_row_number(df, order, "n", one_task_limit=0)
+    spread = with_positions(df, order, "n")
     window = df.withColumn("n", F.row_number().over(Window.orderBy(*order)))
     assert sorted(map(tuple, spread.select("k", "v", "n").collect())) == sorted(map(tuple, window.select("k", "v", "n").collect()))

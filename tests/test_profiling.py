@@ -27,10 +27,12 @@ def frame(spark):
     return pdf, sdf
 
 
-@pytest.mark.parametrize("one_pass", [True, False])
-def test_describe_matches_pandas(frame, monkeypatch, one_pass):
-    if not one_pass:
-        monkeypatch.setattr(P, "IN_MEMORY_LIMIT", 0)
+def test_describe_gives_a_row_per_column_of_an_empty_table(frame):
+    rows = P.describe_numeric(frame[1].limit(0), ["pay", "benes"]).collect()
+    assert {(r.column_name, r.n, r["mean"], r.p50) for r in rows} == {("pay", 0, None, None), ("benes", 0, None, None)}
+
+
+def test_describe_matches_pandas(frame):
     pdf, sdf = frame
     filled = pdf[["pay", "benes", "srvcs"]].fillna(0)
     expected = filled.describe()

@@ -1,11 +1,13 @@
-"""Exact quantiles agree with NumPy's linear interpolation on both execution paths."""
+"""Exact quantiles agree with NumPy's linear interpolation, whatever the spread of values."""
+
+import os
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimscope.operators import quantiles as Q
+from claimscope.operators.pieces import PIECE, ordered_pieces
 from claimscope.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -24,25 +26,9 @@ def skewed(spark):
 QS = [0.25, 0.5, 0.99, 0.0, 1.0]
 
 
-def _paths(df):
-    values = df.select("g", F.col("v").alias("_v"))
-    return {
-        "in memory": lambda: exact_quantiles(df, "v", QS, ["g"]),
-        "bracketed": lambda: exact_quantiles(df, "v", QS, ["g"], in_memory_limit=0, bracket_threshold=0),
-        "bracketed, coarse sketch": lambda: exact_quantiles(
-            df, "v", QS, ["g"], in_memory_limit=0, bracket_threshold=0, sketch_accuracy=100
-        ),
-        "bracketed, every bracket missed": lambda: Q._bracketed_quantiles(values, ["g"], QS, 1000, margin=-3.0),
-        "ranked": lambda: Q._ranked_quantiles(values, ["g"], QS),
-    }
-
-
-@pytest.mark.parametrize(
-    "path", ["in memory", "bracketed", "bracketed, coarse sketch", "bracketed, every bracket missed", "ranked"]
-)
-def test_exact_quantiles_match_numpy(skewed, path):
+def test_exact_quantiles_match_numpy(skewed):
     pdf, df = skewed
-    res = _paths(df)[path]().collect()
+    res = exact_quantiles(df, "v", QS, ["g"]).collect()
     assert len(res) == 5 * 5
     for row in res:
         sub = pdf[pdf.g.isna()].v if row.g is None else pdf[pdf.g == row.g].v
@@ -50,14 +36,36 @@ def test_exact_quantiles_match_numpy(skewed, path):
         assert row.value == pytest.approx(float(np.percentile(sub, row.q * 100)), rel=1e-12)
 
 
-@pytest.mark.parametrize("limits", [(10**9, 10**9), (0, 10**9), (0, 0)])
-def test_single_value_and_empty_input(spark, limits):
-    memory, bracket = limits
+@pytest.fixture
+def many_pieces(spark):
+    """Keeps adaptive execution from merging small pieces."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ranks_across_pieces_with_half_the_values_equal(spark, many_pieces):
+    values = [0.0] * 5000 + [float(i % 3000) for i in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    qs = [0.0, 0.1, 0.49, 0.5, 0.50005, 0.75, 0.99, 1.0]
+    got = {r.q: (r.n, r.value) for r in exact_quantiles(df, "v", qs).collect()}
+    assert got == {q: (10000, pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12)) for q in qs}
+
+
+def test_pieces_hold_even_shares_and_are_deleted(spark, many_pieces):
+    counts = spark.range(80000).groupBy((F.col("id") % 20000).alias("v")).count()
+    with ordered_pieces(counts, "v") as pieces:
+        sizes = [r["count"] for r in pieces.groupBy(PIECE).count().collect()]
+        folder = pieces.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+        assert len(sizes) == 8 and max(sizes) < 2 * 20000 / 8
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
+
+
+def test_single_value_and_empty_input(spark):
     one = spark.createDataFrame([(1.5,)], "v double")
-    got = exact_quantiles(one, "v", [0.99], in_memory_limit=memory, bracket_threshold=bracket).collect()
-    assert [r.value for r in got] == [1.5]
-    empty = one.where(F.lit(False))
-    assert exact_quantiles(empty, "v", [0.99], in_memory_limit=memory, bracket_threshold=bracket).count() == 0
+    assert [r.value for r in exact_quantiles(one, "v", [0.99]).collect()] == [1.5]
+    assert exact_quantiles(one.where(F.lit(False)), "v", [0.99]).count() == 0
 
 
 def test_approx_quantile_within_rank_error(skewed):
