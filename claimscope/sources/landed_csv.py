@@ -12,14 +12,17 @@ The same reader serves batch reads and file streams.
 
 from __future__ import annotations
 
+import csv
 import re
-
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimscope import schema as S
 from claimscope.functions import decimal_text, decode_path_uri, integer_text
@@ -45,27 +48,17 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Output of the header step: one row per data record, or one per rejected file.
-RESOLVED_SCHEMA = T.StructType(
-    [
-        T.StructField(_PATH, T.StringType()),
-        T.StructField("record_number", T.LongType()),
-        T.StructField("rejected", T.BooleanType()),
-        T.StructField("missing_columns", T.ArrayType(T.StringType())),
-        *[T.StructField(c, T.StringType()) for c in S.CURATED_INPUT_COLUMNS],
-    ]
-)
-
-
-_ARROW_SCHEMA = pa.schema(
-    [
-        pa.field(_PATH, pa.string()),
-        pa.field("record_number", pa.int64()),
-        pa.field("rejected", pa.bool_()),
-        pa.field("missing_columns", pa.list_(pa.string())),
-        *[pa.field(c, pa.string()) for c in S.CURATED_INPUT_COLUMNS],
-    ]
-)
+def _resolved_fields(outputs: Sequence[str]) -> pa.Schema:
+    """Output of the header step: one row per data record, or one per rejected file."""
+    return pa.schema(
+        [
+            pa.field(_PATH, pa.string()),
+            pa.field("record_number", pa.int64()),
+            pa.field("rejected", pa.bool_()),
+            pa.field("missing_columns", pa.list_(pa.string())),
+            *[pa.field(c, pa.string()) for c in outputs],
+        ]
+    )
 
 
 def wide_schema(max_columns: int) -> T.StructType:
@@ -73,19 +66,31 @@ def wide_schema(max_columns: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
 
 
-def widest_header(spark: SparkSession, folder: str) -> int:
-    """Columns of the widest header among the ``*.csv`` files below ``folder``, at least 1.
+def header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The first line that is not blank of every ``*.csv`` file below ``folder``.
 
-    Counts the commas of each file's first line that is not blank, so commas
-    inside quoted names can only make the result too large, never too small.
+    Header names are taken to hold no line ends.
     """
     lines = (
         spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").text(folder)
-        .select("value", F.col("_metadata.file_path").alias(_PATH), F.col("_metadata.file_block_start").alias(_BLOCK), F.monotonically_increasing_id().alias("_pos"))
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias(_PATH),
+            F.col("_metadata.file_block_start").alias(_BLOCK),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
         .where((F.col(_BLOCK) == 0) & (F.trim("value") != ""))
     )
-    headers = lines.groupBy(_PATH).agg(F.min_by("value", "_pos").alias("header"))
-    return headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] + 1 if not headers.isEmpty() else 1
+    return lines.groupBy(_PATH).agg(F.min_by("value", "_pos").alias("header"))
+
+
+def widest_header(spark: SparkSession, folder: str) -> int:
+    """Columns of the widest header among the ``*.csv`` files below ``folder``, at least 1.
+
+    Commas inside quoted names count too, so the result can be too large, never too small.
+    """
+    commas = header_lines(spark, folder).agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0]
+    return (commas or 0) + 1
 
 
 def read_wide(
@@ -147,67 +152,69 @@ def resolve_headers_split(wide: DataFrame, max_columns: int) -> DataFrame:
     return data.unionByName(rejected)
 
 
+def _file_runs(paths: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch of rows from one file."""
+    start = 0
+    for end in pc.run_end_encode(paths).run_ends.to_pylist():
+        yield start, end
+        start = end
+
+
 def _header_resolver(
-    required_header: Sequence[str], output_names: Sequence[str], max_columns: int
+    names: Sequence[str], outputs: Sequence[str], all_needed: bool
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The per-partition step mapping each file's fields through its own header."""
-    required = list(required_header)
-    outputs = list(output_names)
-    field_names = [f"_c{i}" for i in range(max_columns)]
+    """The per-partition step mapping each file's fields through its own header.
+
+    Values stay in Arrow: an output column is a slice of the field it comes from.
+    """
+    schema = _resolved_fields(outputs)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_path = None
-        positions: list[int] | None = None
-        record = 0
+        path, positions, record = None, None, 0
         for batch in batches:
-            paths = batch.column(_PATH).to_pylist()
-            columns = [batch.column(name) for name in field_names]
-            out_rows: dict[str, list] = {f.name: [] for f in RESOLVED_SCHEMA.fields}
-            start = 0
-            n = len(paths)
-            while start < n:
-                end = start
-                while end < n and paths[end] == paths[start]:
-                    end += 1
-                path = paths[start]
-                first = start
-                if path != current_path:
-                    current_path = path
-                    header = [c[start].as_py() for c in columns]
-                    missing = [name for name in required if name not in header]
-                    positions = None if missing else [header.index(name) for name in required]
-                    record = 0
-                    first = start + 1
+            paths = batch.column(_PATH)
+            fields = [c for name, c in zip(batch.schema.names, batch.columns) if name != _PATH]
+            for start, end in _file_runs(paths):
+                if paths[start].as_py() != path:
+                    path, record = paths[start].as_py(), 0
+                    header = [f[start].as_py() for f in fields]
+                    missing = [n for n in names if n not in header] if all_needed else []
+                    positions = None if missing else [header.index(n) if n in header else None for n in names]
+                    start += 1
                     if missing:
-                        out_rows[_PATH].append(path)
-                        out_rows["record_number"].append(None)
-                        out_rows["rejected"].append(True)
-                        out_rows["missing_columns"].append(missing)
-                        for name in outputs:
-                            out_rows[name].append(None)
-                if positions is not None and end > first:
-                    count = end - first
-                    out_rows[_PATH].extend([path] * count)
-                    out_rows["record_number"].extend(range(record + 1, record + count + 1))
-                    out_rows["rejected"].extend([False] * count)
-                    out_rows["missing_columns"].extend([None] * count)
-                    for name, pos in zip(outputs, positions):
-                        out_rows[name].extend(columns[pos].slice(first, count).to_pylist())
-                    record += count
-                start = end
-            yield pa.RecordBatch.from_pydict(out_rows, schema=_ARROW_SCHEMA)
+                        rejected = {_PATH: path, "rejected": True, "missing_columns": missing}
+                        yield pa.RecordBatch.from_pylist([rejected], schema=schema)
+                n = end - start
+                if positions is None or n == 0:
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        paths.slice(start, n),
+                        pa.array(range(record + 1, record + n + 1), pa.int64()),
+                        pa.repeat(False, n),
+                        pa.nulls(n, pa.list_(pa.string())),
+                        *[pa.nulls(n, pa.string()) if i is None else fields[i].slice(start, n) for i in positions],
+                    ],
+                    schema=schema,
+                )
+                record += n
 
     return resolve
 
 
-def resolve_headers(wide: DataFrame, max_columns: int) -> DataFrame:
-    """Data records with the 13 needed fields chosen by header name, plus rejected files.
+def resolve_headers(
+    wide: DataFrame,
+    names: Sequence[str] = tuple(S.CSV_HEADER_NAMES),
+    outputs: Sequence[str] = tuple(S.CURATED_INPUT_COLUMNS),
+    all_needed: bool = True,
+) -> DataFrame:
+    """Data records with the fields called ``names`` in their file's header, plus rejected files.
 
     A row with ``rejected`` true stands for a file whose header lacks needed
-    columns (listed in ``missing_columns``); its records give no rows.
+    columns (listed in ``missing_columns``); its records give no rows. With
+    ``all_needed`` false no file is rejected, and a column it lacks is null.
     """
-    fn = _header_resolver(S.CSV_HEADER_NAMES, S.CURATED_INPUT_COLUMNS, max_columns)
-    return wide.mapInArrow(fn, RESOLVED_SCHEMA)
+    return wide.mapInArrow(_header_resolver(names, outputs, all_needed), from_arrow_schema(_resolved_fields(outputs)))
 
 
 def with_source_key(resolved: DataFrame, folder_uri: str, key_map: DataFrame | None = None) -> DataFrame:
@@ -300,7 +307,7 @@ def read_landed_records(
     """
     max_columns = max_columns or widest_header(spark, folder)
     wide = read_wide(spark, folder, max_columns, multi_line=multi_line)
-    resolved = resolve_headers(wide, max_columns) if multi_line else resolve_headers_split(wide, max_columns)
+    resolved = resolve_headers(wide) if multi_line else resolve_headers_split(wide, max_columns)
     return with_source_key(resolved, qualified_uri(spark, folder), key_map)
 
 
@@ -315,18 +322,52 @@ def read_provider_csv(
     return typed_rows(read_landed_records(spark, folder, key_map, max_columns, multi_line))
 
 
+def scan_landed_files(
+    spark: SparkSession, folder: str, report_path: str, key_map: DataFrame | None = None
+) -> DataFrame:
+    """Landed provider rows as :func:`read_provider_csv` gives them, with reports on what could not be read.
+
+    The files are parsed once, into ``records`` below ``report_path``. Beside
+    it, ``rejected`` lists the files that lack needed columns, ``quarantine``
+    the numeric fields that hold no number.
+    """
+    read_landed_records(spark, folder, key_map).write.mode("overwrite").parquet(f"{report_path}/records")
+    records = spark.read.parquet(f"{report_path}/records")
+    rejected_files(records).write.mode("overwrite").parquet(f"{report_path}/rejected")
+    bad_fields(records).write.mode("overwrite").parquet(f"{report_path}/quarantine")
+    return typed_rows(records)
+
+
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Exploratory read: every column, types inferred, header from the files.
+    """Exploratory read: every column that any file names, with types inferred from the data.
 
-    Spark takes the column names from one file's header, so files with other
-    column orders are misread; use :func:`read_provider_csv` for loading.
+    Fields are placed by their own file's header; a column the file lacks is
+    null, and so are the texts used for missing values. A column is ``bigint``
+    or ``double`` if all its values are such numbers, else text. Columns come
+    in alphabetical order; names that differ only in case get a numbered suffix.
     """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .csv(folder)
-    )
+    headers = [r["header"] for r in header_lines(spark, folder).select("header").distinct().collect()]
+    layouts = list(csv.reader(headers))
+    names = sorted({name for layout in layouts for name in layout if name})
+    if not names:
+        return spark.createDataFrame([], T.StructType([]))
+    seen = Counter()
+    outputs = []
+    for name in names:
+        seen[name.lower()] += 1
+        outputs.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
+    # Positional columns for the work in between, as a header may hold any name.
+    columns = [f"_f{i}" for i in range(len(names))]
+    texts = resolve_headers(read_wide(spark, folder, max(map(len, layouts))), names, columns, all_needed=False)
+    values = texts.select(*[F.when(~is_null_token(F.col(c)), F.col(c)).alias(c) for c in columns])
+    kinds = values.agg(
+        *[
+            F.struct(
+                F.bool_and(integer_text(F.col(c)) & F.col(c).try_cast("long").isNotNull()).alias("bigint"),
+                F.bool_and(decimal_text(F.col(c))).alias("double"),
+            ).alias(c)
+            for c in columns
+        ]
+    ).first()
+    types = ["bigint" if kinds[c]["bigint"] else "double" if kinds[c]["double"] else "string" for c in columns]
+    return values.select(*[F.col(c).try_cast(t).alias(o) for c, t, o in zip(columns, types, outputs)])

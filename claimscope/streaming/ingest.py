@@ -67,7 +67,7 @@ def csv_ingest_queries(
 
     def records():
         wide = L.read_wide(spark, landing_folder, max_columns, stream=True)
-        return L.with_source_key(L.resolve_headers(wide, max_columns), uri, key_map)
+        return L.with_source_key(L.resolve_headers(wide), uri, key_map)
 
     rows = curate(L.typed_rows(records()))
     loaded = _processed_sink(rows, processed_path, f"{checkpoint_root}/rows")

@@ -9,7 +9,9 @@ import pytest
 
 from claimscope import schema as S
 from claimscope.session import run_dir
-from claimscope.sources.landed_csv import bad_fields, read_landed_records, read_provider_csv, rejected_files
+from claimscope.sources.landed_csv import (
+    bad_fields, read_csv_inferred, read_landed_records, read_provider_csv, rejected_files, scan_landed_files,
+)
 
 HEADER = S.CSV_HEADER_NAMES
 
@@ -70,3 +72,28 @@ def test_record_numbers_rejects_and_quarantine(spark, landing, multi_line):
     expected = [("raw/big file.csv", i + 1, S.PAYMENT, "n/a") for i in range(0, 3000, 500)]
     expected.append(("raw/big file.csv", 43, S.BENEFICIARIES, "12.5"))
     assert bad == sorted(expected)
+
+
+def test_scan_reports_rejected_files_and_bad_fields(spark, landing):
+    out = run_dir(spark, "scan-test")
+    assert scan_landed_files(spark, landing, out).count() == 3000
+    assert [r.source_key for r in spark.read.parquet(f"{out}/rejected").collect()] == ["raw/short.csv"]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 7
+
+
+def test_inferred_read_places_fields_by_each_files_own_header(spark):
+    folder = run_dir(spark, "inferred-test").replace("file:", "")
+    os.makedirs(folder)
+    files = {
+        "a.csv": 'npi,state,"pay, total"\n1,CA,2\n2,NA,3.5\n',
+        "b.csv": "state,npi,State\nTX,3,x\n",
+        "c.csv": "\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = read_csv_inferred(spark, folder)
+    assert got.dtypes == [("State", "string"), ("npi", "bigint"), ("pay, total", "double"), ("state_2", "string")]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [
+        (None, 1, 2.0, "CA"), (None, 2, 3.5, None), ("x", 3, None, "TX"),
+    ]
