@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table after merging ``batch`` by ``key``: batch rows replace or add, others stay.
 
-    Expects at most one batch row per key. An anti join keeps the table rows
-    the batch does not touch; merging the same batch again changes nothing.
+    Expects at most one batch row per key; rows with a null key replace
+    nothing. Each side is read once, and merging the same batch again changes
+    nothing but the rows with a null key.
     """
-    kept = table.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch.select(*table.columns))
+    old = table.select(F.struct("*").alias("_old"))
+    new = batch.select(F.struct(*table.columns).alias("_new"))
+    merged = old.join(new, F.col(f"_old.{key}") == F.col(f"_new.{key}"), "full_outer")
+    row = F.coalesce("_new", "_old")
+    return merged.select(row.alias("_row")).select("_row.*")

@@ -166,28 +166,13 @@ def outlier_concentration(df: DataFrame, outer: str = S.STATE, inner: str = S.SP
     )
 
 
-# Sub-groups one group's rows are split into before ranking, so a hot group is not one task.
-TOP_K_SALTS = 64
-
-
-def top_k_per_group(
-    df: DataFrame,
-    group: str,
-    order: list[Column],
-    k: int,
-    salt_from: str,
-    salts: int = TOP_K_SALTS,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with their 1-based ``rank``.
 
-    Rows are first ranked within (group, salt) sub-groups, the salt a hash of
-    ``salt_from``, and only each sub-group's first ``k`` rows are ranked again
-    per group. The final window sees at most ``k * salts`` rows per group, so a
-    group holding most rows still spreads its work over ``salts`` tasks. The
-    order must be total (end with a unique column) for a stable result.
+    Spark keeps only each task's first ``k`` rows of a group before it shuffles
+    (for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so a
+    group holding most rows sends few of them. The order must be total (end
+    with a unique column) for a stable result.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(salts)))
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order)))
-    candidates = first.where(F.col("_r") <= k).drop("_r", "_salt")
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col("rank") <= k)

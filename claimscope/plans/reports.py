@@ -254,5 +254,5 @@ def top_providers_by_specialty(spark: SparkSession, data_dir: str, k: int = 3) -
         F.col(S.SOURCE_KEY).asc(),
         F.col(S.STATE).asc_nulls_first(),
     ]
-    top = M.top_k_per_group(rows, S.SPECIALTY, order, k, S.NPI)
+    top = M.top_k_per_group(rows, S.SPECIALTY, order, k)
     return top.select(S.SPECIALTY, F.col("rank").cast("int").alias("rank"), S.NPI, S.PAYMENT, S.STATE)

@@ -21,18 +21,20 @@ from claimscope.streaming.arrivals import event_stream
 from claimscope.streaming.sinks import run_to_end
 
 
-# Tasks one state's rows may be spread over in a micro-batch, so a hot state is not one task.
-STATE_FANOUT = 4
+# Shuffle partitions for each task that one state's rows may be spread over in a micro-batch.
+PARTITIONS_PER_FANOUT = 16
 
 
-def spread_by_state(rows: DataFrame, fanout: int = STATE_FANOUT) -> DataFrame:
-    """Shuffle a micro-batch by state plus a small salt from the provider id.
+def spread_by_state(rows: DataFrame, fanout: int | None = None) -> DataFrame:
+    """Shuffle a micro-batch by state plus a salt from the whole row.
 
     Each task then writes few, larger files per state instead of every task
-    writing a small file for every state; a state holding most rows still
-    spreads over ``fanout`` tasks.
+    writing a small file for every state. A state holding most rows spreads over
+    ``fanout`` tasks, by default a number that grows with the session's shuffle
+    partitions, also if one provider has most of them.
     """
-    salt = F.pmod(F.xxhash64(S.NPI), F.lit(fanout))
+    fanout = fanout or max(4, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_FANOUT)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(fanout))
     return rows.repartition(F.col(S.STATE), salt)
 
 

@@ -60,7 +60,7 @@ def test_curation_has_no_shuffle_and_no_python(spark):
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
-def test_salted_top_k_matches_a_full_sort(spark):
+def test_top_k_per_group_matches_a_full_sort_and_cuts_before_the_shuffle(spark):
     import numpy as np
     import pandas as pd
 
@@ -76,7 +76,8 @@ def test_salted_top_k_matches_a_full_sort(spark):
         }
     )
     df = spark.createDataFrame(pdf)
-    got = top_k_per_group(df, "g", [F.col("v").desc(), F.col("id").asc()], 5, "id", salts=16)
+    got = top_k_per_group(df, "g", [F.col("v").desc(), F.col("id").asc()], 5)
+    assert _plan(got).count("WindowGroupLimit") >= 2
     got = sorted((r.g, r["rank"], r.id) for r in got.collect())
     want = pdf.sort_values(["g", "v", "id"], ascending=[True, False, True]).groupby("g").head(5)
     want = sorted((g, i + 1, idv) for g, grp in want.groupby("g") for i, idv in enumerate(grp.id))
