@@ -33,21 +33,17 @@ MAX_WORD_DISTANCE = 0.26
 def repeated_window_words(words: Column) -> Column:
     """How many words lie in a 3-word window that occurs twice or more in the text."""
 
-    def covered(windows: Column, bits: Column) -> Column:
-        shift = lambda name, value: F.call_function(name, value, bits)
-        # Hash above, place below: sorting brings equal windows together and keeps their places.
-        keyed = F.sort_array(F.transform(windows, lambda h, i: shift("shiftleft", h).bitwiseOR(i.cast("long"))))
-        same = lambda k, i, other: F.coalesce(shift("shiftright", F.get(k, i)) == shift("shiftright", F.get(k, other)), F.lit(False))
-        place = lambda key: key.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1)
-        repeated = let(keyed, lambda k: F.filter(F.transform(k, lambda key, i: F.when(same(k, i, i - 1) | same(k, i, i + 1), place(key))), lambda p: p.isNotNull()))
+    def covered(windows: Column) -> Column:
+        # Sorting brings equal windows together and keeps their places.
+        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        same = lambda k, i, other: F.coalesce(F.get(k, i)["hash"] == F.get(k, other)["hash"], F.lit(False))
+        repeated = let(placed, lambda k: F.filter(F.transform(k, lambda w, i: F.when(same(k, i, i - 1) | same(k, i, i + 1), w["place"])), lambda p: p.isNotNull()))
         return let(F.sort_array(repeated), lambda p: F.aggregate(
             F.transform(p, lambda at, i: F.least(F.coalesce(F.get(p, i + 1) - at, F.lit(3)), F.lit(3)).cast("long")), F.lit(0).cast("long"), lambda a, b: a + b
         ))
 
     windows = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
-    count = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(
-        let(F.ceil(F.log2(F.size(h) + F.lit(1))).cast("int"), lambda bits: covered(h, bits))
-    )
+    count = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h))
     return let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(let(windows(w), count)))
 
 
