@@ -27,12 +27,15 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group_cols:
     the group columns, ``q``, ``n`` (values counted) and ``value``.
     """
     groups = list(group_cols)
-    values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    counts = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    with ordered_pieces(counts, *groups, "_v") as pieces:
+    with ordered_pieces(_value_counts(df, value, groups), *groups, "_v") as pieces:
         return _interpolated(pieces, groups, qs).checkpoint(eager=True)
 
 
+def _value_counts(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    return values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _wanted_pieces(pieces: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
     """The pieces that hold wanted ranks: ``_start`` is the piece's first rank in its group.
 
@@ -73,7 +76,8 @@ def _interpolated(pieces: DataFrame, groups: list[str], qs: Sequence[float]) ->
 
 def exact_quantile_value(df: DataFrame, value: str, q: float) -> float | None:
     """One exact quantile as a Python number, for use as a literal threshold."""
-    rows = exact_quantiles(df, value, [q]).select("value").collect()
+    with ordered_pieces(_value_counts(df, value, []), "_v") as pieces:
+        rows = _interpolated(pieces, [], [q]).select("value").collect()
     return rows[0]["value"] if rows else None
 
 
