@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.plans import arrivals, curation, loads, reports
+from claimscope.plans import arrivals, comparisons, curation, loads, reports
 from claimscope.streaming import arrivals as stream_arrivals
 from claimscope.streaming import ingest, totals
 
@@ -25,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """Jobs that take a session and a folder holding the workload's tables."""
-    modules = [reports, curation, loads, arrivals]
+    modules = [reports, comparisons, curation, loads, arrivals]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "__all__", None) or dir(module):

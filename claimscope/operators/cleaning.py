@@ -82,21 +82,22 @@ def flag_fixed_threshold(
     return df.withColumn(flag, F.coalesce(nan_to_null(column) > F.lit(float(threshold)), F.lit(False)))
 
 
-def curate(df: DataFrame, threshold: float = S.DEFAULT_OUTLIER_THRESHOLD) -> DataFrame:
-    """Raw provider rows -> the 14-column processed table, row for row.
+def curate(df: DataFrame, threshold: float = S.DEFAULT_OUTLIER_THRESHOLD, also: Sequence[str] = ()) -> DataFrame:
+    """Raw provider rows -> the 14-column processed table, row for row, then the columns in ``also`` as they are.
 
     Keeps the 13 needed columns, turns NaN into null, fills the condition
     percentages with 0, truncates services to a 32-bit integer and flags
     payments above the fixed threshold. No row is dropped or added, and the
     result does not depend on order or partitioning.
     """
-    return (
-        df.transform(select_columns)
+    curated = (
+        df.transform(select_columns, [*S.CURATED_INPUT_COLUMNS, *also])
         .transform(nan_to_null_doubles)
         .transform(fill_nulls_columns)
         .transform(cast_to_int)
         .transform(flag_fixed_threshold, threshold)
     )
+    return curated.select(*S.CURATED_COLUMNS, *also)
 
 
 def flag_percentile(

@@ -1,13 +1,18 @@
-"""Provider identity: repeated rows, restated records and the latest row per id."""
+"""Provider identity: repeated rows, restated records, the latest row per id and its history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimscope import schema as S
 from claimscope.functions import decode_object_key, nan_to_null
+from claimscope.operators.cleaning import curate
+
+ANNOUNCED_AT = "announced_at"
 
 
 def announced_at(manifest: DataFrame) -> DataFrame:
@@ -15,13 +20,13 @@ def announced_at(manifest: DataFrame) -> DataFrame:
     return (
         manifest.where(F.col("object_key").isNotNull())
         .groupBy(decode_object_key("object_key").alias(S.SOURCE_KEY))
-        .agg(F.max("received_at").alias("announced_at"))
+        .agg(F.max("received_at").alias(ANNOUNCED_AT))
     )
 
 
 def with_announced_at(raw: DataFrame, announcements: DataFrame) -> DataFrame:
     """Attach the latest announcement time of each row's source file (null if never announced)."""
-    return raw.join(announcements, S.SOURCE_KEY, "left").select(*raw.columns, "announced_at")
+    return raw.join(announcements, S.SOURCE_KEY, "left").select(*raw.columns, ANNOUNCED_AT)
 
 
 def _sortable(field: T.StructField):
@@ -31,32 +36,61 @@ def _sortable(field: T.StructField):
     return F.col(field.name)
 
 
-def latest_per_npi(raw_with_time: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per provider id: the row from the most recently announced file.
+def latest_rows(raw_with_time: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per value of ``keys``: the row from the most recently announced file, as ``keys`` and ``columns``.
 
     Ties go to the greater source key, then the greater payment, then each
     remaining column in stored order, greatest first, with null and NaN lowest.
-    This is one aggregation of ``max(struct)`` per id, combined map-side, so an
-    id repeated in a third of all rows still sends one partial row per task
-    and no group is ever held in memory. The struct lists the ordering columns
-    first; a double column is ordered by a copy with NaN as null, and its raw
-    value follows after all ordering columns, so each text column is carried
-    once and the shuffle stays about as wide as the rows themselves.
+    Of rows that differ only by null against NaN, the one with NaN in the
+    first such column is kept. This is one aggregation of ``max(struct)`` per
+    key, combined map-side, so an id repeated in a third of all rows still
+    sends one partial row per task and no group is ever held in memory. The
+    struct lists the ordering columns first; a double column is ordered by a
+    copy with NaN as null, and its raw value follows after all ordering
+    columns, so each text column is carried once and the shuffle stays about
+    as wide as the rows themselves.
     """
-    cols = columns or [c for c in raw_with_time.columns if c != "announced_at"]
     fields = {f.name: f for f in raw_with_time.schema.fields}
-    ordering = ["announced_at", S.SOURCE_KEY, S.PAYMENT, *[c for c in cols if c not in (S.NPI, S.SOURCE_KEY, S.PAYMENT)]]
-    doubles = [c for c in ordering if isinstance(fields[c].dataType, (T.DoubleType, T.FloatType))]
+    first = [c for c in (ANNOUNCED_AT, S.SOURCE_KEY, S.PAYMENT) if c not in keys]
+    ordering = [*first, *[c for c in columns if c not in (*first, *keys)]]
+    doubles = [c for c in fields if c in ordering and isinstance(fields[c].dataType, (T.DoubleType, T.FloatType))]
     parts = [_sortable(fields[c]).alias(f"o_{c}" if c in doubles else c) for c in ordering]
     parts += [F.col(c).alias(f"raw_{c}") for c in doubles]
-    best = raw_with_time.groupBy(S.NPI).agg(F.max(F.struct(*parts)).alias("_best"))
+    best = raw_with_time.groupBy(*keys).agg(F.max(F.struct(*parts)).alias("_best"))
+    picked = [F.col(f"_best.raw_{c}" if c in doubles else f"_best.{c}").alias(c) for c in columns if c not in keys]
+    return best.select(*keys, *picked)
 
-    def output(c: str):
-        if c == S.NPI:
-            return F.col(S.NPI)
-        return F.col(f"_best.raw_{c}" if c in doubles else f"_best.{c}").alias(c)
 
-    return best.select(*[output(c) for c in cols])
+def latest_per_npi(raw_with_time: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per provider id: the row that :func:`latest_rows` puts first."""
+    cols = columns or [c for c in raw_with_time.columns if c != ANNOUNCED_AT]
+    return latest_rows(raw_with_time, [S.NPI], cols).select(*cols)
+
+
+def provider_versions(raw_with_time: DataFrame) -> DataFrame:
+    """Every restated version of each provider, curated, with the period in which it was current.
+
+    A provider's rows announced at the same time give one row, the one that
+    :func:`latest_rows` puts first; a row equal to the one before it makes no
+    new version. Periods start at the announcement (null for files never
+    announced, which come first) and end where the next version starts. The
+    windows see at most one row per id and announcement, however often rows
+    repeat.
+    """
+    columns = [c for c in raw_with_time.columns if c != ANNOUNCED_AT]
+    rows = latest_rows(raw_with_time, [S.NPI, ANNOUNCED_AT], columns)
+    curated = curate(rows, also=[ANNOUNCED_AT])
+    in_time = Window.partitionBy(S.NPI).orderBy(F.col(ANNOUNCED_AT).asc_nulls_first())
+    content = F.struct(*S.CURATED_COLUMNS)
+    changed = curated.withColumn("_same", content.eqNullSafe(F.lag(content).over(in_time))).where(~F.col("_same"))
+    return changed.select(
+        S.NPI,
+        F.row_number().over(in_time).alias("version"),
+        F.col(ANNOUNCED_AT).alias("valid_from"),
+        F.lead(ANNOUNCED_AT).over(in_time).alias("valid_to"),
+        F.lead(ANNOUNCED_AT).over(in_time).isNull().alias("is_current"),
+        *[c for c in S.CURATED_COLUMNS if c != S.NPI],
+    )
 
 
 def duplicate_npi_report(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """Reference SQL for the arrival checks and provider identity jobs, in DuckDB's dialect."""
 
+from pyspark.sql.types import DoubleType
+
+from claimscope.schema import RAW_SCHEMA
+
+
 # One row per announced record; malformed or empty bodies give one row of nulls.
 def manifest_cte(source: str = "landing_events") -> str:
     """A ``manifest`` CTE (and its helpers) over notifications read from ``source``."""
@@ -120,23 +125,16 @@ def _desc(c: str, floating: bool = False) -> str:
     return f"{v} DESC NULLS LAST"
 
 
-_LATEST_ORDER = ", ".join(
+_DOUBLES = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, DoubleType)]
+
+# Latest announcement first; rows that differ only by null against NaN come NaN first.
+LATEST_ORDER = ", ".join(
     [
         "announced_at DESC NULLS LAST",
         "source_key DESC NULLS LAST",
         _desc("tot_mdcr_pymt_amt", True),
-        *[
-            _desc(c, c in {"tot_srvcs", "tot_sbmtd_chrg", "tot_mdcr_alowd_amt", "bene_avg_age",
-                           "bene_cc_ph_diabetes_v2_pct", "bene_cc_ph_hypertension_v2_pct",
-                           "bene_cc_ph_hf_nonihd_v2_pct", "bene_cc_ph_ckd_v2_pct"})
-            for c in [
-                "rndrng_prvdr_last_org_name", "rndrng_prvdr_first_name", "rndrng_prvdr_crdntls", "rndrng_prvdr_ent_cd",
-                "rndrng_prvdr_city", "rndrng_prvdr_state_abrvtn", "rndrng_prvdr_zip5", "rndrng_prvdr_type",
-                "tot_hcpcs_cds", "tot_benes", "tot_srvcs", "tot_sbmtd_chrg", "tot_mdcr_alowd_amt", "bene_avg_age",
-                "bene_cc_ph_diabetes_v2_pct", "bene_cc_ph_hypertension_v2_pct", "bene_cc_ph_hf_nonihd_v2_pct",
-                "bene_cc_ph_ckd_v2_pct",
-            ]
-        ],
+        *[_desc(c, c in _DOUBLES) for c in RAW_SCHEMA.fieldNames()],
+        *[f"{c} DESC NULLS LAST" for c in _DOUBLES],
     ]
 )
 
@@ -145,7 +143,7 @@ LATEST_PROVIDER_PER_NPI_SQL = (
     + ANNOUNCED_AT_CTE
     + f"""
 SELECT * EXCLUDE (announced_at, rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY rndrng_npi ORDER BY {_LATEST_ORDER}) AS rn FROM timed
+  SELECT *, row_number() OVER (PARTITION BY rndrng_npi ORDER BY {LATEST_ORDER}) AS rn FROM timed
 ) t WHERE rn = 1"""
 )
 

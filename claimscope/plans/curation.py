@@ -15,6 +15,7 @@ from claimscope.functions import nan_to_zero, truncate_to_int
 from claimscope.functions import round_money as round_to_cent
 from claimscope.operators import cleaning as C
 from claimscope.operators import profiling as P
+from claimscope.operators.labels import one_spelling
 from claimscope.plans.common import processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
@@ -109,6 +110,12 @@ def curate_providers(spark: SparkSession, data_dir: str, job_name: str = "curate
     return curate_job(spark, RAW_DATABASE, RAW_TABLE, run_dir(spark, "processed"), job_name)
 
 
+def standardize_provider_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows with one spelling for every specialty and every state."""
+    rows = C.curate(provider_rows(spark, data_dir))
+    return rows.transform(one_spelling, S.SPECIALTY).transform(one_spelling, S.STATE)
+
+
 def partitioned_append(spark: SparkSession, data_dir: str, mode: str = "append") -> DataFrame:
     """Curated rows appended to an empty state-partitioned folder, read back."""
     path = run_dir(spark, "processed")

@@ -6,8 +6,8 @@ in DuckDB and compare with the Spark jobs.
 """
 
 # Curated provider rows: NaN as null, condition percentages filled, services truncated, fixed flag.
-def curated_cte(source: str = "provider_rows") -> str:
-    """A ``curated`` CTE over raw provider rows read from ``source``."""
+def curated_cte(source: str = "provider_rows", also: str = "") -> str:
+    """A ``curated`` CTE over raw provider rows read from ``source``, with the columns that ``also`` adds."""
     return f"""
 curated AS (
   SELECT
@@ -22,7 +22,7 @@ curated AS (
     CASE WHEN bene_cc_ph_hypertension_v2_pct IS NULL OR isnan(bene_cc_ph_hypertension_v2_pct) THEN 0.0 ELSE bene_cc_ph_hypertension_v2_pct END AS bene_cc_ph_hypertension_v2_pct,
     CASE WHEN bene_cc_ph_hf_nonihd_v2_pct IS NULL OR isnan(bene_cc_ph_hf_nonihd_v2_pct) THEN 0.0 ELSE bene_cc_ph_hf_nonihd_v2_pct END AS bene_cc_ph_hf_nonihd_v2_pct,
     CASE WHEN bene_cc_ph_ckd_v2_pct IS NULL OR isnan(bene_cc_ph_ckd_v2_pct) THEN 0.0 ELSE bene_cc_ph_ckd_v2_pct END AS bene_cc_ph_ckd_v2_pct,
-    COALESCE(tot_mdcr_pymt_amt > 1033737 AND NOT isnan(tot_mdcr_pymt_amt), FALSE) AS is_high_cost_outlier
+    COALESCE(tot_mdcr_pymt_amt > 1033737 AND NOT isnan(tot_mdcr_pymt_amt), FALSE) AS is_high_cost_outlier{also}
   FROM {source}
 )"""
 

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from claimscope.plans import arrivals, arrivals_sql, curation, curation_sql, loads, loads_sql, reports, reports_sql
+from claimscope.plans import (
+    arrivals, arrivals_sql, comparisons, comparisons_sql, curation, curation_sql, loads, loads_sql, reports, reports_sql,
+)
 from claimscope.streaming import arrivals as stream_arrivals
 from claimscope.streaming import ingest, streams_sql, totals
 from tests.compare import assert_same_rows, duckdb_rows, duckdb_with_tables, spark_rows
@@ -70,6 +72,10 @@ CASES = {
     "load_and_audit": (loads.load_and_audit, loads_sql.LOAD_AND_AUDIT_SQL),
     "audit_load_by_state": (loads.audit_load_by_state, loads_sql.AUDIT_LOAD_BY_STATE_SQL),
     "ingest_validated_files": (loads.ingest_validated_files, loads_sql.INGEST_VALIDATED_FILES_SQL),
+    "provider_history": (loads.provider_history, comparisons_sql.PROVIDER_HISTORY_SQL),
+    "standardize_provider_labels": (curation.standardize_provider_labels, comparisons_sql.STANDARDIZE_PROVIDER_LABELS_SQL),
+    "state_cost_per_beneficiary": (comparisons.state_cost_per_beneficiary, comparisons_sql.STATE_COST_PER_BENEFICIARY_SQL),
+    "state_cost_index": (comparisons.state_cost_index, comparisons_sql.STATE_COST_INDEX_SQL),
     "upsert_providers": (loads.upsert_providers, loads_sql.UPSERT_PROVIDERS_SQL),
 }
 
