@@ -22,6 +22,10 @@ INVALID_FILE_TYPE = "invalid_file_type"
 EMPTY_FILE = "empty_file"
 PASSED = "passed"
 
+# Outcomes of loading a file, beside the reasons against it above.
+MISSING_COLUMNS = "missing_columns"
+LOADED = "loaded"
+
 # Header names the curation needs, as the published provider file spells them.
 REQUIRED_HEADER = S.CSV_HEADER_NAMES
 
@@ -181,19 +185,25 @@ def split_header(line: Column) -> Column:
     )
 
 
-def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -> DataFrame:
-    """Missing and extra header names of each landed ``.csv`` object.
+def header_names(content: Column) -> Column:
+    """Column names in the first line of a CSV object's bytes.
 
-    The header is the object's first line without its line end. Bytes that are
-    no UTF-8 stay as they are and affect no other object.
+    Bytes that are no UTF-8 stay as they are and affect no other object.
     """
+    return split_header(F.regexp_replace(F.substring_index(content.cast("string"), "\n", 1), "\r$", ""))
+
+
+def absent_names(header: Column, required: list[str] = REQUIRED_HEADER) -> Column:
+    """The required names that a header lacks."""
+    return F.filter(F.array(*[F.lit(c) for c in required]), lambda r: ~F.array_contains(header, r))
+
+
+def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -> DataFrame:
+    """Missing and extra header names of each landed ``.csv`` object that is not empty."""
     csv_files = files.where(ends_with_exact("object_key", CSV_SUFFIX) & (F.col("size_bytes") > 0))
-    text = F.col("content").cast("string")
-    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
-    with_header = csv_files.select("object_key", split_header(first_line).alias("_header"))
-    req = F.array(*[F.lit(c) for c in required])
-    missing = F.filter(req, lambda r: ~F.array_contains(F.col("_header"), r))
-    extra = F.filter(F.col("_header"), lambda h: ~F.array_contains(req, h))
+    with_header = csv_files.select("object_key", header_names(F.col("content")).alias("_header"))
+    missing = absent_names(F.col("_header"), required)
+    extra = F.filter(F.col("_header"), lambda h: ~F.array_contains(F.array(*[F.lit(c) for c in required]), h))
     return with_header.select(
         "object_key",
         missing.alias("missing_columns"),
@@ -202,6 +212,14 @@ def check_csv_headers(files: DataFrame, required: list[str] = REQUIRED_HEADER) -
     )
 
 
+def file_outcomes(files: DataFrame) -> DataFrame:
+    """What a load does with each landed object: ``loaded``, or the first reason against it."""
+    checks = verdict_reason(F.col("object_key"), F.col("size_bytes"), check_malformed=False)
+    lacking = F.size(absent_names(header_names(F.col("content")))) > 0
+    outcome = F.when(checks != PASSED, checks).when(lacking, F.lit(MISSING_COLUMNS)).otherwise(F.lit(LOADED))
+    return files.select("object_key", outcome.alias("outcome"))
+
+
 def arrival_lag(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed object: first announcement, delay after it was written, and notifications naming it.
 

@@ -161,13 +161,13 @@ def _file_runs(paths: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def _header_resolver(
-    names: Sequence[str], outputs: Sequence[str], all_needed: bool
+    names: Sequence[str], outputs: Sequence[str], all_needed: bool, optional: Sequence[str]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The per-partition step mapping each file's fields through its own header.
 
     Values stay in Arrow: an output column is a slice of the field it comes from.
     """
-    schema = _resolved_fields(outputs)
+    schema = _resolved_fields([*outputs, *optional])
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, positions, record = None, None, 0
@@ -179,7 +179,10 @@ def _header_resolver(
                     path, record = paths[start].as_py(), 0
                     header = [f[start].as_py() for f in fields]
                     missing = [n for n in names if n not in header] if all_needed else []
-                    positions = None if missing else [header.index(n) if n in header else None for n in names]
+                    folded = [h and h.lower() for h in header]
+                    places = [header.index(n) if n in header else None for n in names]
+                    places += [folded.index(n.lower()) if n.lower() in folded else None for n in optional]
+                    positions = None if missing else places
                     start += 1
                     if missing:
                         rejected = {_PATH: path, "rejected": True, "missing_columns": missing}
@@ -207,14 +210,17 @@ def resolve_headers(
     names: Sequence[str] = tuple(S.CSV_HEADER_NAMES),
     outputs: Sequence[str] = tuple(S.CURATED_INPUT_COLUMNS),
     all_needed: bool = True,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Data records with the fields called ``names`` in their file's header, plus rejected files.
 
     A row with ``rejected`` true stands for a file whose header lacks needed
     columns (listed in ``missing_columns``); its records give no rows. With
-    ``all_needed`` false no file is rejected, and a column it lacks is null.
+    ``all_needed`` false no file is rejected, and a column it lacks is null. The
+    ``optional`` columns are found ignoring case, and null where a file lacks them.
     """
-    return wide.mapInArrow(_header_resolver(names, outputs, all_needed), from_arrow_schema(_resolved_fields(outputs)))
+    resolver = _header_resolver(names, outputs, all_needed, optional)
+    return wide.mapInArrow(resolver, from_arrow_schema(_resolved_fields([*outputs, *optional])))
 
 
 def with_source_key(resolved: DataFrame, folder_uri: str, key_map: DataFrame | None = None) -> DataFrame:
@@ -241,24 +247,19 @@ def is_null_token(col) -> F.Column:
 
 
 def _typed(name: str) -> F.Column:
-    raw = F.col(name)
-    if name in S.CSV_INTEGER_COLUMNS:
-        value = F.when(~is_null_token(raw) & integer_text(raw), raw.try_cast("long"))
-    elif name in S.CSV_NUMERIC_COLUMNS:
-        value = F.when(~is_null_token(raw) & decimal_text(raw), raw.try_cast("double"))
-    else:
-        value = F.when(~is_null_token(raw), raw)
-    return value.cast(S.SELECTED_SCHEMA[name].dataType).alias(name)
+    raw, kind = F.col(name), S.RAW_SCHEMA[name].dataType
+    readable = {T.LongType(): integer_text(raw), T.DoubleType(): decimal_text(raw)}.get(kind, F.lit(True))
+    return F.when(~is_null_token(raw) & readable, raw.try_cast(kind)).alias(name)
 
 
-def typed_rows(records: DataFrame) -> DataFrame:
-    """The 13 needed columns with their raw types, plus ``source_key``.
+def typed_rows(records: DataFrame, columns: Sequence[str] = (*S.CURATED_INPUT_COLUMNS, S.SOURCE_KEY)) -> DataFrame:
+    """The given columns with their raw types, by default the 13 needed ones and ``source_key``.
 
     Null tokens become null; a numeric field that is not a number becomes null
     (and is reported by :func:`bad_fields`).
     """
     rows = records.where(~F.col("rejected"))
-    return rows.select(*[_typed(c) for c in S.CURATED_INPUT_COLUMNS], S.SOURCE_KEY)
+    return rows.select(*[F.col(c) if c == S.SOURCE_KEY else _typed(c) for c in columns])
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
@@ -322,6 +323,18 @@ def read_provider_csv(
     return typed_rows(read_landed_records(spark, folder, key_map, max_columns, multi_line))
 
 
+def read_raw_rows(spark: SparkSession, folder: str, key_map: DataFrame | None = None) -> DataFrame:
+    """Landed provider rows with all 21 columns of the raw table, in stored order.
+
+    The 13 needed columns are read as :func:`read_provider_csv` does. The
+    others are found ignoring case; a column that a file lacks is null.
+    """
+    others = [c for c in S.RAW_COLUMNS if c not in (*S.CURATED_INPUT_COLUMNS, S.SOURCE_KEY)]
+    wide = read_wide(spark, folder, widest_header(spark, folder))
+    records = with_source_key(resolve_headers(wide, optional=others), qualified_uri(spark, folder), key_map)
+    return typed_rows(records, S.RAW_COLUMNS)
+
+
 def scan_landed_files(
     spark: SparkSession, folder: str, report_path: str, key_map: DataFrame | None = None
 ) -> DataFrame:
