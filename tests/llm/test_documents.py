@@ -161,6 +161,21 @@ def test_license_notices(spark):
     assert [sorted(r.names) for r in found] == [["MIT"], ["GPL-3.0"], [], [], [], [], ["GPL-3.0", "MIT"]]
 
 
+def test_license_texts_and_short_notices_inside_documents(spark):
+    inside = lambda text: prose(1, 203) + "\n" + text + "\n" + prose(2, 90)
+    bsd3 = licenses.TEXTS["BSD-3-Clause"][0]
+    cases = [
+        (inside("All rights reserved."), ["LicenseRef-All-Rights-Reserved"]),
+        ("All rights", []),
+        *((inside(text), [name]) for name, texts in licenses.TEXTS.items() for text in texts),
+        (inside(bsd3.replace("the copyright holder nor", "Example University nor")), ["BSD-3-Clause"]),
+        (inside(bsd3) + licenses.TEXTS["BSD-2-Clause"][0], ["BSD-2-Clause", "BSD-3-Clause"]),
+        (inside(licenses.NOTICES["LicenseRef-BSD"]), ["LicenseRef-BSD"]),
+    ]
+    found = frame(spark, [text for text, _ in cases]).select("doc_id", licenses.license_finder(spark)(F.col("text"))["license"].alias("names"))
+    assert [sorted(r.names) for r in found.orderBy("doc_id").collect()] == [names for _, names in cases]
+
+
 def test_quality_counts_equal_plain_python(spark, texts):
     rows = [*texts, "a b c a b c a b", "x\nx\n \n \nx y\nx y", "a#b $c\n%%% d", "z " * 70, "é è à é è à"]
     for r in quality.judge(frame(spark, rows)).collect():
