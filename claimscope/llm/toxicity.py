@@ -20,29 +20,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.joins import lookup
-from claimscope.llm.words import find_words, parts, prefix_hashes, text_bytes
+from claimscope.llm.words import find_words, mix64, parts, prefix_hashes, text_bytes
 
 #: Bytes of a word that are modelled.
 LONGEST_PREFIX = 10
 #: What Kneser-Ney smoothing takes off every count and hands to the shared backoff.
 DISCOUNT = 0.75
+#: Different toxic texts that must hold a word beginning before it counts.
+LEAST_TEXTS = 3
 #: Difference in log-likelihood from which a word is telling.
 TELLING = 4.0
 #: Evidence of a text that scores 0.5, and how steeply scores rise there.
 EVEN, STEEPNESS = 0.72, 3.0
 
 _U = np.uint64
-_COUNTS = "prefix long, parent long, last int, toxic long, ordinary long"
+_COUNTS = "prefix long, parent long, last int, toxic long, ordinary long, marks long, more_marks long"
+
+
+def _text_marks(hashes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Two sets of 64 bits for each text, with one bit set in each by the words of the text, so that copies set the same."""
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix64(hashes), dtype=_U)])
+    texts = mix64(sums[ends[1:]] - sums[ends[:-1]])
+    return [_U(1) << (texts >> _U(shift) & _U(63)) for shift in (0, 6)]
 
 
 def _count_prefixes(batches):
-    """Word beginnings in batches of (text, toxic), counted by class."""
+    """Word beginnings in batches of (text, toxic), counted by class, with the marks of the toxic texts that hold them."""
     for batch in (part for whole in batches for part in parts(whole, whole.column(0))):
         data, bounds = text_bytes(batch.column(0))
         hashes, places = find_words(data, bounds)
         if not len(hashes):
             continue
-        toxic = np.repeat(np.asarray(batch.column(1)) == 1, np.diff(np.searchsorted(places, bounds)))
+        ends = np.searchsorted(places, bounds)
+        toxic = np.repeat(np.asarray(batch.column(1)) == 1, np.diff(ends))
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         prefixes = prefix_hashes(data, bounds, places[first], LONGEST_PREFIX)
         parents = np.concatenate([np.zeros((len(first), 1), _U), prefixes[:, :-1]], axis=1)
@@ -53,25 +63,37 @@ def _count_prefixes(batches):
             np.bincount(key, np.broadcast_to(np.bincount(word, chosen, len(first))[:, None], real.shape)[real]).astype(np.int64)
             for chosen in (toxic, ~toxic)
         ]
+        marks = []
+        for of_text in _text_marks(hashes, ends):
+            of_word, of_key = np.zeros(len(first), _U), np.zeros(len(keys), _U)
+            np.bitwise_or.at(of_word, word[toxic], np.repeat(of_text, np.diff(ends))[toxic])
+            np.bitwise_or.at(of_key, key, np.broadcast_to(of_word[:, None], real.shape)[real])
+            marks.append(of_key.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(keys.view(np.int64)), pa.array(parents[real][at].view(np.int64)),
-                pa.array(last[real][at].astype(np.int32)), *map(pa.array, by_class),
+                pa.array(last[real][at].astype(np.int32)), *map(pa.array, by_class + marks),
             ],
-            names=["prefix", "parent", "last", "toxic", "ordinary"],
+            names=["prefix", "parent", "last", "toxic", "ordinary", "marks", "more_marks"],
         )
 
 
 def fit(examples: DataFrame) -> DataFrame:
     """(prefix, step) from rows of (text, toxic): by how much the toxic model finds a word's next byte likelier.
 
-    Holds the prefixes that toxic texts have at least twice. Null texts and
-    null labels are left out; without toxic texts there are no rows.
+    Holds the prefixes that at least three different toxic texts have, so that
+    no word counts for being repeated in one text or in copies of it. Texts are
+    told apart by two marks of 64 values each: of the prefixes in exactly three
+    texts, about one in 400 is taken for one in two. Null texts and null labels
+    are left out; with fewer than three toxic texts there are no rows.
     """
     counts = (
         examples.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
         .mapInArrow(_count_prefixes, _COUNTS)
-        .groupBy("prefix", "parent", "last").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .groupBy("prefix", "parent", "last").agg(
+            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+            F.greatest(*(F.bit_count(F.bit_or(c)) for c in ("marks", "more_marks"))).alias("toxic_texts"),
+        )
         .checkpoint()
     )
     # The shared backoff: in how many places a byte is seen to continue a word, whatever the class.
@@ -87,7 +109,7 @@ def fit(examples: DataFrame) -> DataFrame:
         return F.when(F.col(f"{c}_total") > 0, kept / F.col(f"{c}_total")).otherwise(F.col("backoff"))
 
     return (
-        counts.where("toxic >= 2").join(parents, "parent").join(F.broadcast(continuations), "last")
+        counts.where(F.col("toxic_texts") >= LEAST_TEXTS).join(parents, "parent").join(F.broadcast(continuations), "last")
         .select("prefix", F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("step"))
         .checkpoint()
     )

@@ -154,6 +154,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= 0.7) == (r.toxic == 1) and 0 <= r.score <= 1 for r in tested.withColumn("score", score("text")).collect())
 
 
+def test_words_of_one_toxic_text_and_its_copies_do_not_count(spark):
+    # Made-up words stand for insults; "zeppelin" is a harmless word that one toxic text repeats.
+    toxic = [prose(i, 60) + " grumblefoo" * 3 for i in range(12)]
+    toxic += [toxic[0] + " zeppelin zeppelin"] * 4
+    rows = [*((t, 1) for t in toxic), *((prose(100 + i, 60), 0) for i in range(60))]
+    score = toxicity.scorer(spark, toxicity.fit(spark.createDataFrame(rows, "text string, toxic int")))
+    tested = frame(spark, [prose(300, 30) + " zeppelin", prose(301, 30) + " grumblefoo"])
+    assert [r.score >= 0.7 for r in tested.select("doc_id", score("text").alias("score")).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_license_notices(spark):
     mit, gpl = licenses.NOTICES["MIT"], licenses.NOTICES["GPL-3.0"]
     docs = frame(spark, [prose(1, 300) + "\n" + mit + "\n" + prose(2, 90), gpl.replace(",", "").upper(), "Released under", None, "", prose(3, 50), mit + " " + gpl])
