@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.functions import decode_object_key, ends_with_exact
+from claimscope.sources.csv_ranges import CELLS
 
 CSV_SUFFIX = ".csv"
 
@@ -174,15 +175,9 @@ def reconcile_events_listing(manifest: DataFrame, files: DataFrame) -> DataFrame
 
 
 def split_header(line: Column) -> Column:
-    """Split a CSV header line on commas outside quotes and unquote each name."""
-    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return F.transform(
-        parts,
-        lambda p: F.when(
-            p.startswith('"') & p.endswith('"') & (F.length(p) >= 2),
-            F.replace(F.substring(p, F.lit(2), F.length(p) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(p),
-    )
+    """Split a CSV header line on commas outside quotes and unquote each name, as the CSV reader does."""
+    quoted, plain = (F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CELLS), group) for group in (1, 2))
+    return F.zip_with(quoted, plain, lambda q, p: F.concat(F.replace(q, F.lit('""'), F.lit('"')), p))
 
 
 def header_names(content: Column) -> Column:

@@ -1,238 +1,100 @@
 """Landed provider CSV files, read by header name.
 
-Landed files may order their columns differently, carry extra columns or
-lack one. Spark's CSV reader maps columns by position using one header for
-all files, so each file is parsed into a wide all-text schema instead and a
-small Arrow step maps every file's fields through that file's own header.
-``multiLine`` parsing never splits a file, and a task reads its files one
-after another, so the first record a task sees of each file is its header.
-
-The same reader serves batch reads and file streams.
+Landed files may order their columns differently, carry extra columns or lack
+one, so every file's cells are placed by that file's own header: its first
+line, as :func:`claimscope.operators.arrivals.check_csv_headers` judges it.
+Each file is parsed once, a large one by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimscope import schema as S
-from claimscope.functions import decimal_text, decode_path_uri, integer_text
+from claimscope.functions import decimal_text, integer_text
+from claimscope.functions.numeric import DECIMAL_PATTERN
+from claimscope.session import run_dir
+from claimscope.sources.csv_ranges import RANGE_BYTES, file_ranges, parsed_ranges
 
-# Most new files one micro-batch of a landing stream takes on.
-MAX_FILES_PER_TRIGGER = 1000
+#: Records that are passed on together.
+BATCH_RECORDS = 10_000
 
 _PATH = "_file_path"
-_BLOCK = "_file_block"
 # Scheme and authority of a file URI; "file:/x" and "file:///x" name the same path.
 _URI_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
-CSV_READ_OPTIONS = {
-    "header": "false",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "pathGlobFilter": "*.csv",
-    "recursiveFileLookup": "true",
-    "encoding": "UTF-8",
-}
-
-def _resolved_fields(outputs: Sequence[str]) -> pa.Schema:
-    """Output of the header step: one row per data record, or one per rejected file."""
+
+def _placed_fields(columns: Sequence[str]) -> pa.Schema:
+    """One row for each data record, or one for a rejected file."""
     return pa.schema(
         [
-            pa.field(_PATH, pa.string()),
-            pa.field("record_number", pa.int64()),
-            pa.field("rejected", pa.bool_()),
-            pa.field("missing_columns", pa.list_(pa.string())),
-            *[pa.field(c, pa.string()) for c in outputs],
+            (_PATH, pa.string()), ("record_number", pa.int64()), ("rejected", pa.bool_()),
+            ("missing_columns", pa.list_(pa.string())), *((c, pa.string()) for c in columns),
         ]
     )
 
 
-def wide_schema(max_columns: int) -> T.StructType:
-    """All-text schema of ``max_columns`` positional fields."""
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-
-
-def header_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first line that is not blank of every ``*.csv`` file below ``folder``.
-
-    Header names are taken to hold no line ends.
-    """
-    lines = (
-        spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias(_PATH),
-            F.col("_metadata.file_block_start").alias(_BLOCK),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-        .where((F.col(_BLOCK) == 0) & (F.trim("value") != ""))
-    )
-    return lines.groupBy(_PATH).agg(F.min_by("value", "_pos").alias("header"))
-
-
-def widest_header(spark: SparkSession, folder: str) -> int:
-    """Columns of the widest header among the ``*.csv`` files below ``folder``, at least 1.
-
-    Commas inside quoted names count too, so the result can be too large, never too small.
-    """
-    commas = header_lines(spark, folder).agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0]
-    return (commas or 0) + 1
-
-
-def read_wide(
-    spark: SparkSession,
-    folder: str,
-    max_columns: int,
-    stream: bool = False,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Parse every ``*.csv`` file below ``folder`` into positional text fields plus its path.
-
-    With ``multi_line`` false, files are split into byte ranges read in
-    parallel; each row then also carries its range's start (``_block``).
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER) if stream else spark.read
-    options = {**CSV_READ_OPTIONS, "multiLine": "true" if multi_line else "false"}
-    parsed = reader.schema(wide_schema(max_columns)).options(**options).csv(folder)
-    extra = [] if multi_line else [F.col("_metadata.file_block_start").alias(_BLOCK)]
-    return parsed.select("*", F.col("_metadata.file_path").alias(_PATH), *extra)
-
-
-def resolve_headers_split(wide: DataFrame, max_columns: int) -> DataFrame:
-    """:func:`resolve_headers` for files read in byte ranges, in plain Spark.
-
-    A file's header is the first record of its first range; record numbers
-    add the record counts of the file's earlier ranges. Only one row per file
-    and one per range are aggregated and joined back, so a single huge file
-    is read by as many tasks as it has ranges. Needs files without line ends
-    inside quoted fields.
-    """
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    rows = wide.select(_PATH, _BLOCK, fields.alias("_fields"), F.monotonically_increasing_id().alias("_pos"))
-    headers = (
-        rows.where(F.col(_BLOCK) == 0)
-        .groupBy(_PATH)
-        .agg(F.min_by("_fields", "_pos").alias("_header"))
-    )
-    ranges = rows.groupBy(_PATH, _BLOCK).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(_PATH).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = rows.join(ranges, [_PATH, _BLOCK]).join(headers, _PATH).withColumn(
-        "record_number", (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long")
-    )
-    required = F.array(*[F.lit(n) for n in S.CSV_HEADER_NAMES])
-    # The header array is padded with nulls, so a name it lacks tests null, not false.
-    missing = F.filter(required, lambda r: ~F.coalesce(F.array_contains(F.col("_header"), r), F.lit(False)))
-    picked = [
-        F.get(F.col("_fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1).alias(col)
-        for name, col in zip(S.CSV_HEADER_NAMES, S.CURATED_INPUT_COLUMNS)
-    ]
-    data = numbered.where((F.col("record_number") > 0) & (F.size(missing) == 0)).select(
-        _PATH, "record_number", F.lit(False).alias("rejected"),
-        F.lit(None).cast("array<string>").alias("missing_columns"), *picked,
-    )
-    rejected = headers.where(F.size(missing) > 0).select(
-        _PATH, F.lit(None).cast("long").alias("record_number"), F.lit(True).alias("rejected"),
-        missing.alias("missing_columns"), *[F.lit(None).cast("string").alias(c) for c in S.CURATED_INPUT_COLUMNS],
-    )
-    return data.unionByName(rejected)
-
-
-def _file_runs(paths: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and end of each stretch of rows from one file."""
-    start = 0
-    for end in pc.run_end_encode(paths).run_ends.to_pylist():
-        yield start, end
-        start = end
-
+def place_by_header(ranges: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """Data records of CSV file ranges with the 13 needed columns, plus rejected files.
 
-def _header_resolver(
-    names: Sequence[str], outputs: Sequence[str], all_needed: bool, optional: Sequence[str]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The per-partition step mapping each file's fields through its own header.
-
-    Values stay in Arrow: an output column is a slice of the field it comes from.
+    A row with ``rejected`` true stands for a file whose header lacks needed
+    columns (listed in ``missing_columns``); its records give no rows. The
+    ``optional`` columns are found ignoring case, and null where a file lacks
+    them, as are cells beyond the end of a short record.
     """
-    schema = _resolved_fields([*outputs, *optional])
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, positions, record = None, None, 0
-        for batch in batches:
-            paths = batch.column(_PATH)
-            fields = [c for name, c in zip(batch.schema.names, batch.columns) if name != _PATH]
-            for start, end in _file_runs(paths):
-                if paths[start].as_py() != path:
-                    path, record = paths[start].as_py(), 0
-                    header = [f[start].as_py() for f in fields]
-                    missing = [n for n in names if n not in header] if all_needed else []
-                    folded = [h and h.lower() for h in header]
-                    places = [header.index(n) if n in header else None for n in names]
-                    places += [folded.index(n.lower()) if n.lower() in folded else None for n in optional]
-                    positions = None if missing else places
-                    start += 1
-                    if missing:
-                        rejected = {_PATH: path, "rejected": True, "missing_columns": missing}
-                        yield pa.RecordBatch.from_pylist([rejected], schema=schema)
-                n = end - start
-                if positions is None or n == 0:
-                    continue
+    schema = _placed_fields([*S.CURATED_INPUT_COLUMNS, *optional])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, number, header, records in parsed_ranges(batches):
+            missing = [name for name in S.CSV_HEADER_NAMES if name not in header]
+            if missing:
+                if number == 0:
+                    yield pa.RecordBatch.from_pylist([{_PATH: path, "rejected": True, "missing_columns": missing}], schema=schema)
+                continue
+            folded = [name.lower() for name in header]
+            places = [header.index(name) for name in S.CSV_HEADER_NAMES]
+            places += [folded.index(name.lower()) if name.lower() in folded else None for name in optional]
+            if number == 0:
+                next(records, None)
+                number = 1
+            while chunk := list(islice(records, BATCH_RECORDS)):
+                # The header fixes the least number of columns, whatever the records hold.
+                cells = list(zip_longest(header, *chunk))
+                n = len(chunk)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        paths.slice(start, n),
-                        pa.array(range(record + 1, record + n + 1), pa.int64()),
-                        pa.repeat(False, n),
+                        pa.repeat(path, n), pa.array(range(number, number + n), pa.int64()), pa.repeat(False, n),
                         pa.nulls(n, pa.list_(pa.string())),
-                        *[pa.nulls(n, pa.string()) if i is None else fields[i].slice(start, n) for i in positions],
+                        *(pa.nulls(n, pa.string()) if at is None else pa.array(cells[at][1:], pa.string()) for at in places),
                     ],
                     schema=schema,
                 )
-                record += n
+                number += n
 
-    return resolve
+    return ranges.mapInArrow(place, from_arrow_schema(schema))
 
 
-def resolve_headers(
-    wide: DataFrame,
-    names: Sequence[str] = tuple(S.CSV_HEADER_NAMES),
-    outputs: Sequence[str] = tuple(S.CURATED_INPUT_COLUMNS),
-    all_needed: bool = True,
-    optional: Sequence[str] = (),
-) -> DataFrame:
-    """Data records with the fields called ``names`` in their file's header, plus rejected files.
-
-    A row with ``rejected`` true stands for a file whose header lacks needed
-    columns (listed in ``missing_columns``); its records give no rows. With
-    ``all_needed`` false no file is rejected, and a column it lacks is null. The
-    ``optional`` columns are found ignoring case, and null where a file lacks them.
-    """
-    resolver = _header_resolver(names, outputs, all_needed, optional)
-    return wide.mapInArrow(resolver, from_arrow_schema(_resolved_fields([*outputs, *optional])))
-
-
-def with_source_key(resolved: DataFrame, folder_uri: str, key_map: DataFrame | None = None) -> DataFrame:
+def with_source_key(records: DataFrame, folder_uri: str, key_map: DataFrame | None = None) -> DataFrame:
     """Attach each row's object key: the file's path below the folder, or its mapped key.
 
     ``key_map`` (file_name, object_key) maps stored names back to object keys
     when the store's keys could not be used as file names as they are.
     """
     prefix = _URI_SCHEME.sub("", folder_uri).rstrip("/") + "/"
-    path = F.regexp_replace(decode_path_uri(_PATH), _URI_SCHEME.pattern, "")
+    path = F.regexp_replace(_PATH, _URI_SCHEME.pattern, "")
     relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
-    named = resolved.withColumn("_file_name", relative)
+    named = records.withColumn("_file_name", relative)
     if key_map is None:
         return named.withColumn(S.SOURCE_KEY, F.col("_file_name")).drop("_file_name", _PATH)
     mapped = named.join(key_map.withColumnRenamed("file_name", "_file_name"), "_file_name", "left")
@@ -296,31 +158,23 @@ def read_landed_records(
     spark: SparkSession,
     folder: str,
     key_map: DataFrame | None = None,
-    max_columns: int | None = None,
-    multi_line: bool = True,
+    files: Sequence[str] | None = None,
+    optional: Sequence[str] = (),
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Header-resolved records of every landed ``*.csv`` file below ``folder`` (batch).
+    """Records of every landed ``*.csv`` file below ``folder``, or of the given ``files`` in it, by header name.
 
-    ``max_columns`` is by default the width of the widest header.
-    ``multi_line`` (the default) allows line ends inside quoted fields and
-    reads each file in one task. Set it false for files known to have none, so
-    that large files are split over many tasks.
+    Files larger than ``range_bytes`` are read by one task for each such range.
     """
-    max_columns = max_columns or widest_header(spark, folder)
-    wide = read_wide(spark, folder, max_columns, multi_line=multi_line)
-    resolved = resolve_headers(wide) if multi_line else resolve_headers_split(wide, max_columns)
-    return with_source_key(resolved, qualified_uri(spark, folder), key_map)
+    placed = place_by_header(file_ranges(spark, files or folder, range_bytes), optional)
+    return with_source_key(placed, qualified_uri(spark, folder), key_map)
 
 
 def read_provider_csv(
-    spark: SparkSession,
-    folder: str,
-    key_map: DataFrame | None = None,
-    max_columns: int | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, folder: str, key_map: DataFrame | None = None, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Landed provider rows: the 13 needed columns by header name, raw types, source key."""
-    return typed_rows(read_landed_records(spark, folder, key_map, max_columns, multi_line))
+    return typed_rows(read_landed_records(spark, folder, key_map, range_bytes=range_bytes))
 
 
 def read_raw_rows(spark: SparkSession, folder: str, key_map: DataFrame | None = None) -> DataFrame:
@@ -330,13 +184,15 @@ def read_raw_rows(spark: SparkSession, folder: str, key_map: DataFrame | None =
     others are found ignoring case; a column that a file lacks is null.
     """
     others = [c for c in S.RAW_COLUMNS if c not in (*S.CURATED_INPUT_COLUMNS, S.SOURCE_KEY)]
-    wide = read_wide(spark, folder, widest_header(spark, folder))
-    records = with_source_key(resolve_headers(wide, optional=others), qualified_uri(spark, folder), key_map)
-    return typed_rows(records, S.RAW_COLUMNS)
+    return typed_rows(read_landed_records(spark, folder, key_map, optional=others), S.RAW_COLUMNS)
 
 
 def scan_landed_files(
-    spark: SparkSession, folder: str, report_path: str, key_map: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    report_path: str,
+    key_map: DataFrame | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Landed provider rows as :func:`read_provider_csv` gives them, with reports on what could not be read.
 
@@ -344,43 +200,70 @@ def scan_landed_files(
     it, ``rejected`` lists the files that lack needed columns, ``quarantine``
     the numeric fields that hold no number.
     """
-    read_landed_records(spark, folder, key_map).write.mode("overwrite").parquet(f"{report_path}/records")
+    read_landed_records(spark, folder, key_map, files).write.mode("overwrite").parquet(f"{report_path}/records")
     records = spark.read.parquet(f"{report_path}/records")
     rejected_files(records).write.mode("overwrite").parquet(f"{report_path}/rejected")
     bad_fields(records).write.mode("overwrite").parquet(f"{report_path}/quarantine")
     return typed_rows(records)
 
 
+# What the values of a column are at most: nothing, whole numbers, numbers, or other text.
+_KINDS = ["string", "bigint", "double", "string"]
+_INFERRED = pa.schema(
+    [("layout", pa.int64()), ("cells", pa.list_(pa.string())), ("names", pa.list_(pa.string())), ("kinds", pa.list_(pa.int32()))]
+)
+
+
+def _kind(values: Sequence[str | None]) -> int:
+    """The place in _KINDS of a column's values. Whole numbers have up to 18 digits, so that each fits."""
+    filled = pa.array([v for v in values if v is not None and v not in S.CSV_NULL_TOKENS], pa.string())
+    if not len(filled):
+        return 0
+    if pc.all(pc.match_substring_regex(filled, "^[+-]?[0-9]{1,18}$")).as_py():
+        return 1
+    return 2 if pc.all(pc.match_substring_regex(filled, DECIMAL_PATTERN)).as_py() else 3
+
+
+def _with_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of every data record, and for each range a row with its header and what its columns hold."""
+    for _, number, header, records in parsed_ranges(batches):
+        layout = int.from_bytes(hashlib.md5(repr(header).encode()).digest()[:8], "big", signed=True)
+        if number == 0:
+            next(records, None)
+        kinds = [0] * len(header)
+        while chunk := list(islice(records, BATCH_RECORDS)):
+            kinds = [max(kind, _kind(column[1:])) for kind, column in zip(kinds, zip_longest(header, *chunk))]
+            yield pa.RecordBatch.from_pydict({"layout": [layout] * len(chunk), "cells": chunk, "names": [None] * len(chunk), "kinds": [None] * len(chunk)}, _INFERRED)
+        yield pa.RecordBatch.from_pylist([{"layout": layout, "names": header, "kinds": kinds}], _INFERRED)
+
+
 def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Exploratory read: every column that any file names, with types inferred from the data.
 
-    Fields are placed by their own file's header; a column the file lacks is
+    Cells are placed by their own file's header; a column the file lacks is
     null, and so are the texts used for missing values. A column is ``bigint``
     or ``double`` if all its values are such numbers, else text. Columns come
     in alphabetical order; names that differ only in case get a numbered suffix.
+
+    One parse stores the records and what each range's columns hold; the types
+    are the greatest kinds over all ranges.
     """
-    headers = [r["header"] for r in header_lines(spark, folder).select("header").distinct().collect()]
-    layouts = list(csv.reader(headers))
-    names = sorted({name for layout in layouts for name in layout if name})
-    if not names:
+    stored = run_dir(spark, "inferred")
+    file_ranges(spark, folder).mapInArrow(_with_kinds, from_arrow_schema(_INFERRED)).write.parquet(stored)
+    parsed = spark.read.parquet(stored)
+    headers = parsed.where("names is not null").select("layout", "names", "kinds")
+    kinds = headers.select(F.inline(F.arrays_zip("names", "kinds"))).where("names != ''").groupBy("names").agg(F.max("kinds"))
+    # One row for each column of the result.
+    found = sorted(map(tuple, kinds.collect()))
+    if not found:
         return spark.createDataFrame([], T.StructType([]))
-    seen = Counter()
-    outputs = []
-    for name in names:
+    wanted = F.array(*(F.lit(name) for name, _ in found))
+    places = headers.dropDuplicates(["layout"]).select("layout", F.transform(wanted, lambda n: F.array_position("names", n).cast("int")).alias("places"))
+    rows = parsed.where("cells is not null").select("layout", "cells").join(places, "layout")
+    seen, columns = Counter(), []
+    for i, (name, kind) in enumerate(found):
         seen[name.lower()] += 1
-        outputs.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
-    # Positional columns for the work in between, as a header may hold any name.
-    columns = [f"_f{i}" for i in range(len(names))]
-    texts = resolve_headers(read_wide(spark, folder, max(map(len, layouts))), names, columns, all_needed=False)
-    values = texts.select(*[F.when(~is_null_token(F.col(c)), F.col(c)).alias(c) for c in columns])
-    kinds = values.agg(
-        *[
-            F.struct(
-                F.bool_and(integer_text(F.col(c)) & F.col(c).try_cast("long").isNotNull()).alias("bigint"),
-                F.bool_and(decimal_text(F.col(c))).alias("double"),
-            ).alias(c)
-            for c in columns
-        ]
-    ).first()
-    types = ["bigint" if kinds[c]["bigint"] else "double" if kinds[c]["double"] else "string" for c in columns]
-    return values.select(*[F.col(c).try_cast(t).alias(o) for c, t, o in zip(columns, types, outputs)])
+        output = name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}"
+        value = F.get("cells", F.col("places")[i] - 1)
+        columns.append(F.when(~is_null_token(value), value).try_cast(_KINDS[kind]).alias(output))
+    return rows.select(columns)

@@ -1,7 +1,8 @@
 """Incremental loads into the state-partitioned processed table.
 
-Both loads use Spark's Parquet file sink, which commits each micro-batch
-through its own log, so a restart after a failure never writes a file twice.
+A restart after a failure repeats at most one micro-batch, and neither load
+then writes a row twice: landed files go to a folder for each micro-batch,
+validated ones through the log of Spark's Parquet file sink.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from claimscope.operators.arrivals import PASSED, parse_arrival_events, with_ver
 from claimscope.operators.cleaning import curate
 from claimscope.session import run_dir
 from claimscope.sources import landed_csv as L
-from claimscope.sources.processed import read_partitioned
+from claimscope.sources.csv_ranges import FILE_OPTIONS, FILE_SCHEMA, glob_escaped
+from claimscope.sources.processed import read_partitioned, write_partitioned
 from claimscope.sources.tables import stream_location
 from claimscope.streaming.arrivals import event_stream
-from claimscope.streaming.sinks import run_to_end
-
+from claimscope.streaming.sinks import BATCH, run_to_end
 
+# Most new files one micro-batch of a landing stream takes on.
+MAX_FILES_PER_TRIGGER = 1000
 # Shuffle partitions for each task that one state's rows may be spread over in a micro-batch.
 PARTITIONS_PER_FANOUT = 16
 
@@ -49,47 +52,45 @@ def _processed_sink(rows: DataFrame, processed_path: str, checkpoint: str):
     )
 
 
-def csv_ingest_queries(
+def csv_ingest_query(
     spark: SparkSession,
     landing_folder: str,
     processed_path: str,
-    rejected_path: str,
-    checkpoint_root: str,
+    report_path: str,
+    checkpoint: str,
     key_map: DataFrame | None = None,
-    max_columns: int | None = None,
 ):
-    """Start the CSV ingest: each new ``*.csv`` file's rows curated and appended once.
-
-    Files whose header lacks needed columns are skipped and listed under
-    ``rejected_path`` by a second query on the same files. ``max_columns`` is by
-    default the width of the widest header now in the folder.
+    """Start the CSV ingest: each new ``*.csv`` file is parsed once, its rows curated and appended once.
+
+    The stream is one of files. Each micro-batch loads its new files as a batch
+    job does and writes them to a folder of its own in the processed table,
+    partitioned by state. A batch that is repeated after a stop replaces that
+    folder, so it neither loses nor doubles rows. Below ``report_path``, each
+    batch has its ``rejected`` files, which lack needed columns, and the values
+    that could not be read, in ``quarantine``.
     """
-    uri = L.qualified_uri(spark, landing_folder)
-    max_columns = max_columns or L.widest_header(spark, landing_folder)
 
-    def records():
-        wide = L.read_wide(spark, landing_folder, max_columns, stream=True)
-        return L.with_source_key(L.resolve_headers(wide), uri, key_map)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # At most MAX_FILES_PER_TRIGGER names.
+        files = [glob_escaped(row.path) for row in batch.select("path").collect()]
+        if files:
+            session = batch.sparkSession
+            rows = L.scan_landed_files(session, landing_folder, f"{report_path}/{BATCH}={batch_id}", key_map, files)
+            write_partitioned(curate(rows), f"{processed_path}/{BATCH}={batch_id}", mode="overwrite")
 
-    rows = curate(L.typed_rows(records()))
-    loaded = _processed_sink(rows, processed_path, f"{checkpoint_root}/rows")
-    rejected = (
-        L.rejected_files(records())
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_root}/rejected")
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS, maxFilesPerTrigger=MAX_FILES_PER_TRIGGER)
+    return (
+        files.load(landing_folder).select("path")
+        .writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(rejected_path)
+        .start()
     )
-    return loaded, rejected
 
 
 def stream_ingest_folder(spark: SparkSession, landing_folder: str, root: str, key_map: DataFrame | None = None) -> DataFrame:
     """Ingest a landing folder to its end and return the processed table read back."""
-    loaded, rejected = csv_ingest_queries(
-        spark, landing_folder, f"{root}/processed", f"{root}/rejected", f"{root}/checkpoint", key_map
-    )
-    run_to_end(loaded)
-    run_to_end(rejected)
+    run_to_end(csv_ingest_query(spark, landing_folder, f"{root}/processed", f"{root}/reports", f"{root}/checkpoint", key_map))
     return read_partitioned(spark, f"{root}/processed")
 
 
