@@ -4,10 +4,10 @@ Exact quantiles interpolate linearly between ranks, as pandas and
 ``percentile`` do: sort the n values, h = (n-1)q, and take
 x[floor h] + (h - floor h)(x[ceil h] - x[floor h]).
 
-Equal values are counted first, map-side, so a value that fills half the table
-is one row per task. The distinct values are then kept in ordered pieces; the
-pieces' row counts tell which few of them hold the wanted ranks, and only
-those are sorted.
+A first pass makes a small mergeable sketch, which tells between which two values
+each quantile must lie. A second pass counts the values within these brackets
+one by one and all others together. So two scans find any quantile, and only
+counts of the few values near it are shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -17,58 +17,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.pieces import PIECE, ordered_pieces
+# The sketch's ranks are off by at most one in so many rows.
+SKETCH_ACCURACY = 10_000
+# Half the width of a bracket, in units of that error.
+BRACKET_MARGIN = 3
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of ``value`` for each group, one row per group and q.
 
-    Null values are left out; groups without values give no row. Columns:
-    the group columns, ``q``, ``n`` (values counted) and ``value``.
+    Null and NaN values are left out; groups without values give no row.
+    Columns: the group columns, ``q``, ``n`` (values counted) and ``value``.
     """
     groups = list(group_cols)
-    with ordered_pieces(_value_counts(df, value, groups), *groups, "_v") as pieces:
-        return _interpolated(pieces, groups, qs).checkpoint(eager=True)
-
-
-def _value_counts(df: DataFrame, value: str, groups: list[str]) -> DataFrame:
-    values = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    return values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
-
-
-def _wanted_pieces(pieces: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
-    """The pieces that hold wanted ranks: ``_start`` is the piece's first rank in its group.
-
-    Sees at most one row per piece and group. ``_ranks`` lists the 0-based
-    ranks on both sides of each h = (n-1)q that fall into the piece.
-    """
-    group = Window.partitionBy(*groups)
-    earlier = group.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.groupBy(*groups, PIECE).agg(F.sum("_n").alias("_size")).select(
-        "*",
-        F.sum("_size").over(group).alias("n"),
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
+    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = BRACKET_MARGIN / SKETCH_ACCURACY
+    ends = [min(1.0, max(0.0, q + side)) for q in qs for side in (-margin, margin)]
+    sketch = F.percentile_approx("_v", ends, SKETCH_ACCURACY)
+    brackets = values.groupBy(*groups).agg(F.count("*").alias("n"), sketch.alias("_ends"))
+    brackets = brackets.select(*[F.col(c).alias(f"_g_{c}") for c in groups], "n", "_ends")
+    same = F.lit(True)
+    for c in groups:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    pairs = [(F.col("_ends")[i], F.col("_ends")[i + 1]) for i in range(0, len(ends), 2)]
+    inside = F.lit(False)
+    for low, high in pairs:
+        inside = inside | F.col("_v").between(low, high)
+    # A value outside all brackets only matters as one above the nearest bracket below it.
+    below = F.array_max(F.array(*(F.when(F.col("_v") > high, high) for _, high in pairs)))
+    counted = (
+        values.join(brackets, same)
+        .groupBy(*groups, "n", F.when(inside, F.col("_v")).otherwise(below).alias("_v"), (~inside).alias("_between"))
+        .agg(F.count("*").alias("_n"))
     )
+    through = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_v", "_between"))
     around = [
         F.struct(F.lit(float(q)).alias("q"), h.alias("h"), side(h).cast("long").alias("k"))
         for q in qs
         for h in [(F.col("n") - 1) * F.lit(float(q))]
         for side in (F.floor, F.ceil)
     ]
-    here = F.filter(F.array(*around), lambda r: (r.k >= F.col("_start")) & (r.k < F.col("_start") + F.col("_size")))
-    return placed.withColumn("_ranks", here).where(F.size("_ranks") > 0).drop("_size")
-
-
-def _interpolated(pieces: DataFrame, groups: list[str], qs: Sequence[float]) -> DataFrame:
-    wanted = _wanted_pieces(pieces, groups, qs)
-    wanted = wanted.select(*[F.col(c).alias(f"_w_{c}") for c in [*groups, PIECE]], "n", "_start", "_ranks")
-    same = F.lit(True)
-    for c in [*groups, PIECE]:
-        same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
-    through = F.sum("_n").over(Window.partitionBy(PIECE, *groups).orderBy("_v"))
-    ranked = pieces.join(wanted, same).withColumn("_end", F.col("_start") + through)
-    hit = F.filter("_ranks", lambda r: (r.k < F.col("_end")) & (r.k >= F.col("_end") - F.col("_n")))
-    picked = ranked.select(*groups, "n", "_v", F.explode(hit).alias("_r"))
+    ranked = counted.withColumn("_end", through)
+    hit = F.filter(F.array(*around), lambda r: (r.k < F.col("_end")) & (r.k >= F.col("_end") - F.col("_n")))
+    exact = F.when(F.col("_between"), F.raise_error(F.lit("a quantile lies outside the bracket of its sketch"))).otherwise(F.col("_v"))
+    picked = ranked.select(*groups, "n", "_v", "_between", F.explode(hit).alias("_r")).withColumn("_v", exact)
     both = picked.groupBy(*groups, "n", "_r.q", "_r.h").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     part = F.col("h") - F.floor("h")
     return both.select(*groups, "q", "n", (F.col("_lo") + part * (F.col("_hi") - F.col("_lo"))).alias("value"))
@@ -76,8 +68,7 @@ def _interpolated(pieces: DataFrame, groups: list[str], qs: Sequence[float]) ->
 
 def exact_quantile_value(df: DataFrame, value: str, q: float) -> float | None:
     """One exact quantile as a Python number, for use as a literal threshold."""
-    with ordered_pieces(_value_counts(df, value, []), "_v") as pieces:
-        rows = _interpolated(pieces, [], [q]).select("value").collect()
+    rows = exact_quantiles(df, value, [q]).select("value").collect()
     return rows[0]["value"] if rows else None
 
 
