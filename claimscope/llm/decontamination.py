@@ -42,30 +42,26 @@ def sketch_size(n: int, percent: int) -> int:
     return min(n, largest * (100 - percent) // 100 + 1)
 
 
-class ItemBlock:
-    """Items of one block: their shingle sets, and an index from sketch hashes to items."""
+class ItemIndex:
+    """The shingle sets of items that are searched with shingles of k words, and an index from sketch hashes to items."""
 
-    def __init__(self, ids: list, texts: pa.Array, k: int, percent: int):
-        shingles, ends = shingle_hashes(*word_hashes(texts), k)
-        sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-        filled = [i for i, s in enumerate(sets) if len(s)]
-        self.ids, self.sets, self.percent, self.k = [ids[i] for i in filled], [sets[i] for i in filled], percent, k
-        sketches = [s[: sketch_size(len(s), percent)] for s in self.sets]
-        keys = np.concatenate([np.zeros(0, _U), *sketches])
+    def __init__(self, ids: list, sets: list[np.ndarray], k: int, percent: int):
+        self.ids, self.sets, self.percent, self.k = ids, sets, percent, k
+        sketches = [s[: sketch_size(len(s), percent)] for s in sets]
+        keys = np.concatenate(sketches)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners = keys[order], np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])[order]
         self.possible = np.zeros(1 << _FILTER_BITS, bool)
         self.possible[self.keys >> _U(64 - _FILTER_BITS)] = True
 
-    def contained(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text the items it contains."""
-        shingles, ends = shingle_hashes(*word_hashes(texts), self.k)
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
+    def add_contained(self, words: np.ndarray, bounds: np.ndarray, found: list[list[dict]]) -> None:
+        """Add to `found` the items that each text of hashed words contains."""
+        shingles, ends = shingle_hashes(words, bounds, self.k)
         at = np.flatnonzero(self.possible[shingles >> _U(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, shingles[at], side=side) for side in ("left", "right"))
         at, low, high = at[high > low], low[high > low], high[high > low]
         if not len(at):
-            return found
+            return
         n = high - low
         owners = self.owners[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
         pairs = np.unique(np.stack([np.repeat(np.searchsorted(ends, at, side="right") - 1, n), owners]), axis=1)
@@ -77,6 +73,27 @@ class ItemBlock:
                 shared = int((mine[place] == item).sum())
                 if 100 * shared >= self.percent * len(item):
                     found[text].append({"item": self.ids[i], "shared": shared, "n_shingles": len(item)})
+
+
+class ItemBlock:
+    """Items of one block. Those of fewer than k words are searched with shingles of their own length."""
+
+    def __init__(self, ids: list, texts: pa.Array, k: int, percent: int):
+        words, bounds = word_hashes(texts)
+        lengths = np.minimum(np.diff(bounds), k)
+        self.indexes = []
+        for length in np.unique(lengths[lengths > 0]):
+            shingles, ends = shingle_hashes(words, bounds, int(length))
+            chosen = np.flatnonzero(lengths == length)
+            sets = [np.unique(shingles[ends[i] : ends[i + 1]]) for i in chosen]
+            self.indexes.append(ItemIndex([ids[i] for i in chosen], sets, int(length), percent))
+
+    def contained(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text the items it contains."""
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        words, bounds = word_hashes(texts)
+        for index in self.indexes:
+            index.add_contained(words, bounds, found)
         return found
 
 
@@ -94,7 +111,7 @@ def contained_items(items: DataFrame, id_column: str, text_column: str, k: int =
 
     A text contains an item if it holds at least `percent` hundredths of the
     item's distinct k-word shingles; A-Z count as a-z. An item of fewer than k
-    words is one shingle and is only found in texts that consist of it. Items
+    words is one shingle, found wherever its words follow one another. Items
     without words are found nowhere; null and blank texts contain nothing.
     Repeated items are each reported; without items every array is empty.
     """

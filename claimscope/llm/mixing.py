@@ -67,20 +67,20 @@ def mix(
     most: float = 2.0,
     seed: int = 17,
 ) -> DataFrame:
-    """Add `size`, `source_size`, `target` and `times` (how often the mix takes the row) to every row.
+    """Every row as the struct `row`, with `size`, `source_size`, `target` and `times`, how often the mix takes it.
 
     size: what a row counts against the budgets. weight: its quality, above 0.
     identity: columns that tell rows apart. They and the seed alone decide the
     draw, so reruns agree; rows that repeat all of them are taken or left
-    together. Columns of the four names are replaced. A source's taken sizes
-    miss its target by no more than about its largest row. Rows of size 0 cost
+    together. Its columns may have any names. A source's taken sizes miss its target by no more than about its largest row. Rows of size 0 cost
     nothing; a null source is a source of its own; an empty table stays empty.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) + 0.5) / F.lit(float(1 << 53))
     key = -F.log(uniform) / weight
     mark = F.struct(key.alias("key"), *identity)
     key_range = F.floor(F.log2(key) * RANGES_PER_DOUBLING)
-    drawn = docs.select(F.col(source).alias("source"), size.alias("size"), mark.alias("mark"), key_range.alias("range")).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), size.alias("size"), mark.alias("mark"), key_range.alias("range"))
+    drawn = rows.drop("row").checkpoint()
 
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("size")).checkpoint()
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
@@ -110,22 +110,18 @@ def mix(
         .checkpoint()
     )
 
-    inside = (key_range < F.col("plan.last_range")) | ((key_range == F.col("plan.last_range")) & (mark <= F.col("plan.last_mark")))
-    added = {
-        "size": size,
-        "source_size": F.col("plan.source_size"),
-        "target": F.col("plan.target"),
-        "times": (F.col("plan.epochs") + F.coalesce(inside, F.lit(False)).cast("int")).cast("int"),
-    }
-    kept = [docs[c] for c in docs.columns if c not in added]
-    return docs.join(lookup(plan), docs[source].eqNullSafe(F.col("plan_source"))).select(*kept, *(c.alias(name) for name, c in added.items()))
+    inside = (F.col("range") < F.col("plan.last_range")) | ((F.col("range") == F.col("plan.last_range")) & (F.col("mark") <= F.col("plan.last_mark")))
+    return rows.join(lookup(plan), of_source("plan_source")).select(
+        "row", "size", "plan.source_size", "plan.target",
+        (F.col("plan.epochs") + F.coalesce(inside, F.lit(False)).cast("int")).cast("int").alias("times"),
+    )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them: a document taken twice is there twice."""
     words = word_count(F.col("text"))
     mixed = mix(docs, "source", words, prose_weight(F.col("text"), words), ["doc_id"])
-    return mixed.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).where("times > 0").select(docs.columns)
+    return mixed.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +129,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     words = word_count(F.col("text"))
     mixed = mix(docs, "source", words, prose_weight(F.col("text"), words), ["doc_id"])
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "row.source")

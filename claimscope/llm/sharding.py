@@ -98,8 +98,12 @@ def hilbert_shards(docs: DataFrame, columns: Sequence[str], size: Column, n_shar
     """
     cell = [c.alias(f"_x{i}") for i, c in enumerate(coordinates(docs, columns))]
     axes = [f"_x{i}" for i in range(len(columns))]
-    rows = docs.drop("shard", "slot").select("*", *cell, size.cast("long").alias("_size"), F.xxhash64(*identity).alias("_draw"))
-    narrow = rows.select(*axes, "_size", "_draw", *identity).checkpoint()
+    marks = [F.col(c).alias(f"_id{i}") for i, c in enumerate(identity)]
+    rows = docs.select(
+        F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("row"),
+        *cell, size.cast("long").alias("_size"), F.xxhash64(*identity).alias("_draw"), *marks,
+    )
+    narrow = rows.drop("row").checkpoint()
 
     counts = narrow.groupBy(*axes).agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
     cells = counts.select(*axes, "_parts", hilbert_index([F.col(a) for a in axes]).alias("_curve")).checkpoint()
@@ -116,7 +120,7 @@ def hilbert_shards(docs: DataFrame, columns: Sequence[str], size: Column, n_shar
         )
         .checkpoint()
     )
-    inside = Window.partitionBy("_curve", "_part").orderBy(*identity, "_size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("_curve", "_part").orderBy(*(f"_id{i}" for i in range(len(identity))), "_size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def placed(frame: DataFrame) -> DataFrame:
         middle = F.col("_bytes_before") + F.sum("_size").over(inside) - F.col("_size") / 2
@@ -127,9 +131,7 @@ def hilbert_shards(docs: DataFrame, columns: Sequence[str], size: Column, n_shar
         )
 
     firsts = placed(narrow).groupBy("shard").agg(F.min("_place").alias("_first")).checkpoint()
-    return placed(rows).join(lookup(firsts), "shard").select(
-        *(c for c in docs.columns if c not in ("shard", "slot")), "shard", (F.col("_place") - F.col("_first")).alias("slot")
-    )
+    return placed(rows).join(lookup(firsts), "shard").select("row.*", "shard", (F.col("_place") - F.col("_first")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

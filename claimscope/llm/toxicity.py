@@ -1,5 +1,8 @@
 """Toxicity by two Kneser-Ney models of the beginnings of words, one of toxic and one of ordinary texts.
 
+A word ends at white space or ASCII punctuation; a longer one counts in pieces
+of ten bytes, so the whole text is read.
+
 Each model gives the next byte of a word from all its bytes before, so an
 expression counts whatever ending it carries. Both models fall back on the same
 continuation counts, taken over both classes, so what is rare in both says
@@ -20,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.joins import lookup
-from claimscope.llm.words import find_words, mix64, parts, prefix_hashes, text_bytes
+from claimscope.llm.words import WORD_CODES, find_words, mix64, parts, prefix_hashes, text_bytes
 
-#: Bytes of a word that are modelled.
+#: Bytes of a piece, the part of a word that is modelled together.
 LONGEST_PREFIX = 10
 #: What Kneser-Ney smoothing takes off every count and hands to the shared backoff.
 DISCOUNT = 0.75
@@ -34,6 +37,8 @@ TELLING = 4.0
 EVEN, STEEPNESS = 0.72, 3.0
 
 _U = np.uint64
+_CODES = WORD_CODES.copy()
+_CODES[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
 _COUNTS = "prefix long, parent long, last int, toxic long, ordinary long, marks long, more_marks long"
 
 
@@ -44,30 +49,46 @@ def _text_marks(hashes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     return [_U(1) << (texts >> _U(shift) & _U(63)) for shift in (0, 6)]
 
 
+def _word_pieces(data: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every piece of the words at `places`, and the word that each belongs to."""
+    gaps = np.flatnonzero(_CODES[data] == 0)
+    ends = np.append(gaps, len(data))[np.searchsorted(gaps, places)]
+    ends = np.minimum(ends, bounds[np.searchsorted(bounds, places, side="right")])
+    n = -(-(ends - places) // LONGEST_PREFIX)
+    word = np.repeat(np.arange(len(places)), n)
+    starts = places[word] + LONGEST_PREFIX * (np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n))
+    # A piece begins with a whole character.
+    for _ in range(3):
+        starts += data[np.minimum(starts, len(data) - 1)] >> 6 == 2
+    real = starts < ends[word]
+    return starts[real], word[real]
+
+
 def _count_prefixes(batches):
     """Word beginnings in batches of (text, toxic), counted by class, with the marks of the toxic texts that hold them."""
     for batch in (part for whole in batches for part in parts(whole, whole.column(0))):
         data, bounds = text_bytes(batch.column(0))
-        hashes, places = find_words(data, bounds)
+        hashes, places = find_words(data, bounds, _CODES)
         if not len(hashes):
             continue
         ends = np.searchsorted(places, bounds)
         toxic = np.repeat(np.asarray(batch.column(1)) == 1, np.diff(ends))
         _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-        prefixes = prefix_hashes(data, bounds, places[first], LONGEST_PREFIX)
-        parents = np.concatenate([np.zeros((len(first), 1), _U), prefixes[:, :-1]], axis=1)
-        last = data[np.minimum(places[first][:, None] + np.arange(LONGEST_PREFIX), len(data) - 1)]
+        starts, piece = _word_pieces(data, bounds, places[first])
+        prefixes = prefix_hashes(data, bounds, starts, LONGEST_PREFIX, _CODES)
+        parents = np.concatenate([np.zeros((len(starts), 1), _U), prefixes[:, :-1]], axis=1)
+        last = data[np.minimum(starts[:, None] + np.arange(LONGEST_PREFIX), len(data) - 1)]
         real = prefixes != 0
         keys, at, key = np.unique(prefixes[real], return_index=True, return_inverse=True)
         by_class = [
-            np.bincount(key, np.broadcast_to(np.bincount(word, chosen, len(first))[:, None], real.shape)[real]).astype(np.int64)
+            np.bincount(key, np.broadcast_to(np.bincount(word, chosen, len(first))[piece][:, None], real.shape)[real]).astype(np.int64)
             for chosen in (toxic, ~toxic)
         ]
         marks = []
         for of_text in _text_marks(hashes, ends):
             of_word, of_key = np.zeros(len(first), _U), np.zeros(len(keys), _U)
             np.bitwise_or.at(of_word, word[toxic], np.repeat(of_text, np.diff(ends))[toxic])
-            np.bitwise_or.at(of_key, key, np.broadcast_to(of_word[:, None], real.shape)[real])
+            np.bitwise_or.at(of_key, key, np.broadcast_to(of_word[piece][:, None], real.shape)[real])
             marks.append(of_key.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
@@ -131,15 +152,16 @@ def scorer(spark: SparkSession, model: DataFrame):
     def evidence_of(texts: pa.Array) -> np.ndarray:
         keys, steps = table.value
         data, bounds = text_bytes(texts)
-        hashes, places = find_words(data, bounds)
+        hashes, places = find_words(data, bounds, _CODES)
         ends = np.searchsorted(places, bounds)
         evidence = np.zeros(len(texts))
         if len(hashes) and len(keys):
             _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-            prefixes = prefix_hashes(data, bounds, places[first], LONGEST_PREFIX)
+            starts, piece = _word_pieces(data, bounds, places[first])
+            prefixes = prefix_hashes(data, bounds, starts, LONGEST_PREFIX, _CODES)
             at = np.minimum(np.searchsorted(keys, prefixes), len(keys) - 1)
             worth = np.where(keys[at] == prefixes, steps[at], 0).sum(axis=1)
-            telling = np.where(worth >= TELLING, worth, 0)[word]
+            telling = np.bincount(piece, np.where(worth >= TELLING, worth, 0), len(first))[word]
             total = np.concatenate([[0.0], np.cumsum(telling)])
             evidence = (total[ends[1:]] - total[ends[:-1]]) / np.sqrt(np.maximum(np.diff(ends), 1))
         return evidence

@@ -45,7 +45,8 @@ def _byte_codes() -> np.ndarray:
     return codes
 
 
-_CODES = _byte_codes()
+#: A number for each byte value; 0 separates words.
+WORD_CODES = _byte_codes()
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -82,7 +83,7 @@ def parts(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator[pa.Recor
         at = end
 
 
-def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def _pieces(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that end between two words or two texts."""
     at, end = int(bounds[0]), int(bounds[-1])
     while at < end:
@@ -93,22 +94,22 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
                 stop = text_end
             else:
                 text_end = int(bounds[np.searchsorted(bounds, stop, side="right")])
-                gaps = np.flatnonzero(_CODES[data[at:stop]] == 0)
+                gaps = np.flatnonzero(codes[data[at:stop]] == 0)
                 if len(gaps):
                     stop = at + int(gaps[-1]) + 1
                 else:
-                    gaps = np.flatnonzero(_CODES[data[stop:text_end]] == 0)
+                    gaps = np.flatnonzero(codes[data[stop:text_end]] == 0)
                     stop = stop + int(gaps[0]) + 1 if len(gaps) else text_end
         yield at, stop
         at = stop
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray = WORD_CODES) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of every text, and the place of its first byte."""
     hashes, places = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
-    for at, stop in _pieces(data, bounds):
-        codes = _CODES[data[at:stop]]
-        filled = codes != 0
+    for at, stop in _pieces(data, bounds, codes):
+        letters = codes[data[at:stop]]
+        filled = letters != 0
         begins = filled.copy()
         begins[1:] &= ~filled[:-1]
         first, last = np.searchsorted(bounds, [at, stop])
@@ -116,8 +117,8 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         begins[edges] = filled[edges]
         starts = np.flatnonzero(begins)
         if len(starts):
-            up, down = _power_tables(len(codes))
-            hashes.append(mix64(np.add.reduceat(codes * up[: len(codes)], starts) * down[starts]))
+            up, down = _power_tables(len(letters))
+            hashes.append(mix64(np.add.reduceat(letters * up[: len(letters)], starts) * down[starts]))
             places.append(starts + at)
     return np.concatenate(hashes), np.concatenate(places)
 
@@ -129,13 +130,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(places, bounds)
 
 
-def prefix_hashes(data: np.ndarray, bounds: np.ndarray, places: np.ndarray, longest: int) -> np.ndarray:
+def prefix_hashes(data: np.ndarray, bounds: np.ndarray, places: np.ndarray, longest: int, codes: np.ndarray = WORD_CODES) -> np.ndarray:
     """For each word its first 1, 2, ... `longest` bytes as hashes, one row per word; 0 beyond its end."""
     at = places[:, None] + np.arange(longest)
     inside = at < bounds[np.searchsorted(bounds, places, side="right")][:, None]
-    codes = np.where(inside, _CODES[data[np.minimum(at, len(data) - 1)]], _U(0))
-    inside = np.logical_and.accumulate(codes != 0, axis=1)
-    return np.where(inside, mix64(np.cumsum(codes * _power_tables(longest)[0][:longest], axis=1)), _U(0))
+    letters = np.where(inside, codes[data[np.minimum(at, len(data) - 1)]], _U(0))
+    inside = np.logical_and.accumulate(letters != 0, axis=1)
+    return np.where(inside, mix64(np.cumsum(letters * _power_tables(longest)[0][:longest], axis=1)), _U(0))
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -112,7 +112,7 @@ def test_mix_meets_targets_and_repeats(spark):
     sources = ["big"] * 7 + ["mid", "small", None]
     docs = frame(spark, texts, sources)
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).cast("long")
-    run = lambda: mixing.mix(docs, "source", size, F.lit(0.5), ["doc_id"]).orderBy("doc_id").collect()
+    run = lambda: mixing.mix(docs, "source", size, F.lit(0.5), ["doc_id"]).select("*", "row.source").orderBy("row.doc_id").collect()
     mixed = run()
     assert mixed == run()
     total, taken, target, own = 0, collections.Counter(), {}, {}
@@ -138,6 +138,33 @@ def test_benchmark_items_inside_long_documents(spark):
     assert found[1]["items"][0]["shared"] == 31
 
 
+def test_short_benchmark_items_equal_a_search_word_by_word(spark):
+    r = random.Random(8)
+    words = lambda n: " ".join(r.choice("abcd") for _ in range(n))
+    texts = [words(r.randrange(30)) for _ in range(60)]
+    items = list(enumerate(words(1 + i % 10) for i in range(60)))
+    search = decontamination.contained_items(spark.createDataFrame(items, "item_id int, text string"), "item_id", "text")
+    found = frame(spark, texts).select("doc_id", search(F.col("text"))["item"].alias("items")).orderBy("doc_id").collect()
+    for row, text in zip(found, texts):
+        expected = []
+        for i, item in items:
+            k = min(5, len(item.split()))
+            runs = lambda t: {tuple(t.split()[j : j + k]) for j in range(len(t.split()) - k + 1)}
+            if 100 * len(runs(item) & runs(text)) >= 80 * len(runs(item)):
+                expected.append(i)
+        assert sorted(row["items"]) == expected
+
+
+def test_columns_of_any_name_pass_through(spark):
+    taken = ["size", "time", "target", "times", "source_size", "plan", "row", "range", "mark", "_id", "_id0", "_size", "found_id", "id", "node"]
+    docs = frame(spark, [prose(i, 60) for i in range(30)]).drop("node", "size").select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in taken))
+    mixed = mixing.mixed_documents(near_dedup.without_near_duplicates(docs))
+    placed = sharding.shard_documents(mixed, 3)
+    assert mixed.columns == docs.columns and placed.columns == [*docs.columns, "shard", "slot"]
+    rows = placed.collect()
+    assert rows and all(row[c] == f"{c}{row.doc_id}" for row in rows for c in taken)
+
+
 @pytest.mark.parametrize("n", range(1, 200))
 def test_sketch_holds_one_more_than_an_item_may_miss(n):
     assert decontamination.sketch_size(n, 80) >= min(n, n * 20 // 100 + 1)
@@ -160,8 +187,9 @@ def test_words_of_one_toxic_text_and_its_copies_do_not_count(spark):
     toxic += [toxic[0] + " zeppelin zeppelin"] * 4
     rows = [*((t, 1) for t in toxic), *((prose(100 + i, 60), 0) for i in range(60))]
     score = toxicity.scorer(spark, toxicity.fit(spark.createDataFrame(rows, "text string, toxic int")))
-    tested = frame(spark, [prose(300, 30) + " zeppelin", prose(301, 30) + " grumblefoo"])
-    assert [r.score >= 0.7 for r in tested.select("doc_id", score("text").alias("score")).orderBy("doc_id").collect()] == [False, True]
+    hidden = [prose(301, 30) + f" {before}grumblefoo{after}" for before, after in (("", ""), ("?!" * 9, "!"), ("www.river/", "/x"), ("é" * 10, ""))]
+    tested = frame(spark, [prose(300, 30) + " zeppelin", *hidden])
+    assert [r.score >= 0.7 for r in tested.select("doc_id", score("text").alias("score")).orderBy("doc_id").collect()] == [False] + [True] * 4
 
 
 def test_license_notices(spark):
@@ -203,8 +231,11 @@ def test_quality_rejects_what_is_unlike_its_language(spark):
     r = random.Random(9)
     clean = [" ".join(r.choice(["the", "of", "and", "to", "in", "house", "river", "walking", "green"]) for _ in range(80)) for _ in range(40)]
     junk = " ".join(f"{w}%%%" for w in prose(5, 80).split())
-    judged = quality.judge(frame(spark, [*clean, junk])).orderBy("doc_id").collect()
-    assert [j.is_typical for j in judged] == [True] * 40 + [False]
+    texts = [*clean, junk, *(c.upper() for c in clean)]
+    judged = quality.judge(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [j.is_typical for j in judged] == [True] * 40 + [False] + [True] * 40
+    other = frame(spark, [junk, *clean]).withColumn("lang", F.when(F.col("doc_id") == 0, "ru").otherwise(F.col("lang")))
+    assert quality.judge(other).where("doc_id = 0").first().is_typical
 
 
 def test_only_maximal_conversations_stay(spark):
