@@ -69,6 +69,13 @@ PARTITIONED_READ_BACK_SQL = (
 SELECT * REPLACE (NULLIF(rndrng_prvdr_state_abrvtn, '') AS rndrng_prvdr_state_abrvtn) FROM curated"""
 )
 
+# The same after a CSV file, in which the texts for a missing value read as null, as does NaN.
+RELEASE_READ_BACK_SQL = f"""
+SELECT * REPLACE (
+  {", ".join(f"CASE WHEN {c} NOT IN ('', 'NA', 'NULL', 'NaN') THEN {c} END AS {c}" for c in ("rndrng_prvdr_last_org_name", "rndrng_prvdr_type", "rndrng_prvdr_state_abrvtn"))},
+  {", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in ("tot_mdcr_pymt_amt", "tot_sbmtd_chrg", "tot_mdcr_alowd_amt"))}
+) FROM ({PARTITIONED_READ_BACK_SQL}) AS stored"""
+
 CLEANED_CTE = (
     FILLED_ALL_CTE
     + """,

@@ -10,8 +10,9 @@ from claimscope.functions import cents, cents_to_dollars
 from claimscope.operators.arrivals import LOADED, file_outcomes
 from claimscope.operators.cleaning import curate
 from claimscope.plans.curation import curate_job
-from claimscope.sources.landed_csv import read_raw_rows, scan_landed_files
-from claimscope.sources.processed import write_partitioned
+from claimscope.sources.csv_ranges import RANGE_BYTES, csv_headers
+from claimscope.sources.landed_csv import read_provider_csv, read_raw_rows, scan_landed_files
+from claimscope.sources.processed import read_partitioned, write_partitioned
 from claimscope.sources.tables import catalog_scan, register_raw_table
 
 
@@ -50,6 +51,21 @@ def load_landing_folder(
     )
 
 
+def load_release(spark: SparkSession, path: str, processed_path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Curate the provider rows of one large CSV file, append them by state, and return the table read back.
+
+    The file is read by one task for each ``range_bytes`` of it, wherever quoted
+    fields span lines. A file that is empty or lacks a needed column raises a
+    ValueError before anything is appended.
+    """
+    header = csv_headers(spark, path).first()
+    missing = [name for name in S.CSV_HEADER_NAMES if header is None or name not in header.names]
+    if missing:
+        raise ValueError(f"{path} lacks needed columns: {', '.join(missing)}")
+    write_partitioned(curate(read_provider_csv(spark, path, range_bytes=range_bytes)), processed_path)
+    return read_partitioned(spark, processed_path)
+
+
 def catalog_landing_folder(
     spark: SparkSession,
     folder: str,

@@ -154,6 +154,20 @@ def parsed_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int,
             yield path.as_py(), before.as_py(), names, records(_ended(data).decode("utf-8", "replace"))
 
 
+def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path, names) of each ``*.csv`` file that is not empty. Only the start of a file is read."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                with _open(path) as file:
+                    names = next(records(_ended(_header(file.readline(), file)).decode("utf-8", "replace")), [""])
+                yield pa.RecordBatch.from_pylist([{"path": path, "names": names}])
+
+    files = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(paths)
+    return files.where("length > 0").select("path").mapInArrow(read, "path string, names array<string>")
+
+
 def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

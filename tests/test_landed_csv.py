@@ -12,6 +12,7 @@ import pytest
 
 from claimscope import schema as S
 from claimscope.operators.arrivals import check_csv_headers
+from claimscope.plans.landing import load_release
 from claimscope.session import run_dir
 from claimscope.sources.landed_csv import (
     bad_fields, read_csv_inferred, read_landed_records, read_provider_csv, rejected_files, scan_landed_files,
@@ -157,3 +158,11 @@ def test_a_wider_file_loads_as_a_stream_and_a_repeated_batch_adds_nothing(spark)
         os.remove(os.path.join(commits, name))
     assert stream_ingest_folder(spark, folder, root).count() == 2
     assert [r.source_key for r in spark.read.parquet(f"{root}/reports/*/rejected").collect()] == ["short.csv"]
+
+
+def test_a_release_without_a_needed_column_is_refused(spark):
+    folder = _written(spark, {"release.csv": _line(HEADER[:-1]) + "\n" + _line(map(str, range(12))) + "\n"})
+    processed = run_dir(spark, "refused")
+    with pytest.raises(ValueError, match=HEADER[-1]):
+        load_release(spark, folder, processed)
+    assert not os.path.exists(processed.replace("file:", ""))
