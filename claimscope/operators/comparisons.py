@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.functions import average_cents, cents, cents_to_dollars, nan_to_null
+from claimscope.operators.pieces import PIECE, ordered_pieces
 
 #: Expected costs below this many dollars give no ratio.
 LEAST_EXPECTED_COST = 0.01
@@ -115,3 +116,45 @@ def risk_adjusted_cost(providers: DataFrame) -> DataFrame:
     return deviations.withColumn("expected_cost", expected).select(
         S.NPI, S.SPECIALTY, "cost", "expected_cost", ratio.alias("cost_ratio")
     )
+
+
+def payment_concentration(providers: DataFrame, key: str = S.SPECIALTY) -> DataFrame:
+    """Providers, total payment, the shares of the top 1% and 10%, and the Gini coefficient for every value of ``key``.
+
+    Takes providers with a payment of 0 or more. The top are rounded up to
+    whole providers. Shares and coefficient are null where nothing was paid.
+
+    Equal payments are counted first. A payment's rank comes from its place in
+    an ordered piece and the counts of earlier pieces, so a group of any size is
+    ranked by many tasks.
+    """
+    payments = providers.where(nan_to_null(S.PAYMENT) >= 0).groupBy(key, F.col(S.PAYMENT).alias("_x")).agg(F.count("*").alias("_c"))
+    with ordered_pieces(payments, key, "_x") as pieces:
+        group = Window.partitionBy(key)
+        earlier = group.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+        starts = pieces.groupBy(key, PIECE).agg(F.sum("_c").alias("_size")).select(
+            F.col(key).alias("_key"), F.col(PIECE).alias("_at"), F.sum("_size").over(group).alias("_n"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")
+        )
+        within = Window.partitionBy(PIECE, key).orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = (
+            pieces.withColumn("_before", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+            .join(starts, (F.col(PIECE) == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")))
+            .withColumn("_before", F.col("_before") + F.col("_start"))
+        )
+
+        def of_top(parts: int):
+            first = F.col("_n") - F.ceil(F.col("_n") / parts)
+            return F.sum(F.col("_x") * F.greatest(F.lit(0), F.least(F.col("_c"), F.col("_before") + F.col("_c") - first)))
+
+        sums = ranked.groupBy(key).agg(
+            F.max("_n").alias("providers"),
+            F.sum(F.col("_x") * F.col("_c")).alias("total_payment"),
+            of_top(100).alias("_top_1"),
+            of_top(10).alias("_top_10"),
+            F.sum(F.col("_x") * F.col("_c") * (2 * F.col("_before") + F.col("_c") - F.col("_n"))).alias("_spread"),
+        )
+        share = lambda part: F.when(F.col("total_payment") > 0, part / F.col("total_payment"))
+        return sums.select(
+            key, "providers", "total_payment", share(F.col("_top_1")).alias("top_1pct_share"), share(F.col("_top_10")).alias("top_10pct_share"),
+            share(F.col("_spread") / F.col("providers")).alias("gini"),
+        ).checkpoint()

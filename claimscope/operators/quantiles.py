@@ -40,7 +40,8 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group_cols:
     for c in groups:
         same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
     pairs = [(F.col("_ends")[i], F.col("_ends")[i + 1]) for i in range(0, len(ends), 2)]
-    inside = F.lit(False)
+    # In small groups a bracket may be narrower than one rank, so all their values count one by one.
+    inside = F.col("n") <= SKETCH_ACCURACY
     for low, high in pairs:
         inside = inside | F.col("_v").between(low, high)
     # A value outside all brackets only matters as one above the nearest bracket below it.

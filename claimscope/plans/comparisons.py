@@ -1,13 +1,20 @@
-"""Cost comparisons between states and between providers, each provider counted once."""
+"""Cost comparisons between states, providers and service years, each provider counted once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimscope import schema as S
 from claimscope.operators import comparisons as K
+from claimscope.operators import yearly
 from claimscope.operators.cleaning import curate
 from claimscope.plans.loads import latest_provider_per_npi
 from claimscope.session import run_dir
+from claimscope.sources.tables import read_table
+
+#: Service year of the raw provider table.
+CURRENT_YEAR = 2023
 
 
 def state_cost_per_beneficiary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +36,32 @@ def risk_adjusted_provider_cost(spark: SparkSession, data_dir: str) -> DataFrame
     latest = curate(latest_provider_per_npi(spark, data_dir))
     latest.write.parquet(path)
     return K.risk_adjusted_cost(spark.read.schema(latest.schema).parquet(path))
+
+
+def payment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each specialty's payments go to few providers."""
+    return K.payment_concentration(latest_provider_per_npi(spark, data_dir))
+
+
+def provider_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment and patients of every provider by service year: earlier years as delivered, repeats once, and the latest rows.
+
+    They are written once, as the comparisons read them several times.
+    """
+    columns = [S.NPI, yearly.YEAR, S.SPECIALTY, S.PAYMENT, S.BENEFICIARIES]
+    earlier = read_table(spark, data_dir, "provider_years").where(F.col(yearly.YEAR) < CURRENT_YEAR).distinct().select(columns)
+    latest = latest_provider_per_npi(spark, data_dir).withColumn(yearly.YEAR, F.lit(CURRENT_YEAR).cast("long")).select(columns)
+    path = run_dir(spark, "provider-years")
+    both = earlier.unionByName(latest)
+    both.write.parquet(path)
+    return spark.read.schema(both.schema).parquet(path)
+
+
+def lasting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers that were high-cost outliers in any service year, with how often and how long."""
+    return yearly.lasting_outliers(provider_years(spark, data_dir))
+
+
+def yearly_cost_change(spark: SparkSession, data_dir: str, first_year: int = CURRENT_YEAR - 1, last_year: int = CURRENT_YEAR) -> DataFrame:
+    """Each specialty's change in payment from year to year, by what caused it."""
+    return yearly.cost_change(provider_years(spark, data_dir), first_year, last_year)

@@ -1,4 +1,4 @@
-"""Reference SQL for the cost comparisons, provider history and label spelling, in DuckDB's dialect."""
+"""Reference SQL for the cost and year comparisons, provider history and label spelling, in DuckDB's dialect."""
 
 from claimscope.plans.arrivals_sql import ANNOUNCED_AT_CTE, LATEST_ORDER, LATEST_PROVIDER_PER_NPI_SQL
 from claimscope.plans.reports_sql import CENTS_EXPR, CURATED_CTE, curated_cte
@@ -70,3 +70,64 @@ FROM curated
 LEFT JOIN specialties ON specialties.spelling = regexp_replace(trim(rndrng_prvdr_type, ' '), ' +', ' ', 'g')
 LEFT JOIN states ON states.spelling = regexp_replace(trim(rndrng_prvdr_state_abrvtn, ' '), ' +', ' ', 'g')"""
 )
+
+PAYMENT_CONCENTRATION_SQL = f"""
+WITH latest AS ({LATEST_PROVIDER_PER_NPI_SQL}),
+ranked AS (
+  SELECT rndrng_prvdr_type AS kind, tot_mdcr_pymt_amt AS x, count(*) OVER (PARTITION BY rndrng_prvdr_type) AS n,
+    row_number() OVER (PARTITION BY rndrng_prvdr_type ORDER BY tot_mdcr_pymt_amt) AS i
+  FROM latest WHERE tot_mdcr_pymt_amt >= 0 AND NOT isnan(tot_mdcr_pymt_amt)
+)
+SELECT kind AS rndrng_prvdr_type, max(n) AS providers, sum(x) AS total_payment,
+  CASE WHEN sum(x) > 0 THEN COALESCE(sum(x) FILTER (i > n - ceil(n / 100)), 0) / sum(x) END AS top_1pct_share,
+  CASE WHEN sum(x) > 0 THEN COALESCE(sum(x) FILTER (i > n - ceil(n / 10)), 0) / sum(x) END AS top_10pct_share,
+  CASE WHEN sum(x) > 0 THEN sum((2 * i - n - 1) * x) / (max(n) * sum(x)) END AS gini
+FROM ranked GROUP BY 1"""
+
+# One row per provider and service year; 2023 is the year of the raw provider table.
+PROVIDER_YEARS_CTE = f"""
+WITH latest AS ({LATEST_PROVIDER_PER_NPI_SQL}),
+yearly AS (
+  SELECT rndrng_npi, service_year, rndrng_prvdr_type, tot_mdcr_pymt_amt, tot_benes
+  FROM (SELECT DISTINCT * FROM provider_years WHERE service_year < 2023) AS earlier
+  UNION ALL SELECT rndrng_npi, 2023, rndrng_prvdr_type, tot_mdcr_pymt_amt, tot_benes FROM latest
+)"""
+
+LASTING_OUTLIERS_SQL = (
+    PROVIDER_YEARS_CTE
+    + """,
+paid AS (
+  SELECT rndrng_npi, service_year, CASE WHEN isnan(tot_mdcr_pymt_amt) THEN 0 ELSE COALESCE(tot_mdcr_pymt_amt, 0) END AS x FROM yearly
+),
+limits AS (SELECT service_year, quantile_cont(x, 0.99) AS most FROM paid GROUP BY 1),
+flagged AS (SELECT rndrng_npi, service_year FROM paid JOIN limits USING (service_year) WHERE x > most),
+runs AS (
+  SELECT rndrng_npi, count(*) AS length
+  FROM (SELECT rndrng_npi, service_year - row_number() OVER (PARTITION BY rndrng_npi ORDER BY service_year) AS run FROM flagged) AS numbered
+  GROUP BY rndrng_npi, run
+)
+SELECT rndrng_npi, (SELECT count(*) FROM paid WHERE paid.rndrng_npi = flagged.rndrng_npi) AS years_present, count(*) AS years_flagged,
+  (SELECT max(length) FROM runs WHERE runs.rndrng_npi = flagged.rndrng_npi) AS longest_run, max(service_year) AS last_flagged
+FROM flagged GROUP BY 1"""
+)
+
+YEARLY_COST_CHANGE_SQL = (
+    PROVIDER_YEARS_CTE
+    + """,
+curated AS (SELECT * FROM yearly WHERE NOT isnan(tot_mdcr_pymt_amt) AND tot_benes > 0)"""
+    + _spelling_ctes("rndrng_prvdr_type", "specialties")
+    + """,
+named AS (
+  SELECT rndrng_npi, service_year, chosen AS kind, tot_mdcr_pymt_amt AS p, tot_benes AS b
+  FROM curated LEFT JOIN specialties ON spelling = regexp_replace(trim(rndrng_prvdr_type, ' '), ' +', ' ', 'g')
+),
+met AS (
+  SELECT COALESCE(n.service_year, o.service_year + 1) AS service_year, COALESCE(n.kind, o.kind) AS kind, n.p AS p1, n.b AS b1, o.p AS p0, o.b AS b0
+  FROM named AS n FULL JOIN named AS o
+    ON n.rndrng_npi = o.rndrng_npi AND n.kind IS NOT DISTINCT FROM o.kind AND n.service_year = o.service_year + 1
+)
+SELECT service_year, kind AS rndrng_prvdr_type, COALESCE(sum(p1), 0) AS total_payment, COALESCE(sum(p0), 0) AS previous_payment,
+  COALESCE(sum(p1) FILTER (p0 IS NULL), 0) AS joined_payment, COALESCE(sum(p0) FILTER (p1 IS NULL), 0) AS left_payment,
+  COALESCE(sum((b1 - b0) * (p0 / b0 + p1 / b1) / 2), 0) AS volume_change, COALESCE(sum((p1 / b1 - p0 / b0) * (b0 + b1) / 2), 0) AS rate_change
+FROM met WHERE service_year BETWEEN 2022 AND 2023 GROUP BY 1, 2"""
+)

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope import schema as S
@@ -158,12 +158,13 @@ def clean_providers_job(spark: SparkSession, raw: DataFrame, export_path: str, r
     p99 = summary.where(F.col("column_name") == S.PAYMENT).first()["outlier_limit"]
     flag = F.coalesce(F.col(S.PAYMENT) > F.lit(p99).cast("double"), F.lit(False))
     cleaned = filled.withColumn(S.OUTLIER_FLAG, flag).transform(C.cast_to_int, S.SERVICES, 64)
-    flagged = cleaned.agg(F.count_if(S.OUTLIER_FLAG).alias("flagged")).first()["flagged"]
+    counted = Observation()
+    export_csv(cleaned.observe(counted, F.count_if(S.OUTLIER_FLAG).alias("flagged")), export_path)
+    flagged = counted.get["flagged"]
     spark.createDataFrame([(float(q), p99, flagged)], "q double, threshold double, flagged long").coalesce(1).write.mode(
         "overwrite"
     ).json(f"{report_path}/outliers")
     log.info("payment quantile %s: %s; high-cost outliers: %s", q, p99, flagged)
-    export_csv(cleaned, export_path)
     return cleaned
 
 

@@ -55,10 +55,10 @@ def publish_notice(spark: SparkSession, notices_path: str, run_id: str, outcome:
 
 
 def _bounded(spark: SparkSession, group: str, seconds: float, work):
-    """Run ``work`` with its Spark jobs cancelled if they outlast ``seconds``."""
+    """Run ``work``; after ``seconds`` its running Spark jobs are cancelled, and so is any that starts later."""
     sc = spark.sparkContext
     sc.setJobGroup(group, "bounded load run", interruptOnCancel=True)
-    timer = threading.Timer(seconds, lambda: sc.cancelJobGroup(group))
+    timer = threading.Timer(seconds, lambda: sc._jsc.sc().cancelJobGroupAndFutureJobs(group))
     timer.start()
     try:
         return work()

@@ -54,7 +54,7 @@ def duckdb_rows(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def duckdb_with_tables(data_dir: str, names=("provider_rows", "landing_events", "landing_files")):
+def duckdb_with_tables(data_dir: str, names=("provider_rows", "landing_events", "landing_files", "provider_years")):
     import duckdb
 
     con = duckdb.connect()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators.cleaning import curate
-from claimscope.operators.comparisons import cost_index, cost_per_beneficiary, risk_adjusted_cost
+from claimscope.operators.comparisons import cost_index, cost_per_beneficiary, payment_concentration, risk_adjusted_cost
 from claimscope.operators.labels import one_spelling
 from claimscope.operators.providers import provider_versions
+from claimscope.operators.yearly import cost_change, lasting_outliers
 from claimscope.plans.comparisons import risk_adjusted_provider_cost
 from claimscope.plans.loads import latest_provider_per_npi, provider_history, upsert_providers
 from tests.compare import assert_same_rows, spark_rows
@@ -124,3 +125,40 @@ def test_labels_take_their_commonest_spelling(spark):
     got = [r["label"] for r in once.orderBy("id").collect()]
     assert got == ["eye care"] * 4 + ["B", "B", "É", "É", "e", "XX", None, None, None]
     assert [r["label"] for r in one_spelling(once, "label").orderBy("id").collect()] == got
+
+
+def test_concentration_of_equal_and_single_payments(spark):
+    paid = {"even": [5.0] * 40, "one": [0.0] * 19 + [80.0], "none": [0.0, 0.0], None: [1.0, 3.0]}
+    rows = [(kind, x) for kind, xs in paid.items() for x in xs] + [("even", None), ("even", float("nan")), ("even", -4.0)]
+    found = payment_concentration(spark.createDataFrame(rows, f"{S.SPECIALTY} string, {S.PAYMENT} double")).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == {
+        "even": (40, 200.0, pytest.approx(1 / 40), pytest.approx(4 / 40), 0.0),
+        "one": (20, 80.0, 1.0, 1.0, pytest.approx(0.95)),
+        "none": (2, 0.0, None, None, None),
+        None: (2, 4.0, 0.75, 0.75, pytest.approx(0.25)),
+    }
+
+
+YEARS = f"{S.NPI} long, service_year long, {S.SPECIALTY} string, {S.PAYMENT} double, {S.BENEFICIARIES} long"
+
+
+def test_a_missing_year_ends_a_run_of_outliers(spark):
+    rows = [(npi, year, "a", 1.0, 20) for npi in range(100, 300) for year in range(2018, 2024)]
+    flagged = {1: [2018, 2019, 2021, 2022, 2023], 2: [2019]}
+    rows += [(npi, year, "a", 1e6, 20) for npi, years in flagged.items() for year in years] + [(2, 2020, "a", None, 20)]
+    found = lasting_outliers(spark.createDataFrame(rows, YEARS)).orderBy(S.NPI).collect()
+    assert [tuple(r) for r in found] == [(1, 5, 5, 3, 2023), (2, 2, 1, 1, 2019)]
+
+
+def test_parts_of_a_yearly_change(spark):
+    rows = [
+        (1, 2022, "Cardiology", 100.0, 10), (1, 2023, "CARDIOLOGY ", 300.0, 20), (2, 2022, "Cardiology", 50.0, 10),
+        (3, 2023, "Cardiology", 70.0, 10), (4, 2023, "Cardiology", 9.0, 0), (5, 2023, None, 8.0, 4), (6, 2021, "Old", 5.0, 11),
+    ]
+    found = cost_change(spark.createDataFrame(rows, YEARS), 2022, 2023).collect()
+    assert {(r[0], r[1]): tuple(r)[2:] for r in found} == {
+        (2022, "Old"): (0.0, 5.0, 0.0, 5.0, 0.0, 0.0),
+        (2022, "Cardiology"): (150.0, 0.0, 150.0, 0.0, 0.0, 0.0),
+        (2023, "Cardiology"): (370.0, 150.0, 70.0, 50.0, 125.0, 75.0),
+        (2023, None): (8.0, 0.0, 8.0, 0.0, 0.0, 0.0),
+    }

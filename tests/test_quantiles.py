@@ -52,6 +52,16 @@ def test_ranks_across_pieces_with_half_the_values_equal(spark, many_pieces):
     assert got == {q: (10000, pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12)) for q in qs}
 
 
+def test_groups_of_every_size(spark):
+    rng = np.random.default_rng(2)
+    sizes = [*range(1, 40), 9_999, 10_001, 25_000]
+    values = {n: np.round(rng.lognormal(8, 2, n), 2) for n in sizes}
+    pdf = pd.DataFrame({"g": np.repeat(sizes, sizes), "v": np.concatenate(list(values.values()))})
+    found = exact_quantiles(spark.createDataFrame(pdf), "v", QS, ["g"]).collect()
+    assert len(found) == len(sizes) * len(QS)
+    assert all(row.value == pytest.approx(float(np.percentile(values[row.g], row.q * 100)), rel=1e-12) for row in found)
+
+
 def test_pieces_hold_even_shares_and_are_deleted(spark, many_pieces):
     counts = spark.range(80000).groupBy((F.col("id") % 20000).alias("v")).count()
     with ordered_pieces(counts, "v") as pieces:

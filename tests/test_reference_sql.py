@@ -38,6 +38,9 @@ CASES = {
         reports.state_specialty_outlier_concentration,
         reports_sql.STATE_SPECIALTY_OUTLIER_CONCENTRATION_SQL,
     ),
+    "payment_concentration": (comparisons.payment_concentration, comparisons_sql.PAYMENT_CONCENTRATION_SQL),
+    "lasting_outliers": (comparisons.lasting_outliers, comparisons_sql.LASTING_OUTLIERS_SQL),
+    "yearly_cost_change": (comparisons.yearly_cost_change, comparisons_sql.YEARLY_COST_CHANGE_SQL),
     "select_columns": (curation.select_columns, curation_sql.SELECT_COLUMNS_SQL),
     "fill_nulls_columns": (curation.fill_nulls_columns, curation_sql.FILL_NULLS_COLUMNS_SQL),
     "fill_nulls_all": (curation.fill_nulls_all, curation_sql.FILL_NULLS_ALL_SQL),

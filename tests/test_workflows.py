@@ -1,7 +1,9 @@
 """Side effects of the workflow jobs: run records, notices, reports, rejected lists."""
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimscope import schema as S
@@ -27,6 +29,16 @@ def test_load_and_audit_outcomes(spark):
     assert [n.outcome for n in notices] == ["SUCCEEDED", "FAILED", "FAILED"]
 
 
+def test_no_job_of_a_run_starts_after_its_deadline(spark):
+    def work():
+        time.sleep(2)
+        return spark.range(10).count()
+
+    with pytest.raises(Exception, match="cancel"):
+        loads._bounded(spark, "late-run", 0.5, work)
+    assert spark.range(10).count() == 10
+
+
 def test_curation_reads_by_catalog_name_and_records_the_run(spark):
     table = curation.register_raw(spark, SMALL, "curation_test_db", "raw_rows")
     assert table == "`curation_test_db`.`raw_rows`"
