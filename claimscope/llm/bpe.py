@@ -58,19 +58,17 @@ class Codec(dict):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             token, a, b = vocab[left + right], vocab[left], vocab[right]
             self.contents[token] = self.contents[a] + self.contents[b]
+            self.sides[token] = (a, b, len(self.merged))
             self.merged[a, b] = len(self.merged)
-            self.sides[token] = (a, b)
-        self.sizes = {token: len(content) for token, content in self.contents.items()}
+        self.sizes = [len(self.contents[token]) for token in range(len(self.contents))]
         self.automaton = ahocorasick.Automaton()
         for token, content in self.contents.items():
             self.automaton.add_word(content, token)
         self.automaton.make_automaton()
         tokens = {content: token for token, content in self.contents.items()}
         # For each token the longest shorter one that begins it.
-        self.shorter = {
-            token: next((tokens[content[:n]] for n in range(len(content) - 1, 0, -1) if content[:n] in tokens), None)
-            for token, content in self.contents.items()
-        }
+        contents = (self.contents[token] for token in range(len(tokens)))
+        self.shorter = [next((tokens[c[:n]] for n in range(len(c) - 1, 0, -1) if c[:n] in tokens), None) for c in contents]
         self.compatible = functools.lru_cache(REMEMBERED)(self._compatible)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -79,49 +77,60 @@ class Codec(dict):
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
         self.written = np.frombuffer(b"".join(table), np.uint8)
 
-    def _border(self, token: int, side: int) -> list[tuple[int, int]]:
-        """The tokens that lie at one end of `token` while it is merged, each with the merge that ends it."""
-        found, ended = [], _NEVER
-        while True:
-            found.append((token, ended))
-            if token not in self.sides:
-                return found
-            ended = self.merged[self.sides[token]]
-            token = self.sides[token][side]
-
     def _compatible(self, left: int, right: int) -> bool:
-        """Whether merging leaves these neighbours apart. Equal merges are done from left to right."""
-        rights = self._border(right, 0)
-        return not any(
-            self.merged.get((a, b), _NEVER) < a_ends and self.merged.get((a, b), _NEVER) <= b_ends
-            for a, a_ends in self._border(left, 1)
-            for b, b_ends in rights
-        )
+        """Whether merging leaves these neighbours apart.
+
+        While they are merged, ever smaller tokens lie at their border, each
+        until the merge that takes it in. Equal merges are done from left to right.
+        """
+        a, a_ends = left, _NEVER
+        while True:
+            b, b_ends = right, _NEVER
+            while True:
+                if (merge := self.merged.get((a, b))) is not None and merge < a_ends and merge <= b_ends:
+                    return False
+                if b not in self.sides:
+                    break
+                b, _, b_ends = self.sides[b]
+            if a not in self.sides:
+                return True
+            _, a, a_ends = self.sides[a]
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of a string of bytes whose last one is raised by 256."""
         sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
-        longest = [0] * len(word)
-        for end, token in self.automaton.iter(word):
-            longest[end - sizes[token] + 1] = token
-        dead = set()
-        taken, at, last, token = [], 0, None, longest[0]
+        # By the place after the token's last character less its size, so that the last one found is the longest.
+        longest = {end - sizes[token]: token for end, token in self.automaton.iter(word)}
+        size = len(word)
+        token, at = longest[-1], sizes[longest[-1]]
+        if at == size:
+            return [token]
+        taken, dead = [token], set()
+        last, token = token, longest[at - 1]
         while True:
-            while token is not None and (at + sizes[token] in dead or last is not None and not compatible(last, token)):
-                token = shorter[token]
-            if token is None:
-                # Nothing goes on from here; the token that led here gives way to a shorter one.
-                dead.add(at)
-                token = taken.pop()
-                at -= sizes[token]
-                last = taken[-1] if taken else None
+            while token is not None and (not compatible(last, token) or at + sizes[token] in dead):
                 token = shorter[token]
+            if token is not None:
+                taken.append(token)
+                at += sizes[token]
+                if at == size:
+                    return taken
+                last, token = token, longest[at - 1]
+                continue
+            # Nothing goes on from here; the token that led here gives way to a shorter one.
+            dead.add(at)
+            token = taken.pop()
+            at -= sizes[token]
+            token = shorter[token]
+            if taken:
+                last = taken[-1]
                 continue
+            # The first token has no neighbour to fit.
+            while at + sizes[token] in dead:
+                token = shorter[token]
             taken.append(token)
-            at += sizes[token]
-            if at == len(word):
-                return taken
-            last, token = token, longest[at]
+            at = sizes[token]
+            last, token = token, longest[at - 1]
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
