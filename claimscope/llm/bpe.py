@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 #: The parts of a normalized text that are encoded apart; what lies between them is dropped.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: The same in lower-case ASCII text.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0D\x20a-z0-9]+")
+#: The same in lower-case text without characters above U+00FF.
+LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\\x09-\\x0D\\x20\x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 #: Encoded pieces that a Python process remembers; then it starts afresh.
 REMEMBERED = 1 << 19
 _NEVER = 1 << 62
@@ -142,9 +142,10 @@ class Codec(dict):
         return packed
 
     def _encode_plain(self, text: str) -> bytes:
-        if text.isascii():
-            pieces = ASCII_PIECES.findall(text.lower())
-        else:
+        try:
+            text.encode("latin-1")
+            pieces = LATIN_PIECES.findall(text.lower())
+        except UnicodeEncodeError:
             # Lower case of each character by itself, so a final sigma is like any other.
             pieces = PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         return b"".join(map(self.__getitem__, pieces))
