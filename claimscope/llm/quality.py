@@ -51,10 +51,9 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `counts`, a struct of all that the rules look at; null counts as an empty text."""
     content = F.coalesce(text, F.lit(""))
     split = docs.withColumn("counts", F.array_remove(F.split(content, SEPARATORS), ""))
-    split = split.withColumn("folded", F.transform("counts", F.lower))
     words = F.col("counts")
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    common = lambda listed: F.size(F.filter("folded", lambda w: w.isin(listed)))
+    common = lambda listed: F.size(F.filter(words, lambda w: w.isin([f(c) for c in listed for f in (str.lower, str.capitalize, str.upper)])))
     fields = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -66,7 +65,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": repeated_window_words(words),
         **{f"common_{lang}": common(listed) for lang, listed in COMMON_WORDS.items()},
     }
-    return split.withColumn("counts", F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))).drop("folded")
+    return split.withColumn("counts", F.struct(*(value.cast("long").alias(name) for name, value in fields.items())))
 
 
 def _histograms() -> dict[str, Column]:
@@ -101,8 +100,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
     The distances are those to the language whose references fit best; the
     references are taken over all rows, by their language column. Texts under 50
     words are too short to judge and typical, as are all texts if no row names a
-    known language, and texts of a language without common words here. Case
-    makes no difference. Null and empty texts have zero counts.
+    known language, and texts of a language without common words here. Common
+    words also count with a first capital or in capitals. Null and empty texts
+    have zero counts.
     """
     named = docs.select(F.col(id_column).alias("id"), F.col(language).alias("language"), F.col(text).alias("text"))
     counted = text_counts(named).drop("text").checkpoint()
