@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscope.plans import arrivals, comparisons, curation, loads, reports
 from claimscope.streaming import arrivals as stream_arrivals
 from claimscope.streaming import ingest, totals
+from claimscope.streaming.sinks import run_to_end
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     ing = sub.add_parser("ingest", help="ingest a landing folder of provider CSV files into the processed table")
     ing.add_argument("landing")
     ing.add_argument("processed")
-    ing.add_argument("state", help="folder for checkpoints and the list of rejected files")
+    ing.add_argument("state", help="folder for checkpoints and the reports on rejected files and unreadable values")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -68,11 +69,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"claimscope-{args.command}").getOrCreate()
     if args.command == "ingest":
-        loaded, rejected = ingest.csv_ingest_queries(
-            spark, args.landing, args.processed, f"{args.state}/rejected", f"{args.state}/checkpoint"
-        )
-        loaded.awaitTermination()
-        rejected.awaitTermination()
+        run_to_end(ingest.csv_ingest_query(spark, args.landing, args.processed, f"{args.state}/reports", f"{args.state}/checkpoint"))
         return
     result = available_jobs()[args.job](spark, args.data_dir)
     if args.out:
