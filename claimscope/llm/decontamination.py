@@ -9,12 +9,14 @@ one hash of the sketch: the search misses nothing, and every hit is verified on
 the full shingle sets.
 
 Items are taken in blocks of bounded size. Each block is sent to all executors
-and looked up in every whole document, so documents are never shuffled.
+and looked up in every whole document, so documents are never shuffled. Every
+block has its own pass over the documents, so a task holds one block at a time.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -106,8 +108,10 @@ def _search(block: Broadcast, arrow_type: pa.DataType):
     return search
 
 
-def contained_items(items: DataFrame, id_column: str, text_column: str, k: int = SHINGLE_WORDS, percent: int = CONTAINED_PERCENT):
-    """A function from a text column to the array of items (item, shared, n_shingles) that each text contains.
+def item_searches(
+    items: DataFrame, id_column: str, text_column: str, k: int = SHINGLE_WORDS, percent: int = CONTAINED_PERCENT
+) -> list[Callable[[Column], Column]]:
+    """For each block of items a function from a text column to the array of its items (item, shared, n_shingles) in each text.
 
     A text contains an item if it holds at least `percent` hundredths of the
     item's distinct k-word shingles; A-Z count as a-z. An item of fewer than k
@@ -122,28 +126,37 @@ def contained_items(items: DataFrame, id_column: str, text_column: str, k: int =
     n_blocks = max(1, int(-(-weight // BLOCK_SHINGLES)))
     type_name = f"array<struct<item:{chosen.schema['item'].dataType.simpleString()},shared:int,n_shingles:int>>"
     arrow_type = pa.list_(pa.struct([("item", to_arrow_type(chosen.schema["item"].dataType)), ("shared", pa.int32()), ("n_shingles", pa.int32())]))
-    lookups = []
+    searches = []
     for i in range(n_blocks):
         rows = chosen.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == i).toArrow()
         block = spark.sparkContext.broadcast(ItemBlock(rows["item"].to_pylist(), rows["text"].combine_chunks(), k, percent))
-        lookups.append(F.arrow_udf(_search(block, arrow_type), type_name))
+        searches.append(F.arrow_udf(_search(block, arrow_type), type_name))
+    return searches
 
-    def find(text: Column) -> Column:
-        return reduce(F.concat, (search(text) for search in lookups))
 
-    return find
+def found_items(docs: DataFrame, id_column: str, text_column: str, searches: list[Callable[[Column], Column]]) -> DataFrame:
+    """(id, found) for every item inside every text; texts without items give no row."""
+    passes = [docs.select(F.col(id_column).alias("id"), F.explode(search(F.col(text_column))).alias("found")) for search in searches]
+    return reduce(DataFrame.unionByName, passes)
 
 
-def benchmark_items(spark: SparkSession, data_dir: str):
-    """The search for all items of `benchmark`."""
-    return contained_items(spark.read.parquet(os.path.join(data_dir, "benchmark.parquet")), "item_id", "text")
+def without_items(docs: DataFrame, text_column: str, searches: list[Callable[[Column], Column]]) -> DataFrame:
+    """The rows of `docs` whose text contains no item; what one pass keeps is stored before the next."""
+    for i, search in enumerate(searches):
+        docs = (docs.checkpoint() if i else docs).where(F.size(search(F.col(text_column))) == 0)
+    return docs
+
+
+def benchmark_searches(spark: SparkSession, data_dir: str) -> list[Callable[[Column], Column]]:
+    """The searches for all items of `benchmark`."""
+    return item_searches(spark.read.parquet(os.path.join(data_dir, "benchmark.parquet")), "item_id", "text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item inside every document: one row for each pair, with the share of the item's shingles found."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    leaks = docs.select("doc_id", F.explode(benchmark_items(spark, data_dir)(F.col("text"))).alias("leak"))
+    leaks = found_items(docs, "doc_id", "text", benchmark_searches(spark, data_dir))
     return leaks.select(
-        "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.n_shingles").alias("item_shingles"),
-        F.col("leak.shared").alias("shared_shingles"), (F.col("leak.shared") / F.col("leak.n_shingles")).alias("containment"),
+        F.col("id").alias("doc_id"), F.col("found.item").alias("item_id"), F.col("found.n_shingles").alias("item_shingles"),
+        F.col("found.shared").alias("shared_shingles"), (F.col("found.shared") / F.col("found.n_shingles")).alias("containment"),
     )

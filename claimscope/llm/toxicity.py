@@ -29,8 +29,6 @@ from claimscope.llm.words import WORD_CODES, find_words, mix64, parts, prefix_ha
 LONGEST_PREFIX = 10
 #: What Kneser-Ney smoothing takes off every count and hands to the shared backoff.
 DISCOUNT = 0.75
-#: Different toxic texts that must hold a word beginning before it counts.
-LEAST_TEXTS = 3
 #: Difference in log-likelihood from which a word is telling.
 TELLING = 4.0
 #: Evidence of a text that scores 0.5, and how steeply scores rise there.
@@ -39,14 +37,29 @@ EVEN, STEEPNESS = 0.72, 3.0
 _U = np.uint64
 _CODES = WORD_CODES.copy()
 _CODES[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 0
-_COUNTS = "prefix long, parent long, last int, toxic long, ordinary long, marks long, more_marks long"
+_COUNTS = "prefix long, parent long, last int, toxic long, ordinary long, low long, high long, any_bits long, all_bits long"
+#: What is kept of the hashes of the toxic texts that hold a word beginning, with its value for no text.
+_SUMMARIES = {
+    "low": (np.minimum, np.iinfo(np.int64).max), "high": (np.maximum, np.iinfo(np.int64).min),
+    "any_bits": (np.bitwise_or, 0), "all_bits": (np.bitwise_and, -1),
+}
 
 
-def _text_marks(hashes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Two sets of 64 bits for each text, with one bit set in each by the words of the text, so that copies set the same."""
+def _text_hashes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each text, the same for copies."""
     sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix64(hashes), dtype=_U)])
-    texts = mix64(sums[ends[1:]] - sums[ends[:-1]])
-    return [_U(1) << (texts >> _U(shift) & _U(63)) for shift in (0, 6)]
+    return mix64(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+
+
+def _in_three_texts() -> Column:
+    """Whether the summarised hashes are of three texts or more.
+
+    The lowest and the highest are two of them. A third one adds or clears bits
+    of the two, but for a chance of 0.75 ** 64.
+    """
+    low, high = F.col("low"), F.col("high")
+    third = (F.col("any_bits") != low.bitwiseOR(high)) | (F.col("all_bits") != low.bitwiseAND(high))
+    return (low < high) & third
 
 
 def _word_pieces(data: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,18 +97,20 @@ def _count_prefixes(batches):
             np.bincount(key, np.broadcast_to(np.bincount(word, chosen, len(first))[piece][:, None], real.shape)[real]).astype(np.int64)
             for chosen in (toxic, ~toxic)
         ]
-        marks = []
-        for of_text in _text_marks(hashes, ends):
-            of_word, of_key = np.zeros(len(first), _U), np.zeros(len(keys), _U)
-            np.bitwise_or.at(of_word, word[toxic], np.repeat(of_text, np.diff(ends))[toxic])
-            np.bitwise_or.at(of_key, key, np.broadcast_to(of_word[piece][:, None], real.shape)[real])
-            marks.append(of_key.view(np.int64))
+        texts = np.repeat(_text_hashes(hashes, ends), np.diff(ends))[toxic]
+        in_toxic = np.broadcast_to(np.isin(piece, word[toxic])[:, None], real.shape)[real]
+        summaries = []
+        for merge, nothing in _SUMMARIES.values():
+            of_word, of_key = np.full(len(first), nothing), np.full(len(keys), nothing)
+            merge.at(of_word, word[toxic], texts)
+            merge.at(of_key, key[in_toxic], np.broadcast_to(of_word[piece][:, None], real.shape)[real][in_toxic])
+            summaries.append(of_key)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(keys.view(np.int64)), pa.array(parents[real][at].view(np.int64)),
-                pa.array(last[real][at].astype(np.int32)), *map(pa.array, by_class + marks),
+                pa.array(last[real][at].astype(np.int32)), *map(pa.array, by_class + summaries),
             ],
-            names=["prefix", "parent", "last", "toxic", "ordinary", "marks", "more_marks"],
+            names=["prefix", "parent", "last", "toxic", "ordinary", *_SUMMARIES],
         )
 
 
@@ -103,17 +118,17 @@ def fit(examples: DataFrame) -> DataFrame:
     """(prefix, step) from rows of (text, toxic): by how much the toxic model finds a word's next byte likelier.
 
     Holds the prefixes that at least three different toxic texts have, so that
-    no word counts for being repeated in one text or in copies of it. Texts are
-    told apart by two marks of 64 values each: of the prefixes in exactly three
-    texts, about one in 400 is taken for one in two. Null texts and null labels
-    are left out; with fewer than three toxic texts there are no rows.
+    no word counts for being repeated in one text or in copies of it. Null texts
+    and null labels are left out; with fewer than three toxic texts there are no
+    rows.
     """
     counts = (
         examples.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
         .mapInArrow(_count_prefixes, _COUNTS)
         .groupBy("prefix", "parent", "last").agg(
             F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-            F.greatest(*(F.bit_count(F.bit_or(c)) for c in ("marks", "more_marks"))).alias("toxic_texts"),
+            F.min("low").alias("low"), F.max("high").alias("high"),
+            F.bit_or("any_bits").alias("any_bits"), F.bit_and("all_bits").alias("all_bits"),
         )
         .checkpoint()
     )
@@ -130,7 +145,7 @@ def fit(examples: DataFrame) -> DataFrame:
         return F.when(F.col(f"{c}_total") > 0, kept / F.col(f"{c}_total")).otherwise(F.col("backoff"))
 
     return (
-        counts.where(F.col("toxic_texts") >= LEAST_TEXTS).join(parents, "parent").join(F.broadcast(continuations), "last")
+        counts.where(_in_three_texts()).join(parents, "parent").join(F.broadcast(continuations), "last")
         .select("prefix", F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("step"))
         .checkpoint()
     )

@@ -133,7 +133,8 @@ def test_benchmark_items_inside_long_documents(spark):
     half = " ".join(item.split()[:20])
     docs = frame(spark, [prose(51, 4000) + " " + item.upper() + "\n" + prose(52, 10), edited, half, None, "", "a b", prose(53, 500)])
     items = spark.createDataFrame([(7, item), (7, item), (8, "a b"), (9, None), (10, prose(54, 9))], "item_id int, text string")
-    found = docs.select("doc_id", decontamination.contained_items(items, "item_id", "text")(F.col("text")).alias("items")).orderBy("doc_id").collect()
+    [search] = decontamination.item_searches(items, "item_id", "text")
+    found = docs.select("doc_id", search(F.col("text")).alias("items")).orderBy("doc_id").collect()
     assert [[h["item"] for h in r["items"]] for r in found] == [[7, 7], [7, 7], [], [], [], [8], []]
     assert found[1]["items"][0]["shared"] == 31
 
@@ -143,7 +144,7 @@ def test_short_benchmark_items_equal_a_search_word_by_word(spark):
     words = lambda n: " ".join(r.choice("abcd") for _ in range(n))
     texts = [words(r.randrange(30)) for _ in range(60)]
     items = list(enumerate(words(1 + i % 10) for i in range(60)))
-    search = decontamination.contained_items(spark.createDataFrame(items, "item_id int, text string"), "item_id", "text")
+    [search] = decontamination.item_searches(spark.createDataFrame(items, "item_id int, text string"), "item_id", "text")
     found = frame(spark, texts).select("doc_id", search(F.col("text"))["item"].alias("items")).orderBy("doc_id").collect()
     for row, text in zip(found, texts):
         expected = []
@@ -192,6 +193,16 @@ def test_words_of_one_toxic_text_and_its_copies_do_not_count(spark):
     assert [r.score >= 0.7 for r in tested.select("doc_id", score("text").alias("score")).orderBy("doc_id").collect()] == [False] + [True] * 4
 
 
+def test_word_beginnings_of_three_toxic_texts_are_counted_exactly(spark):
+    r = random.Random(6)
+    toxic = [" ".join(f"{r.randrange(10**6):06d}" if r.random() < 0.2 else f"w{r.randrange(4000)}" for _ in range(60)) for _ in range(300)]
+    held = collections.Counter(start for text in toxic for start in {w[:n] for w in text.split() for n in range(1, len(w) + 1)})
+    rows = [(t, 1) for t in toxic + toxic[:50] * 2] + [(prose(i, 20), 0) for i in range(20)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int").repartition(7))
+    assert sum(n == 3 for n in held.values()) > 1000
+    assert model.count() == sum(n >= 3 for n in held.values())
+
+
 def test_license_notices(spark):
     mit, gpl = licenses.NOTICES["MIT"], licenses.NOTICES["GPL-3.0"]
     docs = frame(spark, [prose(1, 300) + "\n" + mit + "\n" + prose(2, 90), gpl.replace(",", "").upper(), "Released under", None, "", prose(3, 50), mit + " " + gpl])
