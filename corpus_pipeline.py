@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimscope.llm import decontamination, mixing, near_dedup, sharding, toxicity
 from claimscope.session import run_dir
@@ -30,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no item of `benchmark`."""
-    return docs.where(F.size(decontamination.benchmark_items(spark, data_dir)(F.col("text"))) == 0)
+    return decontamination.without_items(docs, "text", decontamination.benchmark_searches(spark, data_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
