@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators import comparisons as K
-from claimscope.operators import yearly
+from claimscope.operators import trends, yearly
 from claimscope.operators.cleaning import curate
-from claimscope.plans.loads import latest_provider_per_npi
+from claimscope.plans.loads import latest_provider_per_npi, provider_history
 from claimscope.session import run_dir
 from claimscope.sources.tables import read_table
 
@@ -65,3 +65,13 @@ def lasting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_cost_change(spark: SparkSession, data_dir: str, first_year: int = CURRENT_YEAR - 1, last_year: int = CURRENT_YEAR) -> DataFrame:
     """Each specialty's change in payment from year to year, by what caused it."""
     return yearly.cost_change(provider_years(spark, data_dir), first_year, last_year)
+
+
+def specialty_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each specialty's payments at every month's end; the providers restated in each month are listed beside them."""
+    root = run_dir(spark, "cost-trend")
+    standing = trends.standing_versions(provider_history(spark, data_dir))
+    standing.write.parquet(f"{root}/standing")
+    stored = spark.read.schema(standing.schema).parquet(f"{root}/standing")
+    trends.restatements(stored).write.parquet(f"{root}/restatements")
+    return trends.specialty_trend(stored)

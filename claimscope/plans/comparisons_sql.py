@@ -131,3 +131,36 @@ SELECT service_year, kind AS rndrng_prvdr_type, COALESCE(sum(p1), 0) AS total_pa
   COALESCE(sum((b1 - b0) * (p0 / b0 + p1 / b1) / 2), 0) AS volume_change, COALESCE(sum((p1 / b1 - p0 / b0) * (b0 + b1) / 2), 0) AS rate_change
 FROM met WHERE service_year BETWEEN 2022 AND 2023 GROUP BY 1, 2"""
 )
+
+SPECIALTY_COST_TREND_SQL = f"""
+WITH history AS ({PROVIDER_HISTORY_SQL}),
+versions AS (
+  SELECT rndrng_npi AS npi, version, rndrng_prvdr_type AS kind, {CENTS_EXPR} AS c,
+    valid_from AT TIME ZONE 'UTC' AS since, valid_to AT TIME ZONE 'UTC' AS until FROM history
+),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(since)), date_trunc('month', max(since)), INTERVAL 1 MONTH)) AS month FROM versions
+),
+at_end AS (
+  SELECT month, versions.* FROM months JOIN versions
+    ON (since IS NULL OR since < month + INTERVAL 1 MONTH) AND (until IS NULL OR until >= month + INTERVAL 1 MONTH)
+),
+at_start AS (
+  SELECT month, versions.* FROM months JOIN versions ON (since IS NULL OR since < month) AND (until IS NULL OR until >= month)
+),
+pairs AS (
+  SELECT month, npi, e.version AS v1, s.version AS v0, e.kind AS k1, s.kind AS k0, e.c AS c1, s.c AS c0
+  FROM at_end e FULL JOIN at_start s USING (month, npi)
+),
+sides AS (
+  SELECT month, npi, k1 AS kind, true AS stands, v0 IS NULL AS is_new, v0 <> v1 AS restated, c1 AS now, CASE WHEN k0 IS NOT DISTINCT FROM k1 THEN c0 END AS before
+  FROM pairs WHERE v1 IS NOT NULL
+  UNION ALL
+  SELECT month, npi, k0, false, false, true, NULL, c0 FROM pairs WHERE v0 IS NOT NULL AND k0 IS DISTINCT FROM k1
+)
+SELECT CAST(month AS DATE) AS month, kind AS rndrng_prvdr_type, count(*) FILTER (stands) AS providers,
+  CAST(sum(now) AS DOUBLE) / 100 AS total_payment,
+  COALESCE(CAST(sum(now) FILTER (is_new) AS DOUBLE), 0) / 100 AS new_payment,
+  count(*) FILTER (restated) AS restated_providers,
+  COALESCE(CAST(sum(COALESCE(now, 0) - COALESCE(before, 0)) FILTER (restated) AS DOUBLE), 0) / 100 AS restated_change
+FROM sides GROUP BY ALL"""

@@ -1,6 +1,8 @@
 """Reference SQL for the load and audit jobs, in DuckDB's dialect."""
 
-from claimscope.plans.arrivals_sql import DECODE_KEY, LATEST_PROVIDER_PER_NPI_SQL, MANIFEST_CTE, VERDICT_CTE
+from claimscope.plans.arrivals_sql import (
+    ANNOUNCED_AT_CTE, DECODE_KEY, LATEST_ORDER, LATEST_PROVIDER_PER_NPI_SQL, MANIFEST_CTE, VERDICT_CTE,
+)
 from claimscope.plans.reports_sql import curated_cte
 
 LOAD_AUDIT_SQL = """
@@ -40,3 +42,15 @@ UPSERT_PROVIDERS_SQL = (
     + curated_cte("latest")
     + " SELECT * FROM curated"
 )
+
+WITHDRAW_FILES_SQL = (
+    "WITH"
+    + ANNOUNCED_AT_CTE
+    + f""",
+latest AS (
+  SELECT * FROM timed WHERE ends_with(source_key, '.csv')
+  QUALIFY row_number() OVER (PARTITION BY rndrng_npi ORDER BY {LATEST_ORDER}) = 1
+),"""
+    + curated_cte("latest")
+    + " SELECT * REPLACE (NULLIF(rndrng_prvdr_state_abrvtn, '') AS rndrng_prvdr_state_abrvtn) FROM curated"
+)

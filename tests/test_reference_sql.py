@@ -6,6 +6,7 @@ import pytest
 
 from claimscope.plans import (
     arrivals, arrivals_sql, comparisons, comparisons_sql, curation, curation_sql, loads, loads_sql, reports, reports_sql,
+    withdrawals,
 )
 from claimscope.streaming import arrivals as stream_arrivals
 from claimscope.streaming import ingest, streams_sql, totals
@@ -80,6 +81,8 @@ CASES = {
     "state_cost_per_beneficiary": (comparisons.state_cost_per_beneficiary, comparisons_sql.STATE_COST_PER_BENEFICIARY_SQL),
     "state_cost_index": (comparisons.state_cost_index, comparisons_sql.STATE_COST_INDEX_SQL),
     "upsert_providers": (loads.upsert_providers, loads_sql.UPSERT_PROVIDERS_SQL),
+    "specialty_cost_trend": (comparisons.specialty_cost_trend, comparisons_sql.SPECIALTY_COST_TREND_SQL),
+    "withdraw_files": (withdrawals.withdraw_files, loads_sql.WITHDRAW_FILES_SQL),
 }
 
 DATASETS = [d for d in os.environ.get("CLAIMSCOPE_TEST_SETS", "sf0.001,odd").split(",") if d]
