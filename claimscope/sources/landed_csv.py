@@ -30,7 +30,8 @@ from claimscope.sources.csv_ranges import RANGE_BYTES, file_ranges, parsed_range
 #: Records that are passed on together.
 BATCH_RECORDS = 10_000
 
-_PATH = "_file_path"
+#: Column with the path of a record's file.
+PATH = "_file_path"
 # Scheme and authority of a file URI; "file:/x" and "file:///x" name the same path.
 _URI_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
@@ -39,7 +40,7 @@ def _placed_fields(columns: Sequence[str]) -> pa.Schema:
     """One row for each data record, or one for a rejected file."""
     return pa.schema(
         [
-            (_PATH, pa.string()), ("record_number", pa.int64()), ("rejected", pa.bool_()),
+            (PATH, pa.string()), ("record_number", pa.int64()), ("rejected", pa.bool_()),
             ("missing_columns", pa.list_(pa.string())), *((c, pa.string()) for c in columns),
         ]
     )
@@ -60,7 +61,7 @@ def place_by_header(ranges: DataFrame, optional: Sequence[str] = ()) -> DataFram
             missing = [name for name in S.CSV_HEADER_NAMES if name not in header]
             if missing:
                 if number == 0:
-                    yield pa.RecordBatch.from_pylist([{_PATH: path, "rejected": True, "missing_columns": missing}], schema=schema)
+                    yield pa.RecordBatch.from_pylist([{PATH: path, "rejected": True, "missing_columns": missing}], schema=schema)
                 continue
             folded = [name.lower() for name in header]
             places = [header.index(name) for name in S.CSV_HEADER_NAMES]
@@ -92,14 +93,14 @@ def with_source_key(records: DataFrame, folder_uri: str, key_map: DataFrame | No
     when the store's keys could not be used as file names as they are.
     """
     prefix = _URI_SCHEME.sub("", folder_uri).rstrip("/") + "/"
-    path = F.regexp_replace(_PATH, _URI_SCHEME.pattern, "")
+    path = F.regexp_replace(PATH, _URI_SCHEME.pattern, "")
     relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
     named = records.withColumn("_file_name", relative)
     if key_map is None:
-        return named.withColumn(S.SOURCE_KEY, F.col("_file_name")).drop("_file_name", _PATH)
+        return named.withColumn(S.SOURCE_KEY, F.col("_file_name")).drop("_file_name", PATH)
     mapped = named.join(key_map.withColumnRenamed("file_name", "_file_name"), "_file_name", "left")
     return mapped.withColumn(S.SOURCE_KEY, F.coalesce("object_key", "_file_name")).drop(
-        "_file_name", "object_key", _PATH
+        "_file_name", "object_key", PATH
     )
 
 

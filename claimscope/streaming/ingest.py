@@ -52,6 +52,12 @@ def _processed_sink(rows: DataFrame, processed_path: str, checkpoint: str):
     )
 
 
+def keys_of_files(key_map: DataFrame, files: DataFrame, folder_uri: str) -> DataFrame:
+    """The rows of a key map for one micro-batch's files, so that not the whole map is sent to every task each time."""
+    names = L.with_source_key(files.select(F.col("path").alias(L.PATH)), folder_uri).select(F.col(S.SOURCE_KEY).alias("file_name"))
+    return F.broadcast(key_map.join(F.broadcast(names), "file_name", "left_semi"))
+
+
 def csv_ingest_query(
     spark: SparkSession,
     landing_folder: str,
@@ -75,7 +81,8 @@ def csv_ingest_query(
         files = [glob_escaped(row.path) for row in batch.select("path").collect()]
         if files:
             session = batch.sparkSession
-            rows = L.scan_landed_files(session, landing_folder, f"{report_path}/{BATCH}={batch_id}", key_map, files)
+            keys = key_map and keys_of_files(key_map, batch, L.qualified_uri(session, landing_folder))
+            rows = L.scan_landed_files(session, landing_folder, f"{report_path}/{BATCH}={batch_id}", keys, files)
             write_partitioned(curate(rows), f"{processed_path}/{BATCH}={batch_id}", mode="overwrite")
 
     files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS, maxFilesPerTrigger=MAX_FILES_PER_TRIGGER)
