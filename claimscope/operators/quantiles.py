@@ -46,8 +46,9 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], group_cols:
         inside = inside | F.col("_v").between(low, high)
     # A value outside all brackets only matters as one above the nearest bracket below it.
     below = F.array_max(F.array(*(F.when(F.col("_v") > high, high) for _, high in pairs)))
+    # A group has one short row here. Joined in any other way, all its values would meet in one task.
     counted = (
-        values.join(brackets, same)
+        values.join(F.broadcast(brackets), same)
         .groupBy(*groups, "n", F.when(inside, F.col("_v")).otherwise(below).alias("_v"), (~inside).alias("_between"))
         .agg(F.count("*").alias("_n"))
     )

@@ -86,3 +86,13 @@ def test_approx_quantile_within_rank_error(skewed):
     at_most = np.searchsorted(values, est, side="right") / len(values)
     assert est in set(values)
     assert below <= 0.991 and at_most >= 0.989
+
+
+def test_values_of_a_group_never_meet_in_one_task(spark, skewed):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = exact_quantiles(skewed[1], "v", QS, ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
