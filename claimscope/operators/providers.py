@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,45 @@ def latest_rows(raw_with_time: DataFrame, keys: Sequence[str], columns: Sequence
     first such column is kept. This is one aggregation of ``max(struct)`` per
     key, combined map-side, so an id repeated in a third of all rows still
     sends one partial row per task and no group is ever held in memory. The
-    struct lists the ordering columns first; a double column is ordered by a
-    copy with NaN as null, and its raw value follows after all ordering
-    columns, so each text column is carried once and the shuffle stays about
-    as wide as the rows themselves.
+    struct lists the ordering columns, double ones with NaN as null, and ends
+    with one number that tells which of them were NaN, so the shuffle is as wide
+    as the rows themselves.
     """
     fields = {f.name: f for f in raw_with_time.schema.fields}
-    first = [c for c in (ANNOUNCED_AT, S.SOURCE_KEY, S.PAYMENT) if c not in keys]
+    first = [c for c in (ANNOUNCED_AT, S.SOURCE_KEY, S.PAYMENT) if c in fields and c not in keys]
     ordering = [*first, *[c for c in columns if c not in (*first, *keys)]]
     doubles = [c for c in fields if c in ordering and isinstance(fields[c].dataType, (T.DoubleType, T.FloatType))]
-    parts = [_sortable(fields[c]).alias(f"o_{c}" if c in doubles else c) for c in ordering]
-    parts += [F.col(c).alias(f"raw_{c}") for c in doubles]
+    # The first column has the highest bit, so that it decides first.
+    bits = {c: 1 << i for i, c in enumerate(reversed(doubles))}
+    was_nan = sum((F.when(F.isnan(c), F.lit(bit)).otherwise(F.lit(0)) for c, bit in bits.items()), F.lit(0)).cast("long")
+    parts = [*(_sortable(fields[c]).alias(c) for c in ordering), was_nan.alias("_nan")]
     best = raw_with_time.groupBy(*keys).agg(F.max(F.struct(*parts)).alias("_best"))
-    picked = [F.col(f"_best.raw_{c}" if c in doubles else f"_best.{c}").alias(c) for c in columns if c not in keys]
-    return best.select(*keys, *picked)
+
+    def value(c: str) -> Column:
+        if c not in bits:
+            return F.col(f"_best.{c}")
+        is_nan = F.col("_best._nan").bitwiseAND(F.lit(bits[c])) != 0
+        return F.when(is_nan, F.lit(float("nan")).cast(fields[c].dataType)).otherwise(F.col(f"_best.{c}"))
+
+    return best.select(*keys, *[value(c).alias(c) for c in columns if c not in keys])
+
+
+def newest_rows(raw: DataFrame, times: DataFrame, keys: Sequence[str] = (S.NPI,)) -> DataFrame:
+    """The rows of ``raw`` that :func:`latest_rows` puts first for each value of ``keys``, with ``announced_at``.
+
+    ``times`` has the id, source key and ``announced_at`` of the rows that
+    count; ``keys`` are the id and columns that follow from ``announced_at``.
+    Which file each row comes from is settled on these few columns. The rows
+    themselves are shuffled once, by id and file, where the chosen files meet them.
+    """
+    last = times.groupBy(*keys).agg(F.max(F.struct(ANNOUNCED_AT, S.SOURCE_KEY)).alias("_last"))
+    also = [k for k in keys if k not in (S.NPI, ANNOUNCED_AT)]
+    # Structs are equal also where a field is null in both.
+    chosen = last.select(F.struct(S.NPI, f"_last.{S.SOURCE_KEY}").alias("_chosen"), f"_last.{ANNOUNCED_AT}", *also)
+    rest = [c for c in raw.columns if c not in (S.NPI, S.SOURCE_KEY)]
+    rows = latest_rows(raw.select(F.struct(S.NPI, S.SOURCE_KEY).alias("_file"), *rest), ["_file"], rest)
+    found = rows.join(chosen, F.col("_file") == F.col("_chosen"))
+    return found.select(*[f"_file.{c}" if c in (S.NPI, S.SOURCE_KEY) else c for c in raw.columns], ANNOUNCED_AT, *also)
 
 
 def latest_per_npi(raw_with_time: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -78,7 +103,11 @@ def provider_versions(raw_with_time: DataFrame) -> DataFrame:
     repeat.
     """
     columns = [c for c in raw_with_time.columns if c != ANNOUNCED_AT]
-    rows = latest_rows(raw_with_time, [S.NPI, ANNOUNCED_AT], columns)
+    return versions_in_time(latest_rows(raw_with_time, [S.NPI, ANNOUNCED_AT], columns))
+
+
+def versions_in_time(rows: DataFrame) -> DataFrame:
+    """The versions that :func:`provider_versions` describes, from one row per id and announcement."""
     curated = curate(rows, also=[ANNOUNCED_AT])
     in_time = Window.partitionBy(S.NPI).orderBy(F.col(ANNOUNCED_AT).asc_nulls_first())
     content = F.struct(*S.CURATED_COLUMNS)

@@ -17,7 +17,7 @@ from claimscope.operators.audit import FAILED, audit_by_partition
 from claimscope.operators.audit import load_audit as audit_load
 from claimscope.operators.cleaning import curate
 from claimscope.operators.merge import upsert
-from claimscope.operators.providers import announced_at, latest_per_npi, provider_versions, with_announced_at
+from claimscope.operators.providers import ANNOUNCED_AT, announced_at, latest_per_npi, newest_rows, provider_versions, with_announced_at
 from claimscope.plans.common import manifest, processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, write_partitioned
@@ -164,6 +164,11 @@ def validate_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_and_load_job(spark, provider_rows(spark, data_dir), manifest(spark, data_dir), run_dir(spark, "arrivals"))
 
 
+def file_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider id, source key and latest announcement of every raw row."""
+    return with_announced_at(provider_rows(spark, data_dir).select(S.NPI, S.SOURCE_KEY), announced_at(manifest(spark, data_dir)))
+
+
 def latest_provider_per_npi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per provider id, from the most recently announced source file."""
     raw = provider_rows(spark, data_dir)
@@ -183,16 +188,16 @@ UPSERT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 def upsert_providers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
     """Write an initial provider table, merge a later batch into it by id, read the result.
 
-    Both sides hold one row per id (the latest announced one). The merged
-    table is written as a new version beside the initial one and returned.
+    Both sides hold one row per id (the latest announced one) and are found and
+    stored together, the batch in a partition of its own. The merged table is
+    written as a new version beside them and returned.
     """
-    raw = provider_rows(spark, data_dir)
-    timed = with_announced_at(raw, announced_at(manifest(spark, data_dir)))
-    early = F.col("announced_at").isNull() | (F.col("announced_at") < F.lit(cutoff))
-    initial = curate(latest_per_npi(timed.where(early), raw.columns))
-    batch = curate(latest_per_npi(timed.where(~early), raw.columns))
+    late = F.coalesce(F.col(ANNOUNCED_AT) >= F.lit(cutoff), F.lit(False))
+    times = file_times(spark, data_dir).withColumn("late", late)
+    loads = curate(newest_rows(provider_rows(spark, data_dir), times, [S.NPI, "late"]), also=["late"])
     root = run_dir(spark, "providers")
-    initial.write.mode("overwrite").parquet(f"{root}/v0")
-    stored = spark.read.schema(S.CURATED_SCHEMA).parquet(f"{root}/v0")
-    upsert(stored, batch, S.NPI).write.mode("overwrite").parquet(f"{root}/v1")
+    loads.write.partitionBy("late").parquet(f"{root}/v0")
+    stored = spark.read.schema(loads.schema).parquet(f"{root}/v0")
+    initial, batch = (stored.where(side).select(S.CURATED_COLUMNS) for side in (~F.col("late"), F.col("late")))
+    upsert(initial, batch, S.NPI).write.mode("overwrite").parquet(f"{root}/v1")
     return spark.read.schema(S.CURATED_SCHEMA).parquet(f"{root}/v1")

@@ -1,13 +1,14 @@
 """Latest row per provider, merges, partition reloads and exports, on small rows made up for the tests."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators.cleaning import clean, curate
 from claimscope.operators.merge import upsert
-from claimscope.operators.providers import duplicate_npi_report, latest_per_npi, with_announced_at
+from claimscope.operators.providers import duplicate_npi_report, latest_per_npi, newest_rows, with_announced_at
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
 from claimscope.sources.processed import read_partitioned, replace_partitions
@@ -32,6 +33,30 @@ def test_latest_row_comes_from_the_file_announced_last(spark):
     }
 
 
+def test_newest_rows_are_the_latest_ones_and_shuffled_once(spark):
+    late = dt.datetime(2024, 2, 1)
+    nan, name = float("nan"), F.when(F.col(S.PAYMENT) > 6, F.col("rndrng_prvdr_first_name"))
+    raw = (
+        provider_frame(spark, [_provider(1, 900.0), _provider(2, 5.0), _provider(2, 5.0, name="Baker"), _provider(0, 3.0), _provider(4, nan), _provider(4, None)])
+        .withColumn(S.SOURCE_KEY, F.lit("a.csv"))
+        .unionByName(provider_frame(spark, [_provider(1, 999.0), _provider(2, 7.0), _provider(0, 4.0)]).withColumn(S.SOURCE_KEY, F.lit(None).cast("string")))
+        .withColumn("rndrng_prvdr_first_name", name)
+        .withColumn(S.NPI, F.nullif(F.col(S.NPI), F.lit(0)))
+    )
+    times = spark.createDataFrame([("a.csv", late)], "source_key string, announced_at timestamp")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = newest_rows(raw, with_announced_at(raw.select(S.NPI, S.SOURCE_KEY), times))
+        rows = sorted(map(str, got.select(raw.columns).collect()))
+        plan = got._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert rows == sorted(map(str, latest_per_npi(with_announced_at(raw, times), raw.columns).collect())) and len(rows) == 4
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.split("== Final Plan ==")[-1].split("== Initial Plan ==")[0])
+    assert sum("max#" in columns and "_file#" in columns or "rndrng_prvdr_city" in columns for columns in shuffled) == 1
+
+
 def test_upsert_replaces_adds_keeps_and_repeats_without_effect(spark):
     table = spark.createDataFrame([(1, "old"), (2, None), (None, "no key")], "id int, v string")
     batch = spark.createDataFrame([(None, 1), ("new", 3)], "v string, id int")
