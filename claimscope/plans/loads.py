@@ -17,7 +17,7 @@ from claimscope.operators.audit import FAILED, audit_by_partition
 from claimscope.operators.audit import load_audit as audit_load
 from claimscope.operators.cleaning import curate
 from claimscope.operators.merge import upsert
-from claimscope.operators.providers import ANNOUNCED_AT, announced_at, latest_per_npi, newest_rows, provider_versions, with_announced_at
+from claimscope.operators.providers import ANNOUNCED_AT, announced_at, latest_per_npi, newest_rows, versions_in_time, with_announced_at
 from claimscope.plans.common import manifest, processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, write_partitioned
@@ -177,8 +177,7 @@ def latest_provider_per_npi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restated version of each provider with the period in which it was current."""
-    raw = provider_rows(spark, data_dir)
-    return provider_versions(with_announced_at(raw, announced_at(manifest(spark, data_dir))))
+    return versions_in_time(newest_rows(provider_rows(spark, data_dir), file_times(spark, data_dir), [S.NPI, ANNOUNCED_AT]))
 
 
 # Rows announced before this instant form the initial table; later ones the merged batch.
