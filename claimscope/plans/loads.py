@@ -125,15 +125,19 @@ def ingest_validated(
 
     Keys of passing records are decoded before matching source keys exactly.
     Rows of files never announced or never passing are left out and counted
-    per source key in ``report_path``. Returns the curated rows loaded.
+    per source key in ``report_path``. Returns the curated rows loaded, which
+    are stored so that the raw rows are matched once.
     """
     passed = A.passed_keys(checked_manifest)
     accepted = raw.join(passed, S.SOURCE_KEY, "left_semi")
     left_out = raw.join(passed, S.SOURCE_KEY, "left_anti").groupBy(S.SOURCE_KEY).agg(F.count(F.lit(1)).alias("rows_left_out"))
     left_out.write.mode("overwrite").parquet(report_path)
     curated = curate(accepted)
-    write_partitioned(curated, processed_path)
-    return curated
+    path = run_dir(spark, "accepted")
+    curated.write.parquet(path)
+    stored = spark.read.schema(curated.schema).parquet(path)
+    write_partitioned(stored, processed_path)
+    return stored
 
 
 def ingest_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
