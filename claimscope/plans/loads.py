@@ -17,7 +17,7 @@ from claimscope.operators.audit import FAILED, audit_by_partition
 from claimscope.operators.audit import load_audit as audit_load
 from claimscope.operators.cleaning import curate
 from claimscope.operators.merge import upsert
-from claimscope.operators.providers import ANNOUNCED_AT, announced_at, latest_per_npi, newest_rows, versions_in_time, with_announced_at
+from claimscope.operators.providers import ANNOUNCED_AT, announced_at, newest_rows, versions_in_time, with_announced_at
 from claimscope.plans.common import manifest, processed_table, provider_rows
 from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, write_partitioned
@@ -175,8 +175,7 @@ def file_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_provider_per_npi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw row per provider id, from the most recently announced source file."""
-    raw = provider_rows(spark, data_dir)
-    return latest_per_npi(with_announced_at(raw, announced_at(manifest(spark, data_dir))), raw.columns)
+    return newest_rows(provider_rows(spark, data_dir), file_times(spark, data_dir)).drop(ANNOUNCED_AT)
 
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
