@@ -68,14 +68,25 @@ def latest_rows(raw_with_time: DataFrame, keys: Sequence[str], columns: Sequence
     return best.select(*keys, *[value(c).alias(c) for c in columns if c not in keys])
 
 
-def newest_rows(raw: DataFrame, times: DataFrame, keys: Sequence[str] = (S.NPI,)) -> DataFrame:
+def _deciding(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``raw`` without the columns that :func:`latest_rows` compares only after all of ``columns``."""
+    later = [c for c in raw.columns if c not in (S.NPI, S.SOURCE_KEY, S.PAYMENT)]
+    end = max((later.index(c) + 1 for c in columns if c in later), default=0)
+    return raw.select(S.NPI, S.SOURCE_KEY, S.PAYMENT, *later[:end])
+
+
+def newest_rows(raw: DataFrame, times: DataFrame, keys: Sequence[str] = (S.NPI,), columns: Sequence[str] | None = None) -> DataFrame:
     """The rows of ``raw`` that :func:`latest_rows` puts first for each value of ``keys``, with ``announced_at``.
 
     ``times`` has the id, source key and ``announced_at`` of the rows that
     count; ``keys`` are the id and columns that follow from ``announced_at``.
     Which file each row comes from is settled on these few columns. The rows
     themselves are shuffled once, by id and file, where the chosen files meet them.
+    If only some ``columns`` are wanted, those that can't decide between rows
+    that differ in them stay behind; a missing payment may then be NaN or null.
     """
+    if columns is not None:
+        raw = _deciding(raw, columns)
     last = times.groupBy(*keys).agg(F.max(F.struct(ANNOUNCED_AT, S.SOURCE_KEY)).alias("_last"))
     also = [k for k in keys if k not in (S.NPI, ANNOUNCED_AT)]
     # Structs are equal also where a field is null in both.

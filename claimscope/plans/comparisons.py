@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,15 @@ def payment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.payment_concentration(latest_provider_per_npi(spark, data_dir))
 
 
-def provider_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment and patients of every provider by service year: earlier years as delivered, repeats once, and the latest rows.
+def provider_years(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+    """The ``measures`` of every provider by service year: earlier years as delivered, repeats once, and the latest rows.
 
-    They are written once, as the comparisons read them several times.
+    They are written once, as the comparisons read them several times. Earlier
+    rows of one provider and year are copies, so the measures alone tell repeats.
     """
-    columns = [S.NPI, yearly.YEAR, S.SPECIALTY, S.PAYMENT, S.BENEFICIARIES]
-    earlier = read_table(spark, data_dir, "provider_years").where(F.col(yearly.YEAR) < CURRENT_YEAR).distinct().select(columns)
-    latest = latest_provider_per_npi(spark, data_dir).withColumn(yearly.YEAR, F.lit(CURRENT_YEAR).cast("long")).select(columns)
+    columns = [S.NPI, yearly.YEAR, *measures]
+    earlier = read_table(spark, data_dir, "provider_years").where(F.col(yearly.YEAR) < CURRENT_YEAR).select(columns).distinct()
+    latest = latest_provider_per_npi(spark, data_dir, [S.NPI, *measures]).withColumn(yearly.YEAR, F.lit(CURRENT_YEAR).cast("long")).select(columns)
     path = run_dir(spark, "provider-years")
     both = earlier.unionByName(latest)
     both.write.parquet(path)
@@ -59,12 +62,13 @@ def provider_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers that were high-cost outliers in any service year, with how often and how long."""
-    return yearly.lasting_outliers(provider_years(spark, data_dir))
+    return yearly.lasting_outliers(provider_years(spark, data_dir, [S.PAYMENT]))
 
 
 def yearly_cost_change(spark: SparkSession, data_dir: str, first_year: int = CURRENT_YEAR - 1, last_year: int = CURRENT_YEAR) -> DataFrame:
     """Each specialty's change in payment from year to year, by what caused it."""
-    return yearly.cost_change(provider_years(spark, data_dir), first_year, last_year)
+    years = provider_years(spark, data_dir, [S.SPECIALTY, S.PAYMENT, S.BENEFICIARIES])
+    return yearly.cost_change(years, first_year, last_year)
 
 
 def specialty_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,9 +174,10 @@ def file_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_announced_at(provider_rows(spark, data_dir).select(S.NPI, S.SOURCE_KEY), announced_at(manifest(spark, data_dir)))
 
 
-def latest_provider_per_npi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One raw row per provider id, from the most recently announced source file."""
-    return newest_rows(provider_rows(spark, data_dir), file_times(spark, data_dir)).drop(ANNOUNCED_AT)
+def latest_provider_per_npi(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One raw row per provider id, from the most recently announced source file; all columns or those given."""
+    latest = newest_rows(provider_rows(spark, data_dir), file_times(spark, data_dir), columns=columns)
+    return latest.drop(ANNOUNCED_AT) if columns is None else latest.select(*columns)
 
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:

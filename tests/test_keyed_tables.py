@@ -88,3 +88,15 @@ def test_export_reads_back_exactly(spark):
     export_csv(rows, path)
     back = read_export(spark, path, S.CLEANED_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_newest_rows_leave_columns_behind_that_decide_nothing(spark):
+    names = [("Adams", "Podiatry", 7.0), ("Baker", "Cardiology", 7.0), ("Chen", "Urology", 5.0)]
+    raw = provider_frame(spark, [(1, name, specialty, "CA", payment, 2.0, 1.0) for name, specialty, payment in names])
+    times = raw.select(S.NPI, S.SOURCE_KEY, F.lit(dt.datetime(2024, 2, 1)).alias("announced_at"))
+    everything = newest_rows(raw, times)
+    for wanted, left_behind in (([S.PAYMENT], S.LAST_ORG_NAME), ([S.SPECIALTY, S.PAYMENT], S.SERVICES)):
+        some = newest_rows(raw, times, columns=wanted)
+        assert left_behind not in some.columns
+        assert some.select(wanted).collect() == everything.select(wanted).collect()
+    assert everything.first()[S.SPECIALTY] == "Cardiology"
