@@ -15,7 +15,8 @@ def one_spelling(df: DataFrame, column: str) -> DataFrame:
     code point order. Rows and all other columns stay as they are.
 
     Spellings are counted first, combined map-side; only the spellings to be
-    replaced, a small part of the distinct values, are joined back.
+    replaced, a small part of the distinct values, are sent to the rows, which
+    stay where they are.
     """
     tidy = F.nullif(F.regexp_replace(F.trim(column), " +", " "), F.lit(""))
     tidied = df.withColumn(column, tidy)
@@ -23,5 +24,5 @@ def one_spelling(df: DataFrame, column: str) -> DataFrame:
     label = Window.partitionBy(F.lower("_spelling"))
     chosen = F.min(F.struct(-F.col("_n"), "_spelling")).over(label)["_spelling"]
     replaced = spellings.select("_spelling", chosen.alias("_chosen")).where(F.col("_spelling") != F.col("_chosen"))
-    joined = tidied.join(replaced, F.col(column) == F.col("_spelling"), "left")
+    joined = tidied.join(F.broadcast(replaced), F.col(column) == F.col("_spelling"), "left")
     return joined.withColumn(column, F.coalesce("_chosen", column)).select(*df.columns)

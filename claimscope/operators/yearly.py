@@ -49,18 +49,21 @@ def cost_change(providers: DataFrame, first_year: int, last_year: int, key: str
     and by their cost per patient (``rate_change``, at the mean of both
     numbers); the others by joining or leaving. The parts add up to the whole
     change. Only rows with a payment and with patients count, and the group's
-    labels get one spelling first. Every row is sent once to its own year and
-    once to the next, where the two years of a provider meet.
+    labels get one spelling first. All years of a provider in a group meet in
+    one row, with two columns for each year.
     """
     costed = providers.where(nan_to_null(S.PAYMENT).isNotNull() & (F.col(S.BENEFICIARIES) > 0))
-    sides = F.array(
-        F.struct(F.col(YEAR).alias("year"), F.lit(True).alias("now")), F.struct((F.col(YEAR) + 1).alias("year"), F.lit(False).alias("now"))
-    )
-    seen = one_spelling(costed, key).select(S.NPI, key, F.col(S.PAYMENT).alias("p"), F.col(S.BENEFICIARIES).alias("b"), F.inline(sides))
-    side = lambda column, now: F.sum(F.when(F.col("now") == now, F.col(column)))
-    met = seen.where(F.col("year").between(first_year, last_year)).groupBy(S.NPI, key, "year").agg(
-        side("p", True).alias("p1"), side("p", False).alias("p0"), side("b", True).alias("b1"), side("b", False).alias("b0")
-    )
+    seen = one_spelling(costed, key).where(F.col(YEAR).between(first_year - 1, last_year))
+    by_year = [
+        F.sum(F.when(F.col(YEAR) == year, F.col(column))).alias(f"{side}_{year}")
+        for year in range(first_year - 1, last_year + 1)
+        for side, column in (("p", S.PAYMENT), ("b", S.BENEFICIARIES))
+    ]
+    pairs = [
+        F.struct(F.lit(year).cast("long").alias("year"), *(F.col(f"{side}_{year - 1 + now}").alias(f"{side}{now}") for side in "pb" for now in (0, 1)))
+        for year in range(first_year, last_year + 1)
+    ]
+    met = seen.groupBy(S.NPI, key).agg(*by_year).select(key, F.inline(F.array(*pairs))).where("p0 IS NOT NULL OR p1 IS NOT NULL")
     p0, p1, b0, b1 = (F.col(c) for c in ("p0", "p1", "b0", "b1"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
     return met.groupBy(F.col("year").alias(YEAR), key).agg(

@@ -139,6 +139,22 @@ def test_concentration_of_equal_and_single_payments(spark):
     }
 
 
+def _plan_without_automatic_broadcasts(spark, build):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_rows_of_a_label_never_meet_in_one_task(spark):
+    rows = spark.createDataFrame([(1, "Eye", "CA", 5.0, 2, 1.0, 2.0, 3.0, 4.0), (2, "eye", "CA", 7.0, 2, 4.0, 3.0, 2.0, 1.0)], COSTS)
+    for build in (lambda: one_spelling(rows, S.SPECIALTY), lambda: risk_adjusted_cost(rows)):
+        plan = _plan_without_automatic_broadcasts(spark, build)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 YEARS = f"{S.NPI} long, service_year long, {S.SPECIALTY} string, {S.PAYMENT} double, {S.BENEFICIARIES} long"
 
 
@@ -162,3 +178,11 @@ def test_parts_of_a_yearly_change(spark):
         (2023, "Cardiology"): (370.0, 150.0, 70.0, 50.0, 125.0, 75.0),
         (2023, None): (8.0, 0.0, 8.0, 0.0, 0.0, 0.0),
     }
+
+
+def test_each_row_is_sent_once_for_a_yearly_change(spark):
+    rows = [(npi, year, "a", 1.0, 20) for npi in range(50) for year in (2021, 2022, 2023)]
+    plan = _plan_without_automatic_broadcasts(spark, lambda: cost_change(spark.createDataFrame(rows, YEARS), 2022, 2023))
+    # Rows are only doubled after the years of a provider have met.
+    below_first_exchange = plan[plan.rindex(f"hashpartitioning({S.NPI}") :]
+    assert "Generate" not in below_first_exchange
