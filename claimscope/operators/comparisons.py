@@ -106,7 +106,8 @@ def risk_adjusted_cost(providers: DataFrame) -> DataFrame:
     means = rows.groupBy(F.col(S.SPECIALTY).alias("_specialty")).agg(
         *[(F.sum(weight * F.col(c)) / F.sum(weight)).alias(f"_mean_{c}") for c in (*factors, "cost")]
     )
-    joined = rows.join(means, F.col(S.SPECIALTY).eqNullSafe(F.col("_specialty")))
+    # A specialty has one short row here; joined in any other way, all its providers would meet in one task.
+    joined = rows.join(F.broadcast(means), F.col(S.SPECIALTY).eqNullSafe(F.col("_specialty")))
     deviations = joined.withColumns({f"_off_{c}": F.col(c) - F.col(f"_mean_{c}") for c in (*factors, "cost")})
     offsets = [f"_off_{c}" for c in factors]
     expected = F.col("_mean_cost")

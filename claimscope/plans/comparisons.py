@@ -32,10 +32,10 @@ def state_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_adjusted_provider_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's cost per beneficiary against that expected from specialty and patients' conditions.
 
-    The fit reads the latest rows several times, so they are written once first.
+    The fit reads the latest rows several times, so what it needs of them is written once first.
     """
     path = run_dir(spark, "latest-providers")
-    latest = curate(latest_provider_per_npi(spark, data_dir))
+    latest = curate(latest_provider_per_npi(spark, data_dir)).select(S.NPI, S.SPECIALTY, S.PAYMENT, S.BENEFICIARIES, *S.CONDITION_COLUMNS)
     latest.write.parquet(path)
     return K.risk_adjusted_cost(spark.read.schema(latest.schema).parquet(path))
 
