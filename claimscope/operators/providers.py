@@ -119,17 +119,18 @@ def provider_versions(raw_with_time: DataFrame) -> DataFrame:
 
 def versions_in_time(rows: DataFrame) -> DataFrame:
     """The versions that :func:`provider_versions` describes, from one row per id and announcement."""
-    curated = curate(rows, also=[ANNOUNCED_AT])
+    rest = [c for c in S.CURATED_COLUMNS if c != S.NPI]
+    # As one struct, the columns are shuffled once and not again for the comparison.
+    curated = curate(rows, also=[ANNOUNCED_AT]).select(S.NPI, ANNOUNCED_AT, F.struct(*rest).alias("_row"))
     in_time = Window.partitionBy(S.NPI).orderBy(F.col(ANNOUNCED_AT).asc_nulls_first())
-    content = F.struct(*S.CURATED_COLUMNS)
-    changed = curated.withColumn("_same", content.eqNullSafe(F.lag(content).over(in_time))).where(~F.col("_same"))
+    changed = curated.withColumn("_same", F.col("_row").eqNullSafe(F.lag("_row").over(in_time))).where(~F.col("_same"))
     return changed.select(
         S.NPI,
         F.row_number().over(in_time).alias("version"),
         F.col(ANNOUNCED_AT).alias("valid_from"),
         F.lead(ANNOUNCED_AT).over(in_time).alias("valid_to"),
         F.lead(ANNOUNCED_AT).over(in_time).isNull().alias("is_current"),
-        *[c for c in S.CURATED_COLUMNS if c != S.NPI],
+        *[f"_row.{c}" for c in rest],
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimscope import schema as S
 from claimscope.operators.cleaning import clean, curate
 from claimscope.operators.merge import upsert
-from claimscope.operators.providers import duplicate_npi_report, latest_per_npi, newest_rows, with_announced_at
+from claimscope.operators.providers import duplicate_npi_report, latest_per_npi, newest_rows, versions_in_time, with_announced_at
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
 from claimscope.sources.processed import read_partitioned, replace_partitions
@@ -57,6 +57,15 @@ def test_newest_rows_are_the_latest_ones_and_shuffled_once(spark):
     assert sum("max#" in columns and "_file#" in columns or "rndrng_prvdr_city" in columns for columns in shuffled) == 1
 
 
+def test_versions_are_compared_without_a_second_copy_of_their_columns(spark):
+    rows = provider_frame(spark, [_provider(1, 5.0)]).withColumn("announced_at", F.timestamp_seconds(S.NPI))
+    got = versions_in_time(rows)
+    plan = got._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in shuffled] == [f"{S.NPI}, announced_at, _row"]
+    assert [(r["version"], r[S.PAYMENT], r["is_current"]) for r in got.collect()] == [(1, 5.0, True)]
+
+
 def test_upsert_replaces_adds_keeps_and_repeats_without_effect(spark):
     table = spark.createDataFrame([(1, "old"), (2, None), (None, "no key")], "id int, v string")
     batch = spark.createDataFrame([(None, 1), ("new", 3)], "v string, id int")
