@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Key hashes that :func:`possible_matches` tells apart, which bounds what it broadcasts.
+SLOTS = 1 << 22
+
+
+def possible_matches(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``ids``, and some others: a first sieve for large rows, which stay where they are.
+
+    Only hashes of the ids are sent to the rows, however many ids there are.
+    Join what is left with ``ids`` to find the true matches.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    slots = ids.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
 
 def upsert(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table after merging ``batch`` by ``key``: batch rows replace or add, others stay.

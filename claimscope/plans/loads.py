@@ -189,19 +189,26 @@ def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
-def upsert_providers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
-    """Write an initial provider table, merge a later batch into it by id, read the result.
+def merged_providers(spark: SparkSession, data_dir: str, root: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
+    """An initial provider table with a later batch merged into it by id, not yet stored.
 
     Both sides hold one row per id (the latest announced one) and are found and
-    stored together, the batch in a partition of its own. The merged table is
-    written as a new version beside them and returned.
+    stored together below ``root``, the batch in a partition of its own.
     """
     late = F.coalesce(F.col(ANNOUNCED_AT) >= F.lit(cutoff), F.lit(False))
     times = file_times(spark, data_dir).withColumn("late", late)
     loads = curate(newest_rows(provider_rows(spark, data_dir), times, [S.NPI, "late"]), also=["late"])
-    root = run_dir(spark, "providers")
     loads.write.partitionBy("late").parquet(f"{root}/v0")
     stored = spark.read.schema(loads.schema).parquet(f"{root}/v0")
     initial, batch = (stored.where(side).select(S.CURATED_COLUMNS) for side in (~F.col("late"), F.col("late")))
-    upsert(initial, batch, S.NPI).write.mode("overwrite").parquet(f"{root}/v1")
+    return upsert(initial, batch, S.NPI)
+
+
+def upsert_providers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
+    """Write an initial provider table, merge a later batch into it by id, read the result.
+
+    The merged table is written as a new version beside the initial one and returned.
+    """
+    root = run_dir(spark, "providers")
+    merged_providers(spark, data_dir, root, cutoff).write.mode("overwrite").parquet(f"{root}/v1")
     return spark.read.schema(S.CURATED_SCHEMA).parquet(f"{root}/v1")

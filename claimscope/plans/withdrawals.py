@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators.cleaning import curate
+from claimscope.operators.merge import possible_matches
 from claimscope.operators.providers import ANNOUNCED_AT, announced_at, latest_per_npi, with_announced_at
 from claimscope.plans.common import manifest, provider_rows
-from claimscope.plans.loads import upsert_providers
+from claimscope.plans.loads import merged_providers
 from claimscope.session import run_dir
 from claimscope.sources.processed import read_partitioned, replace_partitions, write_partitioned
 
@@ -27,11 +28,18 @@ def withdrawal_changes(stored: DataFrame, raw_with_time: DataFrame, withdrawn: s
 
     ``withdrawn`` is a SQL condition on the source key of withdrawn files. The
     provider is ``set back`` to the first of its other rows, in the order of
-    :func:`latest_per_npi`, or ``removed`` if it has none.
+    :func:`latest_per_npi`, or ``removed`` if it has none. The ids concerned are
+    stored first, so that whole rows are only shuffled for providers set back.
     """
-    latest = raw_with_time.groupBy(S.NPI).agg(F.max(F.struct(ANNOUNCED_AT, S.SOURCE_KEY)).alias("last"))
-    affected = latest.select(S.NPI, f"last.{S.SOURCE_KEY}").where(withdrawn).select(S.NPI)
-    others = raw_with_time.where(~F.expr(withdrawn)).join(affected, S.NPI, "left_semi")
+    spark = stored.sparkSession
+    has_others = F.coalesce(F.bool_or(~F.expr(withdrawn)), F.lit(False)).alias("has_others")
+    latest = raw_with_time.groupBy(S.NPI).agg(F.max(F.struct(ANNOUNCED_AT, S.SOURCE_KEY)).alias("last"), has_others)
+    concerned = latest.select(S.NPI, f"last.{S.SOURCE_KEY}", "has_others").where(withdrawn).select(S.NPI, "has_others")
+    path = run_dir(spark, "withdrawn-providers")
+    concerned.write.parquet(path)
+    affected = spark.read.schema(concerned.schema).parquet(path)
+    set_back = affected.where("has_others")
+    others = possible_matches(raw_with_time.where(~F.expr(withdrawn)), set_back, S.NPI).join(set_back, S.NPI, "left_semi")
     # The table keeps no difference between an empty state and none.
     after = curate(latest_per_npi(others)).withColumn(S.STATE, F.nullif(F.col(S.STATE), F.lit("")))
     old = stored.join(affected, S.NPI, "left_semi").select(F.struct(*S.CURATED_COLUMNS).alias("old"))
@@ -89,7 +97,7 @@ def withdraw(spark: SparkSession, path: str, raw_with_time: DataFrame, withdrawn
 def withdraw_files(spark: SparkSession, data_dir: str, withdrawn: str = NOT_CSV) -> DataFrame:
     """The stored provider table after the rows of files that are not CSV were taken back out of it."""
     root = run_dir(spark, "withdrawal")
-    write_partitioned(upsert_providers(spark, data_dir), f"{root}/providers")
+    write_partitioned(merged_providers(spark, data_dir, f"{root}/loads"), f"{root}/providers")
     timed = with_announced_at(provider_rows(spark, data_dir), announced_at(manifest(spark, data_dir)))
     withdraw(spark, f"{root}/providers", timed, withdrawn, f"{root}/changes")
     return read_partitioned(spark, f"{root}/providers")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope import schema as S
 from claimscope.operators.cleaning import clean, curate
-from claimscope.operators.merge import upsert
+from claimscope.operators.merge import possible_matches, upsert
 from claimscope.operators.providers import duplicate_npi_report, latest_per_npi, newest_rows, versions_in_time, with_announced_at
 from claimscope.session import run_dir
 from claimscope.sources.export import export_csv, read_export
@@ -76,6 +76,17 @@ def test_upsert_replaces_adds_keeps_and_repeats_without_effect(spark):
     assert sorted(map(str, upsert(once, batch, "id").collect())) == sorted(map(str, once.collect()))
 
 
+def test_possible_matches_are_sieved_where_the_rows_are(spark):
+    rows = spark.range(10_000).select(F.nullif("id", F.lit(0)).alias("id"), (F.col("id") * 2).alias("v"))
+    ids = spark.createDataFrame([(7,), (7,), (None,), (9_000,), (20_000,)], "id long")
+    got = possible_matches(rows, ids, "id")
+    found = {r["id"] for r in got.collect()}
+    assert found >= {7, 9_000} and got.count() < 100 and got.columns == ["id", "v"]
+    plan = got._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any(re.search(r"\bv#", columns) for columns in shuffled)
+
+
 def test_repeated_and_restated_rows_are_told_apart(spark):
     raw = provider_frame(spark, [_provider(1, 5.0), _provider(1, 5.0), _provider(1, 6.0), _provider(2, 5.0)])
     assert [tuple(r) for r in duplicate_npi_report(raw).collect()] == [(1, 3, 2, 1)]
